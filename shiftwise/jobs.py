@@ -468,3 +468,58 @@ def on_site_headcount(spark: SparkSession, location: str) -> DataFrame:
     """Employees present per site and 15-minute slot."""
     r = Run(spark, location)
     return reports.on_site_headcount(r.filo, r.t.employees)
+
+
+# ---------------------------------------------------------------------------
+# Loads and streams
+
+
+def _outputs(spark: SparkSession, job: str, location: str) -> dict[str, str]:
+    """Output and checkpoint folders of a job over one source location,
+    under the cluster's shared folder."""
+    from shiftwise.streaming.common import stream_dirs
+
+    return stream_dirs(spark, job, location)
+
+
+def ingest_punches(spark: SparkSession, location: str) -> DataFrame:
+    """Validated, deduplicated punch table; bad rows go to a quarantine
+    table with a reason.  A rerun replaces both."""
+    from shiftwise.sources.ingest import ingest_punches as load
+
+    t = Tables(spark, location)
+    out = _outputs(spark, "ingest_punches", location)["base"]
+    clean, _ = load(t.punches, t.employees, f"{out}/clean", f"{out}/quarantine")
+    return clean
+
+
+def stream_punch_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """The punch log ingested as a stream with the batch load's validation;
+    restarts from its checkpoint."""
+    from shiftwise.streaming.common import punch_source
+    from shiftwise.streaming.ingest import stream_punch_ingest as run
+
+    d = _outputs(spark, "stream_punch_ingest", location)
+    clean, _ = run(spark, punch_source(location), Tables(spark, location).employees, d["base"],
+                   d["checkpoint"])
+    return clean
+
+
+def stream_debounce(spark: SparkSession, location: str) -> DataFrame:
+    """Bursts of repeated swipes of the live feed, one row per burst."""
+    from shiftwise.streaming.common import punch_source
+    from shiftwise.streaming.debounce import stream_debounce as run
+
+    d = _outputs(spark, "stream_debounce", location)
+    return run(spark, punch_source(location), d["base"], d["checkpoint"])
+
+
+def stream_device_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly punch counts per reader from the live feed, late uploads
+    included up to two weeks."""
+    from shiftwise.streaming.common import punch_source
+    from shiftwise.streaming.device_counts import stream_device_counts as run
+
+    d = _outputs(spark, "stream_device_counts", location)
+    return run(spark, punch_source(location), d["base"], d["checkpoint"],
+               late_days=DEFAULT_RUN.stream_late_days)
