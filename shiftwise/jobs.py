@@ -523,3 +523,61 @@ def stream_device_counts(spark: SparkSession, location: str) -> DataFrame:
     d = _outputs(spark, "stream_device_counts", location)
     return run(spark, punch_source(location), d["base"], d["checkpoint"],
                late_days=DEFAULT_RUN.stream_late_days)
+
+
+# ---------------------------------------------------------------------------
+# Detection
+
+
+def assign_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Greedy shift of every punched day, settling the best-scoring days
+    first and rescoring their neighbours."""
+    from shiftwise.operators import assignment
+
+    r = Run(spark, location)
+    return assignment.assign_shifts(r.minutes, r.normalized, r.p)
+
+
+def detect_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Whole detector run over the window: shift, attendance period and
+    worked hours of every unlocked day, merged into the stored roster and
+    attendance; returns the stored attendance."""
+    from shiftwise.plans import runs
+
+    r = Run(spark, location)
+    attendance, _ = runs.detector_run(spark, r.t, r.p, location)
+    return attendance
+
+
+# ---------------------------------------------------------------------------
+# Whole calculator and incremental runs
+
+
+def calculate_pay_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Whole calculator run over the stored attendance (detected first when
+    none is stored): late/early, overtime and night ledgers, replaced for
+    the processed days; returns the run's facts in one long table."""
+    from shiftwise.plans import runs
+
+    r = Run(spark, location)
+    attendance = runs.latest_attendance(spark, r.t, r.p, location)
+    return runs.calculator_run(spark, r.t, r.p, location, attendance)
+
+
+def incremental_recompute(spark: SparkSession, location: str) -> DataFrame:
+    """Recompute the queued days and the day before each, merge results and
+    ledgers, and write the queue that is left."""
+    from shiftwise.plans import runs
+
+    r = Run(spark, location)
+    return runs.incremental_run(spark, r.t, r.p, location)
+
+
+def stream_attendance(spark: SparkSession, location: str) -> DataFrame:
+    """Attendance kept current from the live punch feed: each micro-batch
+    recomputes the unlocked days its punches touch and merges them."""
+    from shiftwise.streaming.attendance import stream_attendance as run
+    from shiftwise.streaming.common import punch_source
+
+    d = _outputs(spark, "stream_attendance", location)
+    return run(spark, punch_source(location), location, d["base"], d["checkpoint"], DEFAULT_RUN)

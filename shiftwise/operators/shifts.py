@@ -122,3 +122,20 @@ def double_shift_pairs(normalized: DataFrame) -> DataFrame:
                             F.col("is_office").alias("second_is_office"))
     return (styles.join(F.broadcast(first), "first_cls").join(F.broadcast(second), "second_cls")
             .select("style", "first_code", "first_is_office", "second_code", "second_is_office"))
+
+
+def weekday_shift_ids(days: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Adds ``shift_id`` to days carrying a detected ``shift_code`` and
+    ``is_office``: the row of that code for the date's weekday (Sunday = 1),
+    else the code's lowest id with the same office flag, else its lowest id."""
+    s = shifts.select("shift_id", clean_code("shift_code").alias("shift_code"), "weekday", "is_office")
+    exact = F.broadcast(s.groupBy("shift_code", "is_office", "weekday")
+                        .agg(F.min("shift_id").alias("_exact")))
+    same_flag = F.broadcast(s.groupBy("shift_code", "is_office").agg(F.min("shift_id").alias("_flag")))
+    any_flag = F.broadcast(s.groupBy("shift_code").agg(F.min("shift_id").alias("_any")))
+    j = (days.withColumn("weekday", F.dayofweek("work_date"))
+         .join(exact, ["shift_code", "is_office", "weekday"], "left")
+         .join(same_flag, ["shift_code", "is_office"], "left")
+         .join(any_flag, "shift_code", "left"))
+    return (j.withColumn("shift_id", F.coalesce("_exact", "_flag", "_any").cast("int"))
+            .drop("_exact", "_flag", "_any", "weekday"))

@@ -61,3 +61,17 @@ def write_table(spark: SparkSession, df: DataFrame, path: str,
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def latest_snapshot(spark: SparkSession, name: str) -> str | None:
+    """Path of the newest snapshot of table ``name``, or None."""
+    base = table_dir(spark, name)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                   if st.isDirectory() and st.getPath().getName().startswith("snapshot=")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    return os.path.join(base, names[-1]) if names else None
