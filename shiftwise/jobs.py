@@ -581,3 +581,31 @@ def stream_attendance(spark: SparkSession, location: str) -> DataFrame:
 
     d = _outputs(spark, "stream_attendance", location)
     return run(spark, punch_source(location), location, d["base"], d["checkpoint"], DEFAULT_RUN)
+
+
+# ---------------------------------------------------------------------------
+# Other punch modes
+
+
+def pair_free_punches(spark: SparkSession, location: str) -> DataFrame:
+    """Up to eight in/out periods per known-shift day for free punching."""
+    from shiftwise.operators import periods
+
+    r = Run(spark, location)
+    return periods.pair_free_punches(r.known, r.minutes, r.t.leave_records, r.p)
+
+
+def pair_around_break(spark: SparkSession, location: str) -> DataFrame:
+    """Two periods per known-shift day, split around the break."""
+    from shiftwise.operators import periods
+
+    r = Run(spark, location)
+    return periods.pair_around_break(r.known, r.minutes, r.t.leave_records, r.p)
+
+
+def slot_punches(spark: SparkSession, location: str) -> DataFrame:
+    """Morning, afternoon and overtime slots per known-shift day."""
+    from shiftwise.operators import periods
+
+    r = Run(spark, location)
+    return periods.slot_punches(r.known, r.minutes, r.t.leave_records, r.p)
