@@ -148,10 +148,19 @@ def best_candidate(punches, shifts, p: Params, lo=None, hi=None):
     return best
 
 
+def _overlaps(prev, in_us, out_us) -> bool:
+    """Whether yesterday's last punch is at or after today's first."""
+    last = prev[2] if prev[2] is not None else prev[1]
+    first = in_us if in_us is not None else out_us
+    return last is not None and first is not None and last >= first
+
+
 def assign_run(days: list, shifts: list, p: Params) -> list:
     """Greedy assignment over one run of consecutive dates.
 
-    ``days`` is a date-ordered list of punch lists.  Returns, per day, the
+    Days tied at the top score settle together, in date order; a day whose
+    punches overlap a neighbour settled earlier in the same round waits and
+    is rescored against it.  ``days`` is a date-ordered list of punch lists.  Returns, per day, the
     settled (shift, in_us, out_us, score, worked, round).
     """
     n = len(days)
@@ -177,6 +186,12 @@ def assign_run(days: list, shifts: list, p: Params) -> list:
         for i in range(n):
             if settled[i] is None and best[i][4] == top:
                 _, s, in_us, out_us, sc, worked = best[i]
+                if i > 0 and settled[i - 1] is not None and settled[i - 1][5] == rnd \
+                        and _overlaps(settled[i - 1], in_us, out_us):
+                    # Yesterday settled in this round and uses one of these
+                    # punches: rescore against it next round.
+                    dirty.add(i)
+                    continue
                 settled[i] = (s, in_us, out_us, sc, worked, rnd)
                 dirty.update(j for j in (i - 1, i + 1) if 0 <= j < n)
     return settled
