@@ -609,3 +609,42 @@ def slot_punches(spark: SparkSession, location: str) -> DataFrame:
 
     r = Run(spark, location)
     return periods.slot_punches(r.known, r.minutes, r.t.leave_records, r.p)
+
+
+# ---------------------------------------------------------------------------
+# Worked time, leave and maternity rules over detected attendance
+
+
+def scale_to_paid_hours(spark: SparkSession, location: str) -> DataFrame:
+    """Worked minutes of known-shift days on their shift row's pay scale,
+    less leave."""
+    r = Run(spark, location)
+    days = r.worked.select("employee_id", "work_date", "shift_id", "worked")
+    return worked.scale_to_paid_hours(days, r.t.shifts, r.t.leave_records)
+
+
+def allocate_leave_to_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Partial leave drawn against the gaps of two-period days."""
+    from shiftwise.operators import periods
+
+    r = Run(spark, location)
+    split = periods.pair_around_break(r.known, r.minutes, r.t.leave_records, r.p)
+    return lateness.allocate_leave_to_periods(split, r.t.shifts, r.t.leave_records)
+
+
+def maternity_overtime(spark: SparkSession, location: str) -> DataFrame:
+    """Overtime segments of days inside a maternity window."""
+    r = Run(spark, location)
+    return overtime.maternity_overtime(r.filo, r.t.shifts, r.maternity, r.day_types,
+                                       r.t.leave_records, r.p)
+
+
+def build_habit_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Habitual in/out minutes per shift at company, department, section,
+    employee-type and employee scope."""
+    from shiftwise.operators import habits
+
+    r = Run(spark, location)
+    att = r.filo.join(r.known.select("employee_id", "work_date", "shift_code"),
+                      ["employee_id", "work_date"])
+    return habits.build_habit_profiles(att, r.t.employees)

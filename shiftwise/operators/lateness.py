@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
@@ -71,3 +71,58 @@ def maternity_late_offset(minutes: DataFrame, windows: DataFrame, params: Params
     return j.select("employee_id", "work_date",
                     F.when(spend, new_late).otherwise(late).cast("int").alias("late_min"),
                     F.when(spend, new_early).otherwise(early).cast("int").alias("early_min"))
+
+
+MIN_GAP_FOR_LEAVE = 20   # a gap shorter than this is not drawn on leave
+
+
+def allocate_leave_to_periods(periods: DataFrame, shifts: DataFrame, leave: DataFrame) -> DataFrame:
+    """Partial leave drawn against the gaps of multi-period days.
+
+    Each period is judged against its half of the shift: the first against
+    [ws, bs], later ones against [be, we].  Its early gap (half end - out)
+    and late gap (in - half start), in whole minutes, draw on the day's
+    leave when at least 20: period by period, start-side leave (parts 1, 4)
+    before end-side leave (2, 5), the early gap before the late gap.  One
+    balance per side serves the whole day.  Returns per period the late and
+    early minutes left and the leave minutes drawn.
+    """
+    from shiftwise.operators.worked import in_minute, leave_flags, out_minute, with_shift
+
+    multi = (periods.groupBy("employee_id", "work_date").agg(F.count("*").alias("_n"))
+             .where("_n > 1").select("employee_id", "work_date"))
+    j = with_shift(periods.join(multi, ["employee_id", "work_date"], "left_semi"), shifts)
+    first = F.col("period") == F.min("period").over(Window.partitionBy("employee_id", "work_date"))
+    j = j.withColumn("_first", first)
+    h_start = F.when(F.col("_first"), F.col("ws")).otherwise(F.col("be"))
+    h_end = F.when(F.col("_first"), F.col("bs")).otherwise(F.col("we"))
+    late = F.greatest(in_minute() - h_start, F.lit(0))
+    early = F.greatest(h_end - out_minute(), F.lit(0))
+    item = F.struct(F.col("period").cast("int").alias("period"),
+                    F.coalesce(late, F.lit(0)).cast("int").alias("late"),
+                    F.coalesce(early, F.lit(0)).cast("int").alias("early"))
+    g = j.groupBy("employee_id", "work_date").agg(F.array_sort(F.collect_list(item)).alias("ps"))
+    g = g.join(leave_flags(leave), ["employee_id", "work_date"], "left")
+    bal_s = F.round(F.coalesce(F.col("start_hours"), F.lit(0.0)) * 60).cast("int")
+    bal_e = F.round(F.coalesce(F.col("end_hours"), F.lit(0.0)) * 60).cast("int")
+    out_t = "array<struct<period:int,late_min:int,early_min:int,leave_drawn:int>>"
+    init = F.struct(bal_s.alias("s"), bal_e.alias("e"), F.array().cast(out_t).alias("rows"))
+
+    def draw(gap, bal):
+        take = F.when(gap >= MIN_GAP_FOR_LEAVE, F.least(gap, bal)).otherwise(F.lit(0))
+        return gap - take, bal - take, take
+
+    def step(acc, p):
+        early, s, t1 = draw(p["early"], acc["s"])
+        late, s, t2 = draw(p["late"], s)
+        early, e, t3 = draw(early, acc["e"])
+        late, e, t4 = draw(late, e)
+        row = F.struct(p["period"].alias("period"), late.cast("int").alias("late_min"),
+                       early.cast("int").alias("early_min"),
+                       (t1 + t2 + t3 + t4).cast("int").alias("leave_drawn"))
+        return F.struct(s.alias("s"), e.alias("e"),
+                        F.concat(acc["rows"], F.array(row)).alias("rows"))
+
+    g = g.select("employee_id", "work_date",
+                 F.aggregate("ps", init, step, lambda acc: acc["rows"]).alias("rows"))
+    return g.select("employee_id", "work_date", F.inline("rows"))

@@ -109,3 +109,61 @@ def night_premium(nights: DataFrame, shifts: DataFrame, params: Params) -> DataF
     return j.select("employee_id", "work_date", F.lit(6).alias("category"), F.lit(11).alias("kind"),
                     (F.col("hours") * p.night_premium_factor / p.night_premium_base).alias("hours"),
                     (F.col("hours") > p.night_premium_approve_over_h).alias("approved"))
+
+
+def maternity_overtime(periods: DataFrame, shifts: DataFrame, windows: DataFrame,
+                       day_types: DataFrame, leave: DataFrame, params: Params) -> DataFrame:
+    """Overtime segments of complete days inside a maternity window, after
+    spending the daily allowance M.
+
+    Lateness and early leave (minutes) shrink by start-side and end-side
+    partial leave; a workday whose lateness plus early leave, less the
+    break, reaches M is dropped.  Values under 10 count as 0 and lateness
+    within 10 of M as M.  The unspent allowance r (0 when under 30) moves
+    the start later and the end earlier when the day was late; otherwise
+    the end moves M earlier.  Segments are cut on those edges: before the
+    start (1) and after the end (2) on workdays, and the part inside the
+    shift on rest days (3), each at least its minimum.
+    """
+    from shiftwise.operators.worked import leave_flags
+
+    p = params
+    m = p.maternity_min
+    j = (with_shift(periods.where(F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull()), shifts)
+         .join(windows.select("employee_id", "window_start", "window_end"), "employee_id")
+         .where(F.col("work_date").between(F.col("window_start"), F.col("window_end")))
+         .join(day_types, ["employee_id", "work_date"])
+         .join(leave_flags(leave), ["employee_id", "work_date"], "left"))
+    i, o, ws, we = in_minute(), out_minute(), F.col("ws"), F.col("we")
+    start_leave = F.round(F.coalesce(F.col("start_hours"), F.lit(0.0)) * 60)
+    end_leave = F.round(F.coalesce(F.col("end_hours"), F.lit(0.0)) * 60)
+    late = F.greatest(i - ws - start_leave, F.lit(0))
+    early = F.greatest(we - o - end_leave, F.lit(0))
+    late = F.when(late < 10, 0).when(late >= m - 10, F.greatest(late, F.lit(m))).otherwise(late)
+    early = F.when(early < 10, 0).otherwise(early)
+    j = j.withColumn("_in", i).withColumn("_out", o).withColumn("_late", late) \
+        .withColumn("_early", early)
+    brk = F.col("be") - F.col("bs")
+    work = F.col("day_type") == 0
+    j = j.where(~(work & (F.col("_late") + F.col("_early") - brk >= m)))
+    r = F.lit(m) - F.col("_late") - F.col("_early")
+    r = F.when(r < 30, 0).otherwise(r)
+    was_late = F.col("_late") > 0
+    ws2 = F.when(was_late, ws + r).otherwise(ws)
+    we2 = F.when(was_late, we - r).otherwise(we - m)
+    ii, oo = F.col("_in"), F.col("_out")
+    before_to = F.least(ws2, oo)
+    after_from = F.greatest(ii, we2)
+    rest = F.col("day_type").isin(1, 2)
+    segs = F.array(
+        F.struct(F.lit(1).alias("category"), ii.alias("from_min"), before_to.alias("to_min"),
+                 (work & (before_to - ii >= p.ot_min_before)).alias("_ok")),
+        F.struct(F.lit(2).alias("category"), after_from.alias("from_min"), oo.alias("to_min"),
+                 (work & (oo - after_from >= p.ot_min_after)).alias("_ok")),
+        F.struct(F.lit(3).alias("category"), F.greatest(ii, ws).alias("from_min"),
+                 F.least(oo, we).alias("to_min"),
+                 (rest & (F.least(oo, we) - F.greatest(ii, ws) >= p.ot_min_rest)).alias("_ok")))
+    return (j.select("employee_id", "work_date", "day_type", "shift_id", F.inline(segs))
+            .where("_ok").drop("_ok")
+            .select("employee_id", "work_date", "day_type", "category",
+                    F.col("from_min").cast("int"), F.col("to_min").cast("int"), "shift_id"))
