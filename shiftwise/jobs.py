@@ -648,3 +648,13 @@ def build_habit_profiles(spark: SparkSession, location: str) -> DataFrame:
     att = r.filo.join(r.known.select("employee_id", "work_date", "shift_code"),
                       ["employee_id", "work_date"])
     return habits.build_habit_profiles(att, r.t.employees)
+
+
+def reassign_suspect_days(spark: SparkSession, location: str) -> DataFrame:
+    """Greedy assignment followed by up to two reruns, without the current
+    shift, of day ranges that leave a punch stranded between them."""
+    from shiftwise.operators import assignment
+
+    r = Run(spark, location)
+    return assignment.assign_shifts(r.minutes, r.normalized, r.p,
+                                    reassign_passes=assignment.MAX_REASSIGN_PASSES)

@@ -37,7 +37,8 @@ from shiftwise.operators import scoring
 from shiftwise.operators.shifts import shift_definitions
 
 ASSIGNED_SCHEMA = ("employee_id string, work_date date, shift_code string, is_office boolean, "
-                   "in_us long, out_us long, score int, worked int, round int")
+                   "in_us long, out_us long, score int, worked int, round int, "
+                   "reassigned int")
 
 
 def day_punch_lists(minutes: DataFrame) -> DataFrame:
@@ -155,18 +156,16 @@ def _overlaps(prev, in_us, out_us) -> bool:
     return last is not None and first is not None and last >= first
 
 
-def assign_run(days: list, shifts: list, p: Params) -> list:
-    """Greedy assignment over one run of consecutive dates.
+def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list) -> None:
+    """Settles every open day (``settled[i] is None``) in place.
 
     Days tied at the top score settle together, in date order; a day whose
     punches overlap a neighbour settled earlier in the same round waits and
-    is rescored against it.  ``days`` is a date-ordered list of punch lists.  Returns, per day, the
-    settled (shift, in_us, out_us, score, worked, round).
+    is rescored against it.  ``excluded[i]`` names a shift day i may not take.
     """
     n = len(days)
-    settled: list = [None] * n
     best: list = [None] * n
-    dirty = set(range(n))
+    dirty = {i for i in range(n) if settled[i] is None}
     rnd = 0
     while any(x is None for x in settled):
         rnd += 1
@@ -180,7 +179,9 @@ def assign_run(days: list, shifts: list, p: Params) -> list:
             if i + 1 < n and settled[i + 1] is not None:
                 nxt = settled[i + 1]
                 hi = nxt[1] if nxt[1] is not None else nxt[2]
-            best[i] = best_candidate(days[i], shifts, p, lo, hi)
+            allowed = [s for s in shifts
+                       if excluded[i] is None or (s["shift_code"], s["is_office"]) != excluded[i]]
+            best[i] = best_candidate(days[i], allowed or shifts, p, lo, hi)
         dirty = set()
         top = max(best[i][4] for i in range(n) if settled[i] is None)
         for i in range(n):
@@ -194,37 +195,131 @@ def assign_run(days: list, shifts: list, p: Params) -> list:
                     continue
                 settled[i] = (s, in_us, out_us, sc, worked, rnd)
                 dirty.update(j for j in (i - 1, i + 1) if 0 <= j < n)
+
+
+def assign_run(days: list, shifts: list, p: Params) -> list:
+    """Greedy assignment over one run of consecutive dates.
+
+    ``days`` is a date-ordered list of punch lists.  Returns, per day, the
+    settled (shift, in_us, out_us, score, worked, round).
+    """
+    settled: list = [None] * len(days)
+    _greedy(days, shifts, p, settled, [None] * len(days))
     return settled
 
 
-def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Params()) -> DataFrame:
+# A stranded punch lies at least this far from both neighbouring days' punches.
+STRANDED_GAP_MIN = 60
+# It is blamed on the earlier day when before that day's end plus this much.
+BLAME_EARLIER_MIN = 720
+# How far a suspect range reaches for a day missing a punch.
+RANGE_REACH_DAYS = 6
+MAX_REASSIGN_PASSES = 2
+_US_MIN = 60_000_000
+
+
+def suspect_ranges(days: list, midnights: list, settled: list) -> list:
+    """Date-index ranges to reassign: a punch stranded between two adjacent
+    settled days, at least an hour from both, is blamed on the earlier day
+    when it falls before that day's end plus 12 hours, else on the later
+    one; the range runs from the nearest one-sided day behind the blamed
+    day to the nearest one ahead, each within six days (the blamed day
+    itself when there is none on that side).  A blamed day with no
+    one-sided day on either side is left alone."""
+    n = len(days)
+
+    def edges(x):
+        ts = [t for t in (x[1], x[2]) if t is not None]
+        return (min(ts), max(ts)) if ts else (None, None)
+
+    one_sided = [settled[i][1] is None or settled[i][2] is None for i in range(n)]
+    blamed = set()
+    for i in range(n - 1):
+        _, last = edges(settled[i])
+        first, _ = edges(settled[i + 1])
+        if last is None or first is None:
+            continue
+        for _m, f, _l in days[i]:
+            if last + STRANDED_GAP_MIN * _US_MIN <= f <= first - STRANDED_GAP_MIN * _US_MIN:
+                end_i = midnights[i] + settled[i][0]["we"] * _US_MIN
+                blamed.add(i if f < end_i + BLAME_EARLIER_MIN * _US_MIN else i + 1)
+    ranges = []
+    for b in sorted(blamed):
+        behind = next((j for j in range(b, max(-1, b - RANGE_REACH_DAYS - 1), -1) if one_sided[j]),
+                      None)
+        ahead = next((j for j in range(b, min(n, b + RANGE_REACH_DAYS + 1)) if one_sided[j]), None)
+        if behind is None and ahead is None:
+            continue
+        ranges.append((behind if behind is not None else b, ahead if ahead is not None else b))
+    return ranges
+
+
+def reassign_run(days: list, midnights: list, shifts: list, p: Params,
+                 passes: int = MAX_REASSIGN_PASSES) -> tuple[list, list]:
+    """Greedy assignment, then up to ``passes`` reassignments of suspect
+    ranges without their current shift.  Returns (settled, pass that last
+    reassigned each day, 0 if never)."""
+    n = len(days)
+    settled = assign_run(days, shifts, p)
+    reassigned = [0] * n
+    for k in range(1, passes + 1):
+        ranges = suspect_ranges(days, midnights, settled)
+        if not ranges:
+            break
+        excluded: list = [None] * n
+        for lo, hi in ranges:
+            for i in range(lo, hi + 1):
+                s = settled[i][0]
+                excluded[i] = (s["shift_code"], s["is_office"])
+        for i in range(n):
+            if excluded[i] is not None:
+                settled[i] = None
+                reassigned[i] = k
+        _greedy(days, shifts, p, settled, excluded)
+    return settled, reassigned
+
+
+def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.DataFrame:
+    pdf = pdf.sort_values("work_date")
+    lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
+    if passes:
+        midnights = [int(x) for x in pdf["midnight_us"]]
+        out, again = reassign_run(lists, midnights, shifts, p, passes)
+    else:
+        out, again = assign_run(lists, shifts, p), [0] * len(lists)
+    return pd.DataFrame({
+        "employee_id": pdf["employee_id"].to_numpy(),
+        "work_date": pdf["work_date"].to_numpy(),
+        "shift_code": [o[0]["shift_code"] for o in out],
+        "is_office": [bool(o[0]["is_office"]) for o in out],
+        "in_us": pd.array([o[1] for o in out], dtype="Int64"),
+        "out_us": pd.array([o[2] for o in out], dtype="Int64"),
+        "score": [int(o[3]) for o in out],
+        "worked": [int(o[4]) for o in out],
+        "round": [int(o[5]) for o in out],
+        "reassigned": [int(x) for x in again],
+    })
+
+
+def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Params(),
+                  reassign_passes: int = 0) -> DataFrame:
     """Greedy shift of every punched day, with its in, out, score, worked
-    minutes and the round that settled it.
+    minutes, the round that settled it and the reassignment pass that last
+    changed it (0 for none; ``reassign_passes`` passes at most).
 
     ``minutes`` is ``punch_minutes`` over debounced clean punches of the
     days to assign.  Only the fixed shift table travels to the workers.
     """
     shifts = [r.asDict() for r in shift_definitions(normalized)]
     p = params
+    passes = reassign_passes
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("work_date")
-        lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
-        out = assign_run(lists, shifts, p)
-        return pd.DataFrame({
-            "employee_id": pdf["employee_id"].to_numpy(),
-            "work_date": pdf["work_date"].to_numpy(),
-            "shift_code": [o[0]["shift_code"] for o in out],
-            "is_office": [bool(o[0]["is_office"]) for o in out],
-            "in_us": pd.array([o[1] for o in out], dtype="Int64"),
-            "out_us": pd.array([o[2] for o in out], dtype="Int64"),
-            "score": [int(o[3]) for o in out],
-            "worked": [int(o[4]) for o in out],
-            "round": [int(o[5]) for o in out],
-        })
-
-    days = day_punch_lists(minutes)
+        return _run_frame(pdf, shifts, p, passes)
+
+    days = day_punch_lists(minutes).withColumn(
+        "midnight_us", epoch_us(F.to_timestamp_ntz(F.col("work_date").cast("string"))))
     g = days.groupBy("employee_id", "run").applyInPandas(run, ASSIGNED_SCHEMA)
     return g.select("employee_id", "work_date", "shift_code", "is_office",
                     from_epoch_us("in_us").alias("in_ts"), from_epoch_us("out_us").alias("out_ts"),
-                    "score", "worked", "round")
+                    "score", "worked", "round", "reassigned")

@@ -23,8 +23,9 @@ def test_unbounded_rescoring_equals_native_scores(spark):
 
 
 def test_adjacent_days_never_share_a_punch(spark):
-    for scale in ("sf0.001", "odd"):
-        a = jobs.assign_shifts(spark, data_dir(scale))
+    for scale, job in (("sf0.001", jobs.assign_shifts), ("odd", jobs.assign_shifts),
+                       ("sf0.001", jobs.reassign_suspect_days)):
+        a = job(spark, data_dir(scale))
         w = Window.partitionBy("employee_id").orderBy("work_date")
         nxt = (a.withColumn("next_date", F.lead("work_date").over(w))
                .withColumn("next_in", F.lead("in_ts").over(w))
@@ -68,3 +69,26 @@ def test_run_settles_best_days_first():
     assert second[0]["shift_code"] == "M" and second[1] == 1800 * us and second[5] == 1
     assert first[0]["shift_code"] == "N" and first[1] == 1318 * us and first[2] is None
     assert first[5] == 2
+
+
+def test_stranded_punch_reopens_its_range():
+    # Made-up run of three days on one 08:00-16:00 shift "D" or a 10:00-18:00 shift "L".
+    # Day 2 has a lone 08:00 arrival, and an extra 20:30 punch sits between day 1
+    # and day 2, more than an hour from both.
+    d = {"shift_code": "D", "is_office": False, "ws": 480, "we": 960, "bs": 960, "be": 960,
+         "std_min": 480, "is_night": False}
+    late = {"shift_code": "L", "is_office": False, "ws": 600, "we": 1080, "bs": 1080, "be": 1080,
+            "std_min": 480, "is_night": False}
+    us, day = 60_000_000, 1440
+    day1 = [(480, 480 * us, 480 * us), (960, 960 * us, 960 * us), (1230, 1230 * us, 1230 * us)]
+    day2 = [(480, (day + 480) * us, (day + 480) * us)]
+    day3 = [(480, (2 * day + 480) * us, (2 * day + 480) * us),
+            (960, (2 * day + 960) * us, (2 * day + 960) * us)]
+    midnights = [0, day * us, 2 * day * us]
+    first = assignment.assign_run([day1, day2, day3], [d, late], assignment.Params())
+    ranges = assignment.suspect_ranges([day1, day2, day3], midnights, first)
+    assert ranges == [(0, 1)]
+    settled, again = assignment.reassign_run([day1, day2, day3], midnights, [d, late],
+                                             assignment.Params(), passes=1)
+    assert again == [1, 1, 0]
+    assert [s[0]["shift_code"] for s in settled[:2]] != [s[0]["shift_code"] for s in first[:2]]
