@@ -658,3 +658,27 @@ def reassign_suspect_days(spark: SparkSession, location: str) -> DataFrame:
     r = Run(spark, location)
     return assignment.assign_shifts(r.minutes, r.normalized, r.p,
                                     reassign_passes=assignment.MAX_REASSIGN_PASSES)
+
+
+# ---------------------------------------------------------------------------
+# Ledger rules
+
+
+def quarantine_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """The run's overtime pieces, with ``held`` marking pieces of ledger rows
+    that repeat a piece (held back, their day left queued)."""
+    from shiftwise.operators import ledgers
+
+    return ledgers.quarantine_duplicates(Run(spark, location).pieces)
+
+
+def alternate_ledger_overtime(spark: SparkSession, location: str) -> DataFrame:
+    """Overtime from the audit copy of attendance (in/middle/out punches of
+    every known-shift day, locked or not) into a second ledger."""
+    from shiftwise.plans import calculator
+
+    r = Run(spark, location)
+    audit = (matching.in_middle_out(r.known, r.minutes, r.p)
+             .join(r.known.select("employee_id", "work_date", "shift_id"),
+                   ["employee_id", "work_date"]))
+    return calculator.alternate_overtime(r.t, r.p, audit)

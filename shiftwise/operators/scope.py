@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
@@ -250,3 +250,86 @@ def remaining_pending(pending: DataFrame, employees: DataFrame, params: Params)
 def window_dates(params: Params) -> list[date]:
     n = (params.window_end - params.window_start).days
     return [params.window_start + timedelta(days=i) for i in range(n + 1)]
+
+
+# ---------------------------------------------------------------------------
+# Organisation history, shift groups and trips
+
+ORG_LEVELS = ("employee", "group", "section", "department", "division")
+
+
+def org_intervals(org_history: DataFrame, start: date, end: date) -> DataFrame:
+    """Validity intervals of each employee's organisation over [start, end].
+
+    ``org_history`` rows are changes (employee_id, changed_on, division_id,
+    department_id, section_id, group_id, position_id).  The state in force
+    at the start (the latest change on or before it) opens at the start;
+    each change inside the window opens an interval; an interval ends the
+    day before the next one opens, the last at the window's end.  An
+    employee with a single change row is covered for the whole window.
+    """
+    cols = ["division_id", "department_id", "section_id", "group_id", "position_id"]
+    h = org_history.where(F.col("changed_on") <= _d(end))
+    state = F.struct("changed_on", *cols)
+    at_start = (h.where(F.col("changed_on") <= _d(start)).groupBy("employee_id")
+                .agg(F.max(state).alias("_s"))
+                .select("employee_id", _d(start).alias("valid_from"), *[F.col(f"_s.{c}") for c in cols]))
+    inside = h.where(F.col("changed_on") > _d(start)).select(
+        "employee_id", F.col("changed_on").alias("valid_from"), *cols)
+    lone = (org_history.groupBy("employee_id").agg(F.count("*").alias("_n"))
+            .where("_n = 1").select("employee_id"))
+    rows = at_start.unionByName(inside).dropDuplicates(["employee_id", "valid_from"])
+    rows = rows.join(lone.withColumn("_lone", F.lit(True)), "employee_id", "left").withColumn(
+        "valid_from", F.when(F.col("_lone"), _d(start)).otherwise(F.col("valid_from"))).drop("_lone")
+    w = Window.partitionBy("employee_id").orderBy("valid_from")
+    return rows.select("employee_id", "valid_from",
+                       F.coalesce(F.date_sub(F.lead("valid_from").over(w), 1), _d(end)).alias("valid_to"),
+                       *cols)
+
+
+MAX_SHIFT_GROUPS = 10_000
+
+
+def resolve_shift_groups(intervals: DataFrame, assignments: DataFrame,
+                         group_shifts: DataFrame) -> DataFrame:
+    """Allowed shift groups of every organisation interval.
+
+    ``assignments`` map (level, unit_id) to a shift group, level being one of
+    ``ORG_LEVELS`` (unit_id is the employee id at employee level).  An
+    interval takes every group assigned at the most specific level that has
+    any; one with none takes every group of ``group_shifts`` (a fixed rule
+    table, expanded as a literal array).
+    """
+    units = F.array(
+        F.struct(F.lit(0).alias("rank"), F.lit("employee").alias("level"),
+                 F.col("employee_id").cast("string").alias("unit_id")),
+        *[F.struct(F.lit(k).alias("rank"), F.lit(lvl).alias("level"),
+                   F.col(f"{lvl}_id").cast("string").alias("unit_id"))
+          for k, lvl in enumerate(ORG_LEVELS[1:], start=1)])
+    keys = ["employee_id", "valid_from", "valid_to"]
+    x = intervals.select(*keys, F.inline(units))
+    a = assignments.select(F.lower(F.trim("level")).alias("level"),
+                           F.col("unit_id").cast("string").alias("unit_id"), "shift_group").distinct()
+    hits = x.join(a, ["level", "unit_id"])
+    best = hits.groupBy(*keys).agg(F.min("rank").alias("rank"))
+    chosen = hits.join(best, [*keys, "rank"]).select(*keys, "shift_group", "level")
+    groups = [r["shift_group"] for r in group_shifts.select("shift_group").distinct()
+              .limit(MAX_SHIFT_GROUPS + 1).collect()]
+    if len(groups) > MAX_SHIFT_GROUPS:
+        raise ValueError("shift group table is too large to expand as a rule table")
+    everything = (intervals.select(*keys).join(best.select(*keys), keys, "left_anti")
+                  .select(*keys, F.explode(F.array(*[F.lit(g) for g in sorted(groups)]
+                                                   or [F.lit(None).cast("string")]))
+                          .alias("shift_group"), F.lit("default").alias("level")))
+    return chosen.unionByName(everything)
+
+
+def latest_trips(trips: DataFrame, month_start: date, month_end: date) -> DataFrame:
+    """Business trips of one pay month: type 1 or 2 or with a site stay,
+    starting in the month; per employee and start date only the bookings
+    of the latest pay month (year * 12 + month), ties kept."""
+    t = trips.where((F.col("trip_type").isin(1, 2) | F.coalesce(F.col("site_stay"), F.lit(False)))
+                    & F.col("start_date").between(_d(month_start), _d(month_end)))
+    t = t.withColumn("_ym", F.col("pay_year") * 12 + F.col("pay_month"))
+    latest = t.groupBy("employee_id", "start_date").agg(F.max("_ym").alias("_ym"))
+    return t.join(latest, ["employee_id", "start_date", "_ym"]).drop("_ym")

@@ -65,3 +65,24 @@ def calculate(t: Tables, p: Params, attendance: DataFrame) -> PayFacts:
                                       F.lit(1).alias("status"))))
     return PayFacts(late_early=late_early, overtime=ot, night_hours=nights,
                     processed=periods.select(*DAY).distinct())
+
+
+def alternate_overtime(t: Tables, p: Params, attendance: DataFrame) -> DataFrame:
+    """Overtime ledger rows from a second, audit copy of attendance.
+
+    The same segment and band rules as the main run, but over every day of
+    the copy (locks do not apply), without late/early or night facts, and
+    with the maternity rest-day bonus on Sundays only.
+    """
+    from shiftwise.operators import ledgers
+
+    periods = attendance.select(*DAY, "shift_id", "in_ts", "out_ts")
+    day_types = calendar.classify_days(t.employees, t.rosters, t.holidays, t.status_history, p)
+    eligible = scope.overtime_eligible(t.employees, t.org_units)
+    segments = overtime.overtime_segments(periods, t.shifts, eligible, day_types, p)
+    pieces = overtime.overtime_by_band(segments, t.overtime_bands, t.shifts, p)
+    ledger = (pieces.withColumn("approved", F.lit(True)).withColumn("status", F.lit(1))
+              .select(*OVERTIME_COLUMNS))
+    ledger = ledgers.round_approved_hours(ledger)
+    windows = scope.maternity_windows(t.status_history, p)
+    return ledgers.maternity_rest_day_bonus(ledger, windows, day_types, sundays_only=True)
