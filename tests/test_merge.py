@@ -39,8 +39,11 @@ ATT = ("employee_id string, work_date date, period int, shift_id int, in_ts time
        "out_ts timestamp_ntz, manual_edit int, worked_hours double, hours_approved boolean")
 
 
+def t(hour):
+    return datetime(2025, 3, 3, hour)
+
+
 def test_merge_attendance_keeps_protected_values(spark):
-    t = lambda h: datetime(2025, 3, 3, h)
     stored = spark.createDataFrame([
         ("A", D1, 0, 1, t(7), t(15), 1, 8.0, False),   # in fixed by hand
         ("A", D2, 0, 1, t(8), t(16), 0, 7.5, True),    # approved hours
