@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
+from shiftwise.operators.shifts import shift_axis
 from shiftwise.operators.worked import in_minute, out_minute, with_shift
 
 
@@ -47,13 +48,13 @@ def overtime_by_band(segments: DataFrame, bands: DataFrame, shifts: DataFrame,
     """Each segment split by the rate bands of its day type.
 
     Band edges move by the shift's adjustment; a piece is the overlap of the
-    segment and the band, less the shift break when the break lies strictly
-    inside it, floored to the rounding unit; pieces under 0.2 h are dropped.
+    segment and the band, less the shift break (on the shift's minute axis,
+    so a break after midnight has its true length) when the break lies
+    strictly inside it, floored to the rounding unit; pieces under 0.2 h are dropped.
     """
     p = params
-    sh = F.broadcast(shifts.select("shift_id", "band_adjust_min",
-                                   F.col("break_start_min").alias("_bs"),
-                                   F.col("break_end_min").alias("_be")))
+    sh = F.broadcast(shift_axis(shifts).select("shift_id", "band_adjust_min",
+                                               F.col("bs").alias("_bs"), F.col("be").alias("_be")))
     b = F.broadcast(bands.select("day_type", "kind", "range_no",
                                  F.col("from_min").alias("_bf"), F.col("to_min").alias("_bt")))
     j = segments.join(sh, "shift_id", "left").join(b, "day_type")
