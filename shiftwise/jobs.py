@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.config import Params
@@ -85,7 +86,12 @@ class Run:
 
     @cached_property
     def filo(self) -> DataFrame:
-        return matching.first_in_last_out(self.known, self.minutes, self.p)
+        """Single-period attendance of known-shift days.  Reports and pay
+        facts read it from several branches whose column pruning differs,
+        so Spark would rebuild it from the punches once per branch; it is
+        persisted (memory, spilling to disk) and built once per run."""
+        att = matching.first_in_last_out(self.known, self.minutes, self.p)
+        return att.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def worked(self) -> DataFrame:

@@ -37,7 +37,9 @@ def clean_punches(punches: DataFrame, devices: DataFrame, employees: DataFrame,
     flag or an unlisted device is kept).  Outside directed mode every punch
     is direction 0 and unforced.  In directed mode the device's direction,
     else the punch's, decides it, and a non-zero direction is forced.
-    Copies collapse to one row that keeps the least device id.
+    Copies collapse to one row that keeps the least device id (taken from
+    the set of a group's devices, which aggregates in a hash table; a plain
+    ``min`` of a string would force a sort-based aggregation).
     """
     dev = F.broadcast(devices.select(
         "device_id", F.col("is_meal").alias("_meal"), F.col("direction").alias("_dev_dir")))
@@ -53,7 +55,7 @@ def clean_punches(punches: DataFrame, devices: DataFrame, employees: DataFrame,
     p = (p.select("employee_id", round_to_second("ts").alias("ts"),
                   direction.cast("int").alias("direction"), "device_id")
          .groupBy("employee_id", "ts", "direction")
-         .agg(F.min("device_id").alias("device_id")))
+         .agg(F.array_min(F.collect_set("device_id")).alias("device_id")))
     forced = (F.col("direction") != 0) if params.directed else F.lit(False)
     return (p.withColumn("forced", forced)
             .withColumn("in_eligible", ~F.col("forced") | (F.col("direction") == 1))
