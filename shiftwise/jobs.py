@@ -133,9 +133,14 @@ class Run:
     def matched(self) -> DataFrame:
         return matching.match_candidate_punches(self.minutes, self.normalized, self.p)
 
+    @cached_property
+    def context(self) -> tuple[DataFrame, DataFrame]:
+        """Saturdays off per employee and the weekly modal rostered shifts."""
+        return scoring.score_context(self.t.employees, self.t.rosters, self.t.shifts)
+
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.candidate_scores(self.matched, self.normalized, self.p)
+        return scoring.candidate_scores(self.matched, self.normalized, self.p, *self.context)
 
 
 # ---------------------------------------------------------------------------
@@ -541,7 +546,7 @@ def assign_shifts(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.operators import assignment
 
     r = Run(spark, location)
-    return assignment.assign_shifts(r.minutes, r.normalized, r.p)
+    return assignment.assign_shifts(r.minutes, r.normalized, r.p, 0, *r.context)
 
 
 def detect_shifts(spark: SparkSession, location: str) -> DataFrame:
@@ -663,7 +668,7 @@ def reassign_suspect_days(spark: SparkSession, location: str) -> DataFrame:
 
     r = Run(spark, location)
     return assignment.assign_shifts(r.minutes, r.normalized, r.p,
-                                    reassign_passes=assignment.MAX_REASSIGN_PASSES)
+                                    assignment.MAX_REASSIGN_PASSES, *r.context)
 
 
 # ---------------------------------------------------------------------------

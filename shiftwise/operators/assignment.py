@@ -117,8 +117,9 @@ def match(punches, s, p: Params, lo=None, hi=None):
         ((out[0], out[1]) if out else (None, None))
 
 
-def score(in_m, out_m, s, p: Params) -> tuple[int, int]:
-    """(score, worked) of a candidate, as ``candidate_scores`` computes them."""
+def score(in_m, out_m, s, p: Params, ctx=None) -> tuple[int, int]:
+    """(score, worked) of a candidate, as ``candidate_scores`` computes them;
+    ``ctx`` is the day's (saturday off, modal codes of the week)."""
     ws, we, bs, be, std = s["ws"], s["we"], s["bs"], s["be"], s["std_min"]
     a = ws - in_m if in_m is not None else p.missing_side_dev
     b = out_m - we if out_m is not None else p.missing_side_dev
@@ -132,17 +133,27 @@ def score(in_m, out_m, s, p: Params) -> tuple[int, int]:
         sc -= std
     if complete and s["is_night"] and 1 <= b <= 10 and a < 60:
         sc += int(_in_curve(b))
+    if a < 0 or b < 0:
+        sc -= scoring.PUNCTUAL_ONE_SIDE
+    if a < 0 and b < 0:
+        sc -= scoring.PUNCTUAL_BOTH
+    if ctx is not None:
+        sat_off, modal = ctx
+        if s["is_office"] and sat_off:
+            sc += scoring.OFFICE_SATURDAY_BONUS
+        if s["shift_code"] in modal:
+            sc += scoring.WEEKLY_MODAL_BONUS
     if complete and sc > 499:
         sc += 10
     return sc, worked
 
 
-def best_candidate(punches, shifts, p: Params, lo=None, hi=None):
+def best_candidate(punches, shifts, p: Params, lo=None, hi=None, ctx=None):
     """Top candidate of a day: the greatest (score, std, code, office)."""
     best = None
     for s in shifts:
         in_m, in_us, out_m, out_us = match(punches, s, p, lo, hi)
-        sc, worked = score(in_m, out_m, s, p)
+        sc, worked = score(in_m, out_m, s, p, ctx)
         key = (sc, s["std_min"], s["shift_code"], s["is_office"])
         if best is None or key > best[0]:
             best = (key, s, in_us, out_us, sc, worked)
@@ -156,7 +167,8 @@ def _overlaps(prev, in_us, out_us) -> bool:
     return last is not None and first is not None and last >= first
 
 
-def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list) -> None:
+def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list,
+            ctx: list | None = None) -> None:
     """Settles every open day (``settled[i] is None``) in place.
 
     Days tied at the top score settle together, in date order; a day whose
@@ -181,7 +193,8 @@ def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list)
                 hi = nxt[1] if nxt[1] is not None else nxt[2]
             allowed = [s for s in shifts
                        if excluded[i] is None or (s["shift_code"], s["is_office"]) != excluded[i]]
-            best[i] = best_candidate(days[i], allowed or shifts, p, lo, hi)
+            best[i] = best_candidate(days[i], allowed or shifts, p, lo, hi,
+                                     ctx[i] if ctx is not None else None)
         dirty = set()
         top = max(best[i][4] for i in range(n) if settled[i] is None)
         for i in range(n):
@@ -197,14 +210,15 @@ def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list)
                 dirty.update(j for j in (i - 1, i + 1) if 0 <= j < n)
 
 
-def assign_run(days: list, shifts: list, p: Params) -> list:
+def assign_run(days: list, shifts: list, p: Params, ctx: list | None = None) -> list:
     """Greedy assignment over one run of consecutive dates.
 
-    ``days`` is a date-ordered list of punch lists.  Returns, per day, the
-    settled (shift, in_us, out_us, score, worked, round).
+    ``days`` is a date-ordered list of punch lists, ``ctx`` the days' scoring
+    context.  Returns, per day, the settled (shift, in_us, out_us, score,
+    worked, round).
     """
     settled: list = [None] * len(days)
-    _greedy(days, shifts, p, settled, [None] * len(days))
+    _greedy(days, shifts, p, settled, [None] * len(days), ctx)
     return settled
 
 
@@ -255,12 +269,12 @@ def suspect_ranges(days: list, midnights: list, settled: list) -> list:
 
 
 def reassign_run(days: list, midnights: list, shifts: list, p: Params,
-                 passes: int = MAX_REASSIGN_PASSES) -> tuple[list, list]:
+                 passes: int = MAX_REASSIGN_PASSES, ctx: list | None = None) -> tuple[list, list]:
     """Greedy assignment, then up to ``passes`` reassignments of suspect
     ranges without their current shift.  Returns (settled, pass that last
     reassigned each day, 0 if never)."""
     n = len(days)
-    settled = assign_run(days, shifts, p)
+    settled = assign_run(days, shifts, p, ctx)
     reassigned = [0] * n
     for k in range(1, passes + 1):
         ranges = suspect_ranges(days, midnights, settled)
@@ -275,18 +289,19 @@ def reassign_run(days: list, midnights: list, shifts: list, p: Params,
             if excluded[i] is not None:
                 settled[i] = None
                 reassigned[i] = k
-        _greedy(days, shifts, p, settled, excluded)
+        _greedy(days, shifts, p, settled, excluded, ctx)
     return settled, reassigned
 
 
 def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.DataFrame:
     pdf = pdf.sort_values("work_date")
     lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
+    ctx = [(bool(so), set(md)) for so, md in zip(pdf["sat_off"], pdf["modal"])]
     if passes:
         midnights = [int(x) for x in pdf["midnight_us"]]
-        out, again = reassign_run(lists, midnights, shifts, p, passes)
+        out, again = reassign_run(lists, midnights, shifts, p, passes, ctx)
     else:
-        out, again = assign_run(lists, shifts, p), [0] * len(lists)
+        out, again = assign_run(lists, shifts, p, ctx), [0] * len(lists)
     return pd.DataFrame({
         "employee_id": pdf["employee_id"].to_numpy(),
         "work_date": pdf["work_date"].to_numpy(),
@@ -302,7 +317,8 @@ def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.Da
 
 
 def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Params(),
-                  reassign_passes: int = 0) -> DataFrame:
+                  reassign_passes: int = 0, saturday_off: DataFrame | None = None,
+                  modal: DataFrame | None = None) -> DataFrame:
     """Greedy shift of every punched day, with its in, out, score, worked
     minutes, the round that settled it and the reassignment pass that last
     changed it (0 for none; ``reassign_passes`` passes at most).
@@ -317,7 +333,7 @@ def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Pa
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _run_frame(pdf, shifts, p, passes)
 
-    days = day_punch_lists(minutes).withColumn(
+    days = scoring.with_context(day_punch_lists(minutes), saturday_off, modal).withColumn(
         "midnight_us", epoch_us(F.to_timestamp_ntz(F.col("work_date").cast("string"))))
     g = days.groupBy("employee_id", "run").applyInPandas(run, ASSIGNED_SCHEMA)
     return g.select("employee_id", "work_date", "shift_code", "is_office",

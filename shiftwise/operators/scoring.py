@@ -51,7 +51,43 @@ def proximity_score(matched: DataFrame, params: Params = Params()) -> DataFrame:
                     score.alias("score"))
 
 
-def candidate_scores(matched: DataFrame, normalized: DataFrame, params: Params = Params()) -> DataFrame:
+# Punctuality: a late arrival or early departure costs PUNCTUAL_ONE_SIDE, both
+# PUNCTUAL_BOTH more; an office shift gains OFFICE_SATURDAY_BONUS for staff with
+# Saturdays off.  The employee's most frequent rostered shift of the week gains
+# WEEKLY_MODAL_BONUS.
+PUNCTUAL_ONE_SIDE = 20
+PUNCTUAL_BOTH = 80
+OFFICE_SATURDAY_BONUS = 20
+WEEKLY_MODAL_BONUS = 330
+
+
+def score_context(employees: DataFrame, rosters: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(saturday_off per employee, modal codes per employee and week) for
+    the punctuality and weekly-modal terms."""
+    sat = employees.select("employee_id", F.coalesce("saturday_off", F.lit(False)).alias("sat_off"))
+    modal = (weekly_modal_shift(rosters, shifts).groupBy("employee_id", "week_start")
+             .agg(F.collect_set("shift_code").alias("modal")))
+    return sat, modal
+
+
+def with_context(days: DataFrame, saturday_off: DataFrame | None, modal: DataFrame | None) -> DataFrame:
+    """Adds ``sat_off`` and ``modal`` (codes) to rows keyed by employee and
+    work date; both default to none."""
+    if saturday_off is not None:
+        days = days.join(saturday_off, "employee_id", "left")
+    else:
+        days = days.withColumn("sat_off", F.lit(None).cast("boolean"))
+    if modal is not None:
+        days = days.withColumn("week_start", week_start("work_date")).join(
+            modal, ["employee_id", "week_start"], "left").drop("week_start")
+    else:
+        days = days.withColumn("modal", F.lit(None).cast("array<string>"))
+    return (days.withColumn("sat_off", F.coalesce("sat_off", F.lit(False)))
+            .withColumn("modal", F.coalesce("modal", F.array().cast("array<string>"))))
+
+
+def candidate_scores(matched: DataFrame, normalized: DataFrame, params: Params = Params(),
+                     saturday_off: DataFrame | None = None, modal: DataFrame | None = None) -> DataFrame:
     """Full first-round score of each candidate, without neighbour feedback.
 
     Proximity, plus: +200 (+100) for an arrival on time (12-20 late) when
@@ -59,11 +95,12 @@ def candidate_scores(matched: DataFrame, normalized: DataFrame, params: Params =
     minutes; +270 when they reach the standard; minus both deviations; minus
     the standard on a long shift more than 15 minutes short; on a complete
     night shift left 1-10 minutes late, the arrival curve at the departure
-    when arrival was under an hour early; +10 for a complete candidate
-    above 499.
+    when arrival was under an hour early; the punctuality terms; the weekly
+    modal bonus; +10 for a complete candidate above 499.
     """
     sh = F.broadcast(normalized.select("shift_code", "is_office", "bs", "be", "std_min", "is_night"))
-    d = deviations(matched, params).join(sh, ["shift_code", "is_office"])
+    d = with_context(deviations(matched, params).join(sh, ["shift_code", "is_office"]),
+                     saturday_off, modal)
     a, b = F.col("a"), F.col("b")
     complete = F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull()
     worked, _ = worked_expr(F.col("in_m"), F.col("out_m"), F.col("ws"), F.col("we"),
@@ -78,8 +115,13 @@ def candidate_scores(matched: DataFrame, normalized: DataFrame, params: Params =
     s = s - F.when((std >= 720) & (std - worked > 15), std).otherwise(0)
     s = s + F.when(complete & F.col("is_night") & b.between(1, 10) & (a < 60),
                    in_curve(b).cast("int")).otherwise(0)
+    s = (s - F.when((a < 0) | (b < 0), PUNCTUAL_ONE_SIDE).otherwise(0)
+         - F.when((a < 0) & (b < 0), PUNCTUAL_BOTH).otherwise(0)
+         + F.when(F.col("is_office") & F.col("sat_off"), OFFICE_SATURDAY_BONUS).otherwise(0))
+    s = s + F.when(F.array_contains("modal", F.col("shift_code")), WEEKLY_MODAL_BONUS).otherwise(0)
     s = s + F.when(complete & (s > 499), 10).otherwise(0)
-    return d.withColumn("worked", worked).withColumn("score", s.cast("int"))
+    return (d.withColumn("worked", worked).withColumn("score", s.cast("int"))
+            .drop("sat_off", "modal"))
 
 
 def best_shift(scored: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
-from shiftwise.operators import assignment, calendar, matching, punches, shifts, worked
+from shiftwise.operators import assignment, calendar, matching, punches, scoring, shifts, worked
 from shiftwise.sources import Tables
 
 DAY = ["employee_id", "work_date"]
@@ -70,7 +70,8 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
     todo = work_set(t, minutes, pinned_all, p, days)
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
-    assigned = assignment.assign_shifts(open_minutes, normalized, p)
+    saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)
+    assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal)
     detected = shifts.weekday_shift_ids(
         assigned.select(*DAY, "shift_code", "is_office", "in_ts", "out_ts"), t.shifts)
     no_ts = F.lit(None).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shiftwise import jobs
-from shiftwise.operators import assignment
+from shiftwise.operators import assignment, scoring
 from tests.conftest import data_dir
 
 
@@ -15,10 +15,11 @@ def test_unbounded_rescoring_equals_native_scores(spark):
     native = {(x.employee_id, x.work_date): x.score
               for x in jobs.daily_shift_and_hours(spark, data_dir("sf0.001")).collect()}
     shifts = [s.asDict() for s in assignment.shift_definitions(r.normalized)]
-    days = assignment.day_punch_lists(r.minutes).collect()
+    days = scoring.with_context(assignment.day_punch_lists(r.minutes), *r.context).collect()
     assert days
     for d in days:
-        best = assignment.best_candidate([(x.m, x.f, x.l) for x in d.punches], shifts, r.p)
+        best = assignment.best_candidate([(x.m, x.f, x.l) for x in d.punches], shifts, r.p,
+                                         ctx=(d.sat_off, set(d.modal)))
         assert best[4] == native[(d.employee_id, d.work_date)]
 
 
@@ -39,11 +40,11 @@ def test_adjacent_days_never_share_a_punch(spark):
 
 def test_employees_are_independent(spark):
     r = jobs.Run(spark, data_dir("sf0.001"))
-    full = assignment.assign_shifts(r.minutes, r.normalized, r.p)
+    full = assignment.assign_shifts(r.minutes, r.normalized, r.p, 0, *r.context)
     some = [x.employee_id for x in full.select("employee_id").distinct().orderBy("employee_id")
             .limit(5).collect()]
     alone = assignment.assign_shifts(r.minutes.where(F.col("employee_id").isin(some)),
-                                     r.normalized, r.p)
+                                     r.normalized, r.p, 0, *r.context)
     cols = ["employee_id", "work_date", "shift_code", "in_ts", "out_ts", "score"]
     a = sorted(tuple(x) for x in full.where(F.col("employee_id").isin(some)).select(cols).collect())
     b = sorted(tuple(x) for x in alone.select(cols).collect())
