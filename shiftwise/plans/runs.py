@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,9 @@ def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
                  days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Runs the detector over ``days`` (default: the window) and merges its
     results; returns (merged attendance, processed days)."""
-    minutes = detector.prepared_minutes(t, p)
+    # The minute rows feed both the assignment and the attendance; the run
+    # writes eagerly, so they are kept for its duration and then released.
+    minutes = detector.prepared_minutes(t, p).persist(StorageLevel.MEMORY_AND_DISK)
     schedule, _ = detector.detect_schedule(t, p, minutes, days)
     schedule = save(spark, location, "detected_schedule", schedule)
     processed = schedule.select(*DAY).distinct()
@@ -77,7 +80,9 @@ def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
     if att_now is None:
         att_now = spark.createDataFrame([], ATTENDANCE_SCHEMA)
     merged = merge.merge_attendance(att_now, computed, roster, t.locks, processed)
-    return save(spark, location, "attendance", merged), processed
+    merged = save(spark, location, "attendance", merged)
+    minutes.unpersist()
+    return merged, processed
 
 
 def calculator_run(spark: SparkSession, t: Tables, p: Params, location: str,
