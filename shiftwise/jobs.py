@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftwise.config import Params
 from shiftwise.operators import calendar, lateness, matching, overtime, punches, reports, scope
@@ -693,3 +694,22 @@ def alternate_ledger_overtime(spark: SparkSession, location: str) -> DataFrame:
              .join(r.known.select("employee_id", "work_date", "shift_id"),
                    ["employee_id", "work_date"]))
     return calculator.alternate_overtime(r.t, r.p, audit)
+
+
+def match_guard_duty(spark: SparkSession, location: str) -> DataFrame:
+    """Attendance of 24-hour guards on every scheduled day (the approved
+    roster's shift, else the top-scoring one), with missing outs found near
+    the shift end and days sharing punches cleared alternately."""
+    r = Run(spark, location)
+    guards = r.scope.where(F.col("guard_24h")).select("employee_id")
+    day = ["employee_id", "work_date"]
+    rank = F.struct("score", "std_min", "shift_code", "is_office")
+    best = (r.scored.join(guards, "employee_id", "left_semi")
+            .join(r.pinned.select(*day), day, "left_anti")
+            .groupBy(*day).agg(F.max_by(F.struct("shift_code", "is_office"), rank).alias("_b"))
+            .select(*day, "_b.shift_code", "_b.is_office"))
+    detected = shifts.weekday_shift_ids(best, r.t.shifts).select(*day, "shift_id")
+    scheduled = r.pinned.select(*day, "shift_id").unionByName(detected)
+    days = matching.known_days(scheduled.join(guards, "employee_id", "left_semi"), r.t.shifts)
+    periods = matching.first_in_last_out(days, r.minutes, r.p)
+    return matching.match_guard_duty(days, periods, r.minutes, guards)

@@ -16,7 +16,7 @@ the fact that the latest punch overall is the only one that can qualify.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
@@ -252,3 +252,44 @@ def in_middle_out(days: DataFrame, minutes: DataFrame, params: Params = Params()
               >= p.min_span_min))
     return g.select("employee_id", "work_date", "in_ts",
                     F.when(far, mid).alias("middle_ts"), "out_ts")
+
+
+GUARD_OUT_REACH_MIN = 60   # a guard's missing out is the first punch this close to the end
+
+
+def match_guard_duty(days: DataFrame, periods: DataFrame, minutes: DataFrame,
+                     guards: DataFrame) -> DataFrame:
+    """Attendance of staff on 24-hour guard duty.
+
+    ``days`` are known-shift days (``known_days``), ``periods`` their single
+    periods and ``guards`` the employee ids on the regime.  A missing out
+    becomes the earliest punch within an hour of the shift's end.  An
+    incomplete day right after a complete one is cleared.  Where a day's out
+    is the next day's in, the days form a chain sharing punches; counting
+    from the first day of each chain, every second day is cleared.  Order is
+    per employee and date.
+    """
+    g = periods.join(guards.select("employee_id"), "employee_id", "left_semi")
+    near_end = (days.join(guards.select("employee_id"), "employee_id", "left_semi")
+                .join(minutes.drop("own"), ["employee_id", "work_date"])
+                .where(F.abs(F.col("m") - F.col("we")) <= GUARD_OUT_REACH_MIN)
+                .groupBy("employee_id", "work_date").agg(F.min("first_ts").alias("_near")))
+    g = g.join(near_end, ["employee_id", "work_date"], "left")
+    g = g.withColumn("out_ts", F.coalesce("out_ts", F.when(
+        F.col("in_ts").isNull() | (F.col("_near") > F.col("in_ts")), F.col("_near")))).drop("_near")
+    w = Window.partitionBy("employee_id").orderBy("work_date")
+    complete = F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull()
+    next_day = F.datediff("work_date", F.lag("work_date").over(w)) == 1
+    g = g.withColumn("_complete", complete).withColumn("_next", F.coalesce(next_day, F.lit(False)))
+    after_complete = F.col("_next") & F.coalesce(F.lag("_complete").over(w), F.lit(False))
+    g = g.withColumn("_clear1", ~F.col("_complete") & after_complete)
+    linked = F.col("_next") & F.coalesce(F.lag("out_ts").over(w) == F.col("in_ts"), F.lit(False))
+    g = g.withColumn("_chain", F.sum(F.when(linked, 0).otherwise(1)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    pos = F.row_number().over(Window.partitionBy("employee_id", "_chain").orderBy("work_date"))
+    g = g.withColumn("_clear2", pos % 2 == 0)
+    clear = F.col("_clear1") | F.col("_clear2")
+    return g.select("employee_id", "work_date", "shift_id", "period",
+                    F.when(clear, None).otherwise(F.col("in_ts")).cast("timestamp_ntz").alias("in_ts"),
+                    F.when(clear, None).otherwise(F.col("out_ts")).cast("timestamp_ntz").alias("out_ts"),
+                    clear.alias("cleared"))
