@@ -713,3 +713,11 @@ def match_guard_duty(spark: SparkSession, location: str) -> DataFrame:
     days = matching.known_days(scheduled.join(guards, "employee_id", "left_semi"), r.t.shifts)
     periods = matching.first_in_last_out(days, r.minutes, r.p)
     return matching.match_guard_duty(days, periods, r.minutes, guards)
+
+
+def match_double_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Two shifts in one day for staff on the double-shift regime."""
+    r = Run(spark, location)
+    staff = r.scope.where(F.col("double_shift")).select("employee_id")
+    return matching.match_double_shifts(r.minutes, shifts.double_shift_pairs(r.normalized),
+                                        r.normalized, staff)

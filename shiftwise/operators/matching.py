@@ -293,3 +293,81 @@ def match_guard_duty(days: DataFrame, periods: DataFrame, minutes: DataFrame,
                     F.when(clear, None).otherwise(F.col("in_ts")).cast("timestamp_ntz").alias("in_ts"),
                     F.when(clear, None).otherwise(F.col("out_ts")).cast("timestamp_ntz").alias("out_ts"),
                     clear.alias("cleared"))
+
+
+DOUBLE_NEAR_MIN = 60     # an in or out this close to its shift edge
+DOUBLE_WIDE_MIN = 240    # an in's last resort: this close to the shift start
+
+
+def match_double_shifts(minutes: DataFrame, pairs: DataFrame, normalized: DataFrame,
+                        staff: DataFrame) -> DataFrame:
+    """Two shifts in one day for staff on the double-shift regime.
+
+    ``pairs`` are the allowed (style, first, second) shift pairs
+    (``shifts.double_shift_pairs``), ``staff`` the employees on the regime.
+    Directions and neighbours are ignored.  Each in is the latest punch in
+    the hour before its start, else the earliest in the hour after, else
+    the earliest within four hours; the second shift only uses punches after
+    the first out.  The second out, and the first out of style 1, is the
+    earliest punch in the hour after the end, else the latest in the hour
+    before; other first outs are the earliest within an hour of the end.
+    A pair needs all four punches; the day keeps the pair with the longest
+    rest between the shifts (then the lower style).
+    """
+    edges = normalized.select("shift_code", "is_office", "ws", "we")
+    first = edges.select(F.col("shift_code").alias("first_code"), F.col("is_office").alias("first_is_office"),
+                         F.col("ws").alias("ws1"), F.col("we").alias("we1"))
+    second = edges.select(F.col("shift_code").alias("second_code"),
+                          F.col("is_office").alias("second_is_office"),
+                          F.col("ws").alias("ws2"), F.col("we").alias("we2"))
+    p = (pairs.join(F.broadcast(first), ["first_code", "first_is_office"])
+         .join(F.broadcast(second), ["second_code", "second_is_office"]))
+    rows = p.limit(10_001).collect()
+    if len(rows) > 10_000:
+        raise ValueError("double-shift pair table is too large to expand as a rule table")
+    arr = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in
+                               ("style", "first_code", "second_code", "ws1", "we1", "ws2", "we2")])
+                    for r in rows]) if rows else F.array().cast(
+        "array<struct<style:int,first_code:string,second_code:string,ws1:int,we1:int,ws2:int,we2:int>>")
+    kept = F.when(F.col("first_kept").isNotNull(), F.struct(F.col("m").cast("int").alias("m"),
+                                                             F.col("first_kept").alias("t")))
+    days = (minutes.join(staff.select("employee_id"), "employee_id", "left_semi")
+            .groupBy("employee_id", "work_date")
+            .agg(F.max("own").alias("_own"), F.array_sort(F.collect_list(kept)).alias("ps"))
+            .where("_own").drop("_own"))
+    x = days.select("employee_id", "work_date", "ps", F.explode(arr).alias("pr"))
+
+    def earliest(lo, hi, after=None):
+        return F.array_min(F.filter("ps", lambda q: q["m"].between(lo, hi)
+                                    & (F.lit(True) if after is None else q["t"] > after)))
+
+    def latest(lo, hi, after=None):
+        return F.array_max(F.filter("ps", lambda q: q["m"].between(lo, hi)
+                                    & (F.lit(True) if after is None else q["t"] > after)))
+
+    def arrival(ws, after=None):
+        n, w = DOUBLE_NEAR_MIN, DOUBLE_WIDE_MIN
+        return F.coalesce(latest(ws - n, ws - 1, after), earliest(ws, ws + n, after),
+                          earliest(ws - w, ws + w, after))
+
+    def departure(we, after):
+        n = DOUBLE_NEAR_MIN
+        return F.coalesce(earliest(we, we + n, after), latest(we - n, we - 1, after))
+
+    pr = F.col("pr")
+    x = x.withColumn("_i1", arrival(pr["ws1"]))
+    x = x.withColumn("_o1", F.when(pr["style"] == 1, departure(pr["we1"], F.col("_i1.t")))
+                     .otherwise(earliest(pr["we1"] - DOUBLE_NEAR_MIN, pr["we1"] + DOUBLE_NEAR_MIN,
+                                         F.col("_i1.t"))))
+    x = x.withColumn("_i2", arrival(pr["ws2"], F.col("_o1.t")))
+    x = x.withColumn("_o2", departure(pr["we2"], F.col("_i2.t")))
+    x = x.where(F.col("_i1").isNotNull() & F.col("_o1").isNotNull() & F.col("_i2").isNotNull()
+                & F.col("_o2").isNotNull())
+    x = x.withColumn("rest_min", F.col("_i2.m") - F.col("_o1.m"))
+    best = F.max_by(F.struct(pr["style"].alias("style"), pr["first_code"].alias("first_code"),
+                             pr["second_code"].alias("second_code"), F.col("_i1.t").alias("in_ts"),
+                             F.col("_o1.t").alias("first_out_ts"), F.col("_i2.t").alias("second_in_ts"),
+                             F.col("_o2.t").alias("out_ts"), F.col("rest_min").alias("rest_min")),
+                    F.struct(F.col("rest_min"), -pr["style"]))
+    return (x.groupBy("employee_id", "work_date").agg(best.alias("_b"))
+            .select("employee_id", "work_date", "_b.*"))
