@@ -119,16 +119,47 @@ def leave_flags(leave: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("leave_part").isin(2, 5), F.col("hours")).otherwise(0.0)).alias("end_hours"))
 
 
-def resolve_leave_conflicts(periods: DataFrame, day_types: DataFrame, leave: DataFrame) -> DataFrame:
-    """Default leave policy: full-day leave on a workday clears the punches
-    and keeps the leave; other days keep both."""
+# Full-day leave on a workday with punches: 0 clears the times and keeps the
+# leave; 1 drops the leave when the day is complete; 2 clears the times when
+# under POLICY2_MIN_WORKED minutes were worked; 3 drops the leave when more than
+# POLICY3_MIN_WORKED were worked; 4 keeps both.
+LEAVE_POLICIES = (0, 1, 2, 3, 4)
+POLICY2_MIN_WORKED = 120
+POLICY3_MIN_WORKED = 240
+
+
+def resolve_leave_conflicts(periods: DataFrame, day_types: DataFrame, leave: DataFrame,
+                            policy: int = 0, shifts: DataFrame | None = None) -> DataFrame:
+    """Reconciles full-day leave with punches on the same workday.
+
+    ``policy`` is one of ``LEAVE_POLICIES`` (0 by default).  Policies 2 and 3
+    judge the minutes worked inside the shift, so they need ``shifts``.
+    Returns the day's in and out and ``leave_kept``.
+    """
+    if policy not in LEAVE_POLICIES:
+        raise ValueError(f"unknown full-day leave policy {policy}")
     j = (periods.join(day_types, ["employee_id", "work_date"], "left")
          .join(leave_flags(leave), ["employee_id", "work_date"], "left"))
-    clear = (F.col("day_type") == 0) & F.coalesce(F.col("full_leave"), F.lit(False))
+    conflict = (F.col("day_type") == 0) & F.coalesce(F.col("full_leave"), F.lit(False))
+    has_leave = F.coalesce(F.col("has_leave"), F.lit(False))
+    complete = F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull()
+    if policy in (2, 3):
+        if shifts is None:
+            raise ValueError("leave policies 2 and 3 need the shift table")
+        w = worked_minutes(periods, shifts).select("employee_id", "work_date", "shift_id",
+                                                   F.col("worked").alias("_worked"))
+        j = j.join(w, ["employee_id", "work_date", "shift_id"], "left")
+    worked = F.coalesce(F.col("_worked"), F.lit(0)) if policy in (2, 3) else F.lit(0)
+    clear = {0: conflict, 1: F.lit(False), 2: conflict & (worked < POLICY2_MIN_WORKED),
+             3: F.lit(False), 4: F.lit(False)}[policy]
+    drop_leave = {0: F.lit(False), 1: conflict & complete, 2: F.lit(False),
+                  3: conflict & (worked > POLICY3_MIN_WORKED), 4: F.lit(False)}[policy]
+    clear = F.coalesce(clear, F.lit(False))
+    drop_leave = F.coalesce(drop_leave, F.lit(False))
     return j.select("employee_id", "work_date",
                     F.when(clear, None).otherwise(F.col("in_ts")).cast("timestamp_ntz").alias("in_ts"),
                     F.when(clear, None).otherwise(F.col("out_ts")).cast("timestamp_ntz").alias("out_ts"),
-                    F.coalesce(F.col("has_leave"), F.lit(False)).alias("leave_kept"))
+                    (has_leave & ~drop_leave).alias("leave_kept"))
 
 
 def fill_exempt_attendance(periods: DataFrame, shifts: DataFrame, scope: DataFrame,
