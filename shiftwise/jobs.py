@@ -721,3 +721,31 @@ def match_double_shifts(spark: SparkSession, location: str) -> DataFrame:
     staff = r.scope.where(F.col("double_shift")).select("employee_id")
     return matching.match_double_shifts(r.minutes, shifts.double_shift_pairs(r.normalized),
                                         r.normalized, staff)
+
+
+def maternity_shift_times(spark: SparkSession, location: str) -> DataFrame:
+    """Known-shift days in a maternity window with the worse side of the day
+    moved by the allowance (option 3)."""
+    r = Run(spark, location)
+    return worked.maternity_shift_times(r.filo, r.t.shifts, r.maternity, 3, r.p)
+
+
+def fill_excused_punches(spark: SparkSession, location: str) -> DataFrame:
+    """Known-shift attendance with missing punches filled on work-away leave."""
+    r = Run(spark, location)
+    return worked.fill_excused_punches(r.filo, r.t.shifts, r.t.leave_records)
+
+
+def cap_by_leave(spark: SparkSession, location: str) -> DataFrame:
+    """Worked minutes of known-shift days capped by hand-entered absence leave."""
+    r = Run(spark, location)
+    return worked.cap_by_leave(r.worked.select("employee_id", "work_date", "shift_id", "worked",
+                                               "std"), r.t.leave_records)
+
+
+def free_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Free-punching periods with any period overlapping the one before it removed."""
+    from shiftwise.operators import periods
+
+    r = Run(spark, location)
+    return worked.remove_overlaps(periods.pair_free_punches(r.known, r.minutes, r.t.leave_records, r.p))

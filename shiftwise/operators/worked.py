@@ -217,3 +217,78 @@ def scale_to_paid_hours(days: DataFrame, shifts: DataFrame, leave: DataFrame) ->
     return j.select("employee_id", "work_date", "shift_id", "worked", "std", "paid_std",
                     "leave_min", "std_net", scaled.cast("int").alias("paid_worked"),
                     half_hours(scaled).alias("paid_hours"))
+
+
+# ---------------------------------------------------------------------------
+# Period adjustments
+
+MATERNITY_FORGIVEN_LATE = 30   # option 1 forgives lateness up to this many minutes
+EXCUSED_LEAVE_CODE = "FWC"     # leave that excuses a missing punch (work away from site)
+
+
+def maternity_shift_times(periods: DataFrame, shifts: DataFrame, windows: DataFrame,
+                          option: int, params: Params) -> DataFrame:
+    """Moves the times of complete first periods inside a maternity window.
+
+    Option 1: lateness up to 30 minutes is forgiven (the in becomes the
+    start), otherwise the in moves M earlier.  Option 2: an early out moves
+    M later.  Option 3: whichever side is worse moves, the out on a tie.
+    Option 0 changes nothing.
+    """
+    m = params.maternity_min
+    j = (with_shift(periods.where((F.col("period") == 0) & F.col("in_ts").isNotNull()
+                                  & F.col("out_ts").isNotNull()), shifts)
+         .join(windows.select("employee_id", "window_start", "window_end"), "employee_id")
+         .where(F.col("work_date").between(F.col("window_start"), F.col("window_end"))))
+    late = F.greatest(in_minute() - F.col("ws"), F.lit(0))
+    early = F.greatest(F.col("we") - out_minute(), F.lit(0))
+    ws_ts = at_minute("work_date", "ws")
+    fix_in = F.when(late <= MATERNITY_FORGIVEN_LATE, ws_ts).otherwise(
+        F.timestamp_add("MINUTE", F.lit(-m), F.col("in_ts")))
+    fix_out = F.timestamp_add("MINUTE", F.lit(m), F.col("out_ts"))
+    move_in = {0: F.lit(False), 1: late > 0, 2: F.lit(False), 3: (late > 0) & (late > early)}[option]
+    move_out = {0: F.lit(False), 1: F.lit(False), 2: early > 0, 3: (early > 0) & (early >= late)}[option]
+    return j.select("employee_id", "work_date", "shift_id", "period",
+                    F.when(move_in, fix_in).otherwise(F.col("in_ts")).alias("in_ts"),
+                    F.when(move_out, fix_out).otherwise(F.col("out_ts")).alias("out_ts"))
+
+
+def fill_excused_punches(periods: DataFrame, shifts: DataFrame, leave: DataFrame) -> DataFrame:
+    """Work-away leave fills a missing in (leave parts 1, 3, 4) or out
+    (parts 2, 3, 5) with the shift's start or end."""
+    fwc = (distinct_leave(leave).where(F.col("leave_code") == EXCUSED_LEAVE_CODE)
+           .groupBy("employee_id", "work_date")
+           .agg(F.max(F.col("leave_part").isin(1, 3, 4)).alias("_fill_in"),
+                F.max(F.col("leave_part").isin(2, 3, 5)).alias("_fill_out")))
+    j = with_shift(periods, shifts).join(fwc, ["employee_id", "work_date"], "left")
+    fill_in = F.coalesce(F.col("_fill_in"), F.lit(False)) & F.col("in_ts").isNull()
+    fill_out = F.coalesce(F.col("_fill_out"), F.lit(False)) & F.col("out_ts").isNull()
+    return j.select("employee_id", "work_date", "shift_id", "period",
+                    F.when(fill_in, at_minute("work_date", "ws")).otherwise(F.col("in_ts")).alias("in_ts"),
+                    F.when(fill_out, at_minute("work_date", "we")).otherwise(F.col("out_ts")).alias("out_ts"),
+                    (fill_in | fill_out).alias("filled"))
+
+
+def cap_by_leave(worked: DataFrame, leave: DataFrame) -> DataFrame:
+    """On days with hand-entered leave that counts as absence (category 1,
+    not generated), each period's worked minutes are capped at the standard
+    less the leave minutes."""
+    lv = (distinct_leave(leave).where((F.col("category") == 1) & ~F.col("is_generated"))
+          .groupBy("employee_id", "work_date")
+          .agg(F.round(F.sum(F.coalesce(F.col("hours"), F.lit(0.0))) * 60).cast("int").alias("_lv")))
+    j = worked.join(lv, ["employee_id", "work_date"], "left")
+    cap = F.greatest(F.col("std") - F.col("_lv"), F.lit(0))
+    capped = F.when(F.col("_lv").isNotNull(), F.least(F.col("worked"), cap)).otherwise(F.col("worked"))
+    return j.withColumn("worked", capped.cast("int")).select(*worked.columns)
+
+
+def remove_overlaps(periods: DataFrame) -> DataFrame:
+    """Drops a period that starts at or before the previous period's out on
+    the same day."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("employee_id", "work_date").orderBy("period")
+    prev_out = F.max("out_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return (periods.withColumn("_prev", prev_out)
+            .where(F.col("_prev").isNull() | F.col("in_ts").isNull() | (F.col("in_ts") > F.col("_prev")))
+            .drop("_prev"))
