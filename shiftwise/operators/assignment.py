@@ -41,16 +41,31 @@ ASSIGNED_SCHEMA = ("employee_id string, work_date date, shift_code string, is_of
                    "reassigned int")
 
 
-def day_punch_lists(minutes: DataFrame) -> DataFrame:
+def day_punch_lists(minutes: DataFrame, fixed: DataFrame | None = None) -> DataFrame:
     """Per employee-day with a punch on the date: its kept punches on the
     day's axis as a sorted array of (m, first, last) epoch microseconds,
-    and ``run``, the first date of its run of consecutive punched dates."""
+    and ``run``, the first date of its run of consecutive dates.
+
+    ``fixed`` days (employee_id, work_date, in_ts, out_ts, we) are settled
+    already, as pinned days are: they join the runs with ``is_fixed`` and
+    their times, so they bound their open neighbours.
+    """
     kept = F.when(F.col("first_kept").isNotNull(),
                   F.struct(F.col("m"), epoch_us("first_kept").alias("f"),
                            epoch_us("last_kept").alias("l")))
     days = (minutes.groupBy("employee_id", "work_date")
             .agg(F.max("own").alias("_own"), F.array_sort(F.collect_list(kept)).alias("punches"))
             .where("_own").drop("_own"))
+    none_l = F.lit(None).cast("long")
+    days = days.select("*", F.lit(False).alias("is_fixed"), none_l.alias("fixed_in"),
+                       none_l.alias("fixed_out"), F.lit(None).cast("int").alias("fixed_we"))
+    if fixed is not None:
+        f = fixed.select("employee_id", "work_date",
+                         F.array().cast("array<struct<m:int,f:bigint,l:bigint>>").alias("punches"),
+                         F.lit(True).alias("is_fixed"), epoch_us("in_ts").alias("fixed_in"),
+                         epoch_us("out_ts").alias("fixed_out"), F.col("we").cast("int").alias("fixed_we"))
+        days = days.join(f.select("employee_id", "work_date"), ["employee_id", "work_date"],
+                         "left_anti").unionByName(f)
     w = Window.partitionBy("employee_id").orderBy("work_date")
     return days.withColumn("run", F.date_sub("work_date", F.row_number().over(w).cast("int")))
 
@@ -210,14 +225,16 @@ def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list,
                 dirty.update(j for j in (i - 1, i + 1) if 0 <= j < n)
 
 
-def assign_run(days: list, shifts: list, p: Params, ctx: list | None = None) -> list:
+def assign_run(days: list, shifts: list, p: Params, ctx: list | None = None,
+               preset: list | None = None) -> list:
     """Greedy assignment over one run of consecutive dates.
 
     ``days`` is a date-ordered list of punch lists, ``ctx`` the days' scoring
-    context.  Returns, per day, the settled (shift, in_us, out_us, score,
-    worked, round).
+    context and ``preset`` the days settled beforehand (None for open days).
+    Returns, per day, the settled (shift, in_us, out_us, score, worked,
+    round).
     """
-    settled: list = [None] * len(days)
+    settled: list = list(preset) if preset is not None else [None] * len(days)
     _greedy(days, shifts, p, settled, [None] * len(days), ctx)
     return settled
 
@@ -269,13 +286,15 @@ def suspect_ranges(days: list, midnights: list, settled: list) -> list:
 
 
 def reassign_run(days: list, midnights: list, shifts: list, p: Params,
-                 passes: int = MAX_REASSIGN_PASSES, ctx: list | None = None) -> tuple[list, list]:
+                 passes: int = MAX_REASSIGN_PASSES, ctx: list | None = None,
+                 preset: list | None = None) -> tuple[list, list]:
     """Greedy assignment, then up to ``passes`` reassignments of suspect
     ranges without their current shift.  Returns (settled, pass that last
     reassigned each day, 0 if never)."""
     n = len(days)
-    settled = assign_run(days, shifts, p, ctx)
+    settled = assign_run(days, shifts, p, ctx, preset)
     reassigned = [0] * n
+    fixed = [preset is not None and preset[i] is not None for i in range(n)]
     for k in range(1, passes + 1):
         ranges = suspect_ranges(days, midnights, settled)
         if not ranges:
@@ -283,8 +302,12 @@ def reassign_run(days: list, midnights: list, shifts: list, p: Params,
         excluded: list = [None] * n
         for lo, hi in ranges:
             for i in range(lo, hi + 1):
+                if fixed[i]:
+                    continue
                 s = settled[i][0]
                 excluded[i] = (s["shift_code"], s["is_office"])
+        if all(x is None for x in excluded):
+            break
         for i in range(n):
             if excluded[i] is not None:
                 settled[i] = None
@@ -297,34 +320,44 @@ def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.Da
     pdf = pdf.sort_values("work_date")
     lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
     ctx = [(bool(so), set(md)) for so, md in zip(pdf["sat_off"], pdf["modal"])]
+    preset = [
+        ({"shift_code": None, "is_office": False, "we": int(we)},
+         None if pd.isna(fi) else int(fi), None if pd.isna(fo) else int(fo), 0, 0, 0)
+        if fx else None
+        for fx, fi, fo, we in zip(pdf["is_fixed"], pdf["fixed_in"], pdf["fixed_out"], pdf["fixed_we"])]
     if passes:
         midnights = [int(x) for x in pdf["midnight_us"]]
-        out, again = reassign_run(lists, midnights, shifts, p, passes, ctx)
+        out, again = reassign_run(lists, midnights, shifts, p, passes, ctx, preset)
     else:
-        out, again = assign_run(lists, shifts, p, ctx), [0] * len(lists)
+        out, again = assign_run(lists, shifts, p, ctx, preset), [0] * len(lists)
+    keep = [not bool(x) for x in pdf["is_fixed"]]
+    out = [o for o, k in zip(out, keep) if k]
+    again = [a for a, k in zip(again, keep) if k]
     return pd.DataFrame({
-        "employee_id": pdf["employee_id"].to_numpy(),
-        "work_date": pdf["work_date"].to_numpy(),
-        "shift_code": [o[0]["shift_code"] for o in out],
-        "is_office": [bool(o[0]["is_office"]) for o in out],
+        "employee_id": pd.array(pdf["employee_id"].to_numpy()[keep], dtype="string"),
+        "work_date": pdf["work_date"].to_numpy()[keep],
+        "shift_code": pd.array([o[0]["shift_code"] for o in out], dtype="string"),
+        "is_office": pd.array([bool(o[0]["is_office"]) for o in out], dtype="boolean"),
         "in_us": pd.array([o[1] for o in out], dtype="Int64"),
         "out_us": pd.array([o[2] for o in out], dtype="Int64"),
-        "score": [int(o[3]) for o in out],
-        "worked": [int(o[4]) for o in out],
-        "round": [int(o[5]) for o in out],
-        "reassigned": [int(x) for x in again],
+        "score": pd.array([int(o[3]) for o in out], dtype="Int32"),
+        "worked": pd.array([int(o[4]) for o in out], dtype="Int32"),
+        "round": pd.array([int(o[5]) for o in out], dtype="Int32"),
+        "reassigned": pd.array([int(x) for x in again], dtype="Int32"),
     })
 
 
 def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Params(),
                   reassign_passes: int = 0, saturday_off: DataFrame | None = None,
-                  modal: DataFrame | None = None) -> DataFrame:
+                  modal: DataFrame | None = None, fixed: DataFrame | None = None) -> DataFrame:
     """Greedy shift of every punched day, with its in, out, score, worked
     minutes, the round that settled it and the reassignment pass that last
     changed it (0 for none; ``reassign_passes`` passes at most).
 
     ``minutes`` is ``punch_minutes`` over debounced clean punches of the
-    days to assign.  Only the fixed shift table travels to the workers.
+    days to assign; ``fixed`` days (see ``day_punch_lists``) bound their
+    neighbours and are not in the result.  Only the fixed shift table
+    travels to the workers.
     """
     shifts = [r.asDict() for r in shift_definitions(normalized)]
     p = params
@@ -333,7 +366,7 @@ def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Pa
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _run_frame(pdf, shifts, p, passes)
 
-    days = scoring.with_context(day_punch_lists(minutes), saturday_off, modal).withColumn(
+    days = scoring.with_context(day_punch_lists(minutes, fixed), saturday_off, modal).withColumn(
         "midnight_us", epoch_us(F.to_timestamp_ntz(F.col("work_date").cast("string"))))
     g = days.groupBy("employee_id", "run").applyInPandas(run, ASSIGNED_SCHEMA)
     return g.select("employee_id", "work_date", "shift_code", "is_office",

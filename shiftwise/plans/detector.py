@@ -9,7 +9,8 @@ Steps, each a DataFrame operator:
    punch or an approved roster row (or the days given, for incremental
    runs);
 3. days whose shift an approved roster fixes are pinned; every other
-   punched day gets its shift from the greedy assignment;
+   punched day gets its shift from the greedy assignment, bounded by the
+   punches of pinned neighbours;
 4. a detected code becomes the shift row of the date's weekday;
 5. each day takes one period, first arrival to last departure around its
    shift, and its worked minutes and payable hours;
@@ -71,7 +72,10 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
     saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)
-    assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal)
+    known = matching.known_days(pinned.select(*DAY, "shift_id"), t.shifts)
+    fixed = (matching.first_in_last_out(known, minutes, p).select(*DAY, "in_ts", "out_ts")
+             .join(known.select(*DAY, "we"), DAY))
+    assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal, fixed)
     detected = shifts.weekday_shift_ids(
         assigned.select(*DAY, "shift_code", "is_office", "in_ts", "out_ts"), t.shifts)
     no_ts = F.lit(None).cast("timestamp_ntz")

@@ -93,3 +93,16 @@ def test_stranded_punch_reopens_its_range():
                                              assignment.Params(), passes=1)
     assert again == [1, 1, 0]
     assert [s[0]["shift_code"] for s in settled[:2]] != [s[0]["shift_code"] for s in first[:2]]
+
+
+def test_fixed_day_bounds_its_neighbour():
+    # Made-up: a pinned day 1 ends with a 06:00 punch on day 2's axis; day 2's morning
+    # shift may not reuse it.
+    morning = {"shift_code": "M", "is_office": False, "ws": 360, "we": 840, "bs": 840, "be": 840,
+               "std_min": 480, "is_night": False}
+    us = 60_000_000
+    day2 = [(360, 1800 * us, 1800 * us), (842, (1440 + 842) * us, (1440 + 842) * us)]
+    pinned = ({"shift_code": None, "is_office": False, "we": 1800}, 1318 * us, 1800 * us, 0, 0, 0)
+    out = assignment.assign_run([[], day2], [morning], assignment.Params(), preset=[pinned, None])
+    assert out[0] is pinned
+    assert out[1][1] is None and out[1][2] == (1440 + 842) * us
