@@ -9,12 +9,11 @@ neighbours (punches at or before yesterday's out, or at or after tomorrow's
 in, are no longer theirs), so the neighbours are matched and scored again
 before the next round.  It stops when no day is open.
 
-Neighbour bounds only link adjacent dates, so an employee's punched days
-split into runs of consecutive dates that never influence each other.
-Each run is one group of a grouped pandas function; a run is bounded by the
-processing window, whatever the number of punches (the input has at most
-one row per punch minute), and many runs of many employees spread over all
-tasks.
+Each employee is one group of a grouped pandas function: at most one row
+per day of the processing window, whatever the number of punches (a day's
+list holds at most one entry per punch minute), and employees spread over
+all tasks.  Neighbour bounds only link adjacent dates, so inside a group
+the runs of consecutive dates are assigned independently.
 
 Matching and scoring here are the same rules as ``match_candidate_punches``
 and ``candidate_scores`` (which run natively for the first round), written
@@ -317,7 +316,9 @@ def reassign_run(days: list, midnights: list, shifts: list, p: Params,
 
 
 def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.DataFrame:
+    """Assigns every run of consecutive dates of one employee's days."""
     pdf = pdf.sort_values("work_date")
+    n = len(pdf)
     lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
     ctx = [(bool(so), set(md)) for so, md in zip(pdf["sat_off"], pdf["modal"])]
     preset = [
@@ -325,11 +326,22 @@ def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.Da
          None if pd.isna(fi) else int(fi), None if pd.isna(fo) else int(fo), 0, 0, 0)
         if fx else None
         for fx, fi, fo, we in zip(pdf["is_fixed"], pdf["fixed_in"], pdf["fixed_out"], pdf["fixed_we"])]
-    if passes:
-        midnights = [int(x) for x in pdf["midnight_us"]]
-        out, again = reassign_run(lists, midnights, shifts, p, passes, ctx, preset)
-    else:
-        out, again = assign_run(lists, shifts, p, ctx, preset), [0] * len(lists)
+    midnights = [int(x) for x in pdf["midnight_us"]]
+    runs = pdf["run"].to_numpy()
+    out: list = [None] * n
+    again: list = [0] * n
+    start = 0
+    for end in range(1, n + 1):
+        if end < n and runs[end] == runs[start]:
+            continue
+        part = slice(start, end)
+        if passes:
+            o, a = reassign_run(lists[part], midnights[part], shifts, p, passes, ctx[part],
+                                preset[part])
+        else:
+            o, a = assign_run(lists[part], shifts, p, ctx[part], preset[part]), [0] * (end - start)
+        out[part], again[part] = o, a
+        start = end
     keep = [not bool(x) for x in pdf["is_fixed"]]
     out = [o for o, k in zip(out, keep) if k]
     again = [a for a, k in zip(again, keep) if k]
@@ -368,7 +380,7 @@ def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Pa
 
     days = scoring.with_context(day_punch_lists(minutes, fixed), saturday_off, modal).withColumn(
         "midnight_us", epoch_us(F.to_timestamp_ntz(F.col("work_date").cast("string"))))
-    g = days.groupBy("employee_id", "run").applyInPandas(run, ASSIGNED_SCHEMA)
+    g = days.groupBy("employee_id").applyInPandas(run, ASSIGNED_SCHEMA)
     return g.select("employee_id", "work_date", "shift_code", "is_office",
                     from_epoch_us("in_us").alias("in_ts"), from_epoch_us("out_us").alias("out_ts"),
                     "score", "worked", "round", "reassigned")
