@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from shiftwise.llm.common import add_columns, bounded_sample, held_out, table, texts
 
 WORD = re.compile(r"[^\W\d_]+")
-FLAGGED = 0.3  # lowest probability that flags a text
+FLAGGED = 0.5  # lowest probability that flags a text
 STEMS = (3, 4, 5, 6, 7)  # letters of word beginnings that count as inputs, for inflected and compound terms
 
 # Terms that tell the kinds of abuse apart among texts labelled toxic.
@@ -85,12 +85,11 @@ def train(examples: DataFrame, categories: list[str], text: str = "text", words:
     if not rows:
         return ToxicityChain(tuple(categories), {}, tuple(np.append(np.zeros(i), -6.0)
                                                           for i in range(len(categories))))
-    sets = [word_set(r["t"]) for r in rows]
     labels = np.array([[r[f"c{i}"] for i in range(len(categories))] for r in rows], dtype=float)
-    chosen = _telling(sets, labels.max(axis=1), words)
+    chosen = _telling([r["t"] for r in rows], labels.max(axis=1), words)
     x = np.zeros((len(rows), len(chosen)))
-    for i, s in enumerate(sets):
-        x[i, [chosen[w] for w in s if w in chosen]] = 1.0
+    for i, r in enumerate(rows):
+        x[i, [chosen[w] for w in word_set(r["t"]) if w in chosen]] = 1.0
     fold = np.arange(len(rows)) % folds
     one, earlier, weights = np.ones((len(rows), 1)), np.zeros((len(rows), 0)), []
     for c in range(len(categories)):
@@ -105,12 +104,12 @@ def train(examples: DataFrame, categories: list[str], text: str = "text", words:
     return ToxicityChain(tuple(categories), chosen, tuple(weights))
 
 
-def _telling(sets: list[set[str]], toxic: np.ndarray, words: int) -> dict[str, int]:
+def _telling(examples: list[str], toxic: np.ndarray, words: int) -> dict[str, int]:
     """Words whose presence differs most between toxic and other texts."""
     inside, outside = Counter(), Counter()
-    for s, y in zip(sets, toxic):
-        (inside if y else outside).update(s)
-    n1, n0 = max(1.0, toxic.sum()), max(1.0, len(sets) - toxic.sum())
+    for t, y in zip(examples, toxic):
+        (inside if y else outside).update(word_set(t))
+    n1, n0 = max(1.0, toxic.sum()), max(1.0, len(examples) - toxic.sum())
 
     def weight(w: str) -> float:
         a, b = inside[w], outside[w]
@@ -164,7 +163,7 @@ def labelled_kinds(spark: SparkSession, location: str, rows: int) -> DataFrame:
         for kind, terms in KINDS.items()])
 
 
-def document_toxicity(spark: SparkSession, location: str, rows: int = 3000) -> DataFrame:
+def document_toxicity(spark: SparkSession, location: str, rows: int = 1500) -> DataFrame:
     """Toxicity of every document, kinds of abuse first, then the overall label."""
     chain = train(labelled_kinds(spark, location, rows), [*KINDS, "toxic"])
     docs = table(spark, location, "documents").select("doc_id", "text")
