@@ -123,7 +123,7 @@ def _limits(rows: DataFrame, groups: tuple[str, str], shares: dict[str, Column])
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(m) for m, c in shares.items()])
     merged = [F.kll_merge_agg_double(m).alias(m) for m in shares]
     wide = own.groupBy(F.col("_0").alias("_k")).agg(F.sum("n").alias("n"), *merged)
-    every = own.agg(*merged)
+    every = own.groupBy(F.lit(1)).agg(*merged)  # no row, rather than an empty sketch, without texts
 
     def halves(df: DataFrame, name: str, *keys: str) -> DataFrame:
         ranks = F.array(F.lit(0.25), F.lit(0.75))
