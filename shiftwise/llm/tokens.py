@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from shiftwise.llm.common import add_columns, table
 
 BLANK = "▁"
-REMEMBERED = 500_000  # words a worker remembers before it starts afresh
+REMEMBERED = 350_000  # new words after which a worker forgets those it has not met since as many before
 SHORT_WORD = 40       # symbols up to which a plain list is the faster agenda
 SLICE = 1 << 20       # characters encoded at a time
 NEVER = float("inf")
@@ -44,6 +44,7 @@ class MergeTokenizer:
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids)
         self.word = re.compile("(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         self.memory: dict[str, tuple[bytes, str]] = {}  # word: int32 ids, decoded
+        self.older: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, by the agenda."""
@@ -103,6 +104,9 @@ class MergeTokenizer:
     def learn(self, words: set[str]) -> int:
         """Remembers new words; returns how many the library encodes otherwise
         (its ids are the ones kept)."""
+        for w in words & self.older.keys():
+            self.memory[w] = self.older[w]
+        words = words - self.older.keys()
         new = [w for w in words if w != BLANK]
         wrong = 0
         for w, theirs in zip(new, self.library.encode([w[1:].replace(BLANK, " ") for w in new], num_threads=1)):
@@ -118,7 +122,7 @@ class MergeTokenizer:
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[str], int]:
         """(int32 ids, decoded text) of each text, and the number of words corrected."""
         if len(self.memory) > REMEMBERED:
-            self.memory.clear()
+            self.older, self.memory = self.memory, {}
         split = [self.word.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         memory = self.memory
         wrong = self.learn({w for s in split for w in s if w not in memory})
