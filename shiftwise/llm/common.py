@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftwise.sinks import shared_dir
+
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
@@ -77,10 +79,7 @@ def bounded_sample(df: DataFrame, key: str, by: str, rows: int) -> DataFrame:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the cluster's shared folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return os.path.join(base, "corpus", f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(shared_dir(spark), "corpus", f"{name}-{uuid.uuid4().hex}")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
