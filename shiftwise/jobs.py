@@ -11,12 +11,11 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
-from shiftwise.operators import calendar, lateness, matching, overtime, punches, reports, scope
+from shiftwise.operators import calendar, lateness, matching, neighbours, overtime, punches, reports, scope
 from shiftwise.operators import scoring, shifts, worked
 from shiftwise.sources import Tables
 
@@ -85,14 +84,25 @@ class Run:
     def known(self) -> DataFrame:
         return matching.known_days(self.pinned, self.t.shifts)
 
+    @cached_property
+    def bounds(self) -> DataFrame:
+        t = self.t
+        todo = scope.exclude_locked_days(scope.expand_pending_days(t.pending, t.employees), t.locks)
+        return neighbours.neighbour_bounds(self.known, self.clean, self.normalized, t.rosters,
+                                           t.attendance, todo)
+
     @cached_property
     def filo(self) -> DataFrame:
-        """Single-period attendance of known-shift days.  Reports and pay
-        facts read it from several branches whose column pruning differs,
-        so Spark would rebuild it from the punches once per branch; it is
-        persisted (memory, spilling to disk) and built once per run."""
-        att = matching.first_in_last_out(self.known, self.minutes, self.p)
-        return att.persist(StorageLevel.MEMORY_AND_DISK)
+        """Single-period attendance of known-shift days."""
+        return matching.first_in_last_out(self.known, self.minutes, self.p)
+
+    def with_stored_filo(self) -> "Run":
+        """The run with ``filo`` written to a folder of its own and read back,
+        for jobs that read it in several branches; nothing stays cached."""
+        from shiftwise import sinks
+
+        self.__dict__["filo"] = sinks.write_snapshot(self.spark, self.filo, "known_day_periods")
+        return self
 
     @cached_property
     def worked(self) -> DataFrame:
@@ -384,7 +394,7 @@ def late_early_minutes(spark: SparkSession, location: str) -> DataFrame:
 
 def late_early_events(spark: SparkSession, location: str) -> DataFrame:
     """Late-in and early-out ledger rows."""
-    r = Run(spark, location)
+    r = Run(spark, location).with_stored_filo()
     return lateness.late_early_events(r.late_detail, r.published)
 
 
@@ -421,13 +431,13 @@ def night_premium(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_timesheet(spark: SparkSession, location: str) -> DataFrame:
     """Per employee and month: days, hours, late/early minutes, overtime."""
-    r = Run(spark, location)
+    r = Run(spark, location).with_stored_filo()
     return reports.monthly_timesheet(r.published, r.late_early, r.pieces)
 
 
 def weekly_hours(spark: SparkSession, location: str) -> DataFrame:
     """Weekly payable and overtime hours against the weekly limit."""
-    r = Run(spark, location)
+    r = Run(spark, location).with_stored_filo()
     return reports.weekly_hours(r.published, r.pieces, r.p)
 
 
@@ -631,17 +641,71 @@ def scale_to_paid_hours(spark: SparkSession, location: str) -> DataFrame:
     """Worked minutes of known-shift days on their shift row's pay scale,
     less leave."""
     r = Run(spark, location)
-    days = r.worked.select("employee_id", "work_date", "shift_id", "worked")
-    return worked.scale_to_paid_hours(days, r.t.shifts, r.t.leave_records)
+    return worked.scale_to_paid_hours(r.worked, r.t.shifts, r.t.leave_records)
 
 
 def allocate_leave_to_periods(spark: SparkSession, location: str) -> DataFrame:
-    """Partial leave drawn against the gaps of two-period days."""
-    from shiftwise.operators import periods
+    """Partial leave drawn against the gaps of stored multi-period days."""
+    r = Run(spark, location)
+    return lateness.allocate_leave_to_periods(r.t.attendance, r.known, r.t.leave_records)
+
+
+def offset_partial_leave(spark: SparkSession, location: str) -> DataFrame:
+    """Late and early minutes of workdays with partial leave, after the leave."""
+    r = Run(spark, location)
+    return lateness.offset_partial_leave(r.filo, r.t.shifts, r.day_types, r.t.leave_records, r.grace)
+
+
+# ---------------------------------------------------------------------------
+# Neighbouring days and stored corrections
+
+
+def neighbour_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Times between which each day's punches must lie."""
+    return Run(spark, location).bounds
+
+
+def match_known_out(spark: SparkSession, location: str) -> DataFrame:
+    """Departure of each known-shift day by tiers, clear of its neighbours."""
+    r = Run(spark, location)
+    known_in = matching.match_known_in(r.known, r.minutes, r.p)
+    return neighbours.match_known_out(r.known, known_in, r.bounds, r.minutes)
+
+
+def apply_manual_times(spark: SparkSession, location: str) -> DataFrame:
+    """Known-shift attendance with the times that supervisors fixed."""
+    r = Run(spark, location)
+    return neighbours.apply_manual_times(r.filo, r.known, r.minutes, r.t.attendance, r.p)
+
+
+def reconcile_day_edges(spark: SparkSession, location: str) -> DataFrame:
+    """Known-shift attendance in which every punch belongs to one day."""
+    r = Run(spark, location)
+    return neighbours.reconcile_day_edges(r.known, matching.match_known_in(r.known, r.minutes, r.p), r.clean, r.p)
+
+
+def queue_late_punches(spark: SparkSession, location: str) -> DataFrame:
+    """Days that punches reached too late; writes the queue with them added."""
+    from shiftwise import sinks
+
+    t = Run(spark, location).t
+    late = scope.queue_late_punches(t.punches, t.devices, t.employees, t.attendance, t.locks, t.pending)
+    late = sinks.write_snapshot(spark, late, "late_days")
+    added = late.select("employee_id", "work_date", "queued_at", F.lit("late punch").alias("reason"))
+    sinks.write_snapshot(spark, t.pending.unionByName(added), "pending")
+    return late
+
+
+def coverage_score(spark: SparkSession, location: str) -> DataFrame:
+    """How well each candidate shift is covered by its punches."""
+    r = Run(spark, location)
+    return scoring.coverage_score(r.matched, r.normalized, r.p)
+
 
+def apply_habit_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Closeness of each candidate shift measured from habitual times."""
     r = Run(spark, location)
-    split = periods.pair_around_break(r.known, r.minutes, r.t.leave_records, r.p)
-    return lateness.allocate_leave_to_periods(split, r.t.shifts, r.t.leave_records)
+    return scoring.apply_habit_profiles(r.matched, r.normalized, r.t.shifts, r.t.employees, r.t.habit_profiles, r.p)
 
 
 def maternity_overtime(spark: SparkSession, location: str) -> DataFrame:

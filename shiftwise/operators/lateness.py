@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
 from shiftwise.functions import at_minute, seconds_of_axis
+from shiftwise.operators.calendar import daily_leave
+from shiftwise.operators.shifts import shift_axis
 from shiftwise.operators.worked import with_shift
 
 
@@ -73,56 +75,88 @@ def maternity_late_offset(minutes: DataFrame, windows: DataFrame, params: Params
                     F.when(spend, new_early).otherwise(early).cast("int").alias("early_min"))
 
 
-MIN_GAP_FOR_LEAVE = 20   # a gap shorter than this is not drawn on leave
+LEAVE_STEP_MIN = 20   # lateness or a gap shorter than this is not set against leave
 
 
-def allocate_leave_to_periods(periods: DataFrame, shifts: DataFrame, leave: DataFrame) -> DataFrame:
-    """Partial leave drawn against the gaps of multi-period days.
+def offset_partial_leave(periods: DataFrame, shifts: DataFrame, day_types: DataFrame, leave: DataFrame,
+                         grace: DataFrame) -> DataFrame:
+    """Late and early minutes of workdays with leave, after the leave.
 
-    Each period is judged against its half of the shift: the first against
-    [ws, bs], later ones against [be, we].  Its early gap (half end - out)
-    and late gap (in - half start), in whole minutes, draw on the day's
-    leave when at least 20: period by period, start-side leave (parts 1, 4)
-    before end-side leave (2, 5), the early gap before the late gap.  One
-    balance per side serves the whole day.  Returns per period the late and
-    early minutes left and the leave minutes drawn.
+    Leave at the start of the day moves the arrival earlier, leave at its end
+    the departure later; a side on time passes its leave to the other.  Times
+    inside the break count as its edge, before and after, and leave that
+    spans the break skips it.
     """
-    from shiftwise.operators.worked import in_minute, leave_flags, out_minute, with_shift
-
-    multi = (periods.groupBy("employee_id", "work_date").agg(F.count("*").alias("_n"))
-             .where("_n > 1").select("employee_id", "work_date"))
-    j = with_shift(periods.join(multi, ["employee_id", "work_date"], "left_semi"), shifts)
-    first = F.col("period") == F.min("period").over(Window.partitionBy("employee_id", "work_date"))
-    j = j.withColumn("_first", first)
-    h_start = F.when(F.col("_first"), F.col("ws")).otherwise(F.col("be"))
-    h_end = F.when(F.col("_first"), F.col("bs")).otherwise(F.col("we"))
-    late = F.greatest(in_minute() - h_start, F.lit(0))
-    early = F.greatest(h_end - out_minute(), F.lit(0))
-    item = F.struct(F.col("period").cast("int").alias("period"),
-                    F.coalesce(late, F.lit(0)).cast("int").alias("late"),
-                    F.coalesce(early, F.lit(0)).cast("int").alias("early"))
-    g = j.groupBy("employee_id", "work_date").agg(F.array_sort(F.collect_list(item)).alias("ps"))
-    g = g.join(leave_flags(leave), ["employee_id", "work_date"], "left")
-    bal_s = F.round(F.coalesce(F.col("start_hours"), F.lit(0.0)) * 60).cast("int")
-    bal_e = F.round(F.coalesce(F.col("end_hours"), F.lit(0.0)) * 60).cast("int")
-    out_t = "array<struct<period:int,late_min:int,early_min:int,leave_drawn:int>>"
-    init = F.struct(bal_s.alias("s"), bal_e.alias("e"), F.array().cast(out_t).alias("rows"))
-
-    def draw(gap, bal):
-        take = F.when(gap >= MIN_GAP_FOR_LEAVE, F.least(gap, bal)).otherwise(F.lit(0))
-        return gap - take, bal - take, take
+    day = ["employee_id", "work_date"]
+    ax = shift_axis(shifts).select("shift_id", "ws", "we", "bs", "be")
+    sided = daily_leave(leave).select(*day, "start_hours", "end_hours")
+    d = (periods.where(F.col("in_ts").isNotNull() & F.col("out_ts").isNotNull())
+         .join(day_types.where(F.col("day_type") == 0).select(*day), day, "left_semi")
+         .join(sided, day).join(F.broadcast(ax), "shift_id")
+         .join(grace.select("employee_id", "calculator_grace"), "employee_id", "left"))
+    d = d.select(*day, F.coalesce("calculator_grace", F.lit(0)).alias("g"),
+                 *[(F.col(c) * 60).alias(c) for c in ("ws", "we", "bs", "be")],
+                 *[F.round(F.col(c) * 3600).cast("long").alias(n) for c, n in (("start_hours", "l1"), ("end_hours", "l2"))],
+                 seconds_of_axis("in_ts", "work_date").alias("i"), seconds_of_axis("out_ts", "work_date").alias("o"))
+    i, o, ws, we, bs, be, l1, l2 = map(F.col, ("i", "o", "ws", "we", "bs", "be", "l1", "l2"))
+    late, early = i - ws >= LEAVE_STEP_MIN * 60, we - o > LEAVE_STEP_MIN * 60
+    zero = F.lit(0)
+    steps = [  # without a break every comparison with it is null, and the time stays
+        (F.when(i.between(bs, be), F.when(l1 > 0, bs).otherwise(be)).otherwise(i),
+         F.when(o.between(bs, be), be).otherwise(o)),
+        (F.when((i > be) & (i - l1 < be), i - (be - bs)).otherwise(i),
+         F.when((o < bs) & (o + l2 > bs), o + (be - bs)).otherwise(o)),
+        (i - F.when(late, l1).otherwise(zero) - F.when(early, zero).otherwise(l2),
+         o + F.when(late, zero).otherwise(l1) + F.when(early, l2).otherwise(zero)),
+        (F.when(i.between(bs, be), be).otherwise(i),
+         F.when(o.between(bs, be), F.when(l1 > 0, be).otherwise(bs)).otherwise(o)),
+    ]
+    for new_in, new_out in steps:
+        d = d.select(*day, "g", "ws", "we", "bs", "be", "l1", "l2", new_in.alias("i"), new_out.alias("o"))
+
+    def minutes(seconds):
+        up = F.ceil(F.greatest(seconds, zero) / 60).cast("int")
+        return F.when(up <= F.col("g"), zero).otherwise(up)
+
+    return d.select(*day, minutes(i - ws).alias("late_min"), minutes(we - o).alias("early_min"))
+
+
+def allocate_leave_to_periods(attendance: DataFrame, known: DataFrame, leave: DataFrame) -> DataFrame:
+    """Partial leave drawn against the gaps of days with several periods.
+
+    ``attendance`` has the stored periods, ``known`` the days' shifts.  A
+    period has a gap before the break's start and one after the shift's start
+    or the break's end.  Gaps draw on the day's start-side leave first, then
+    on its end-side leave, period by period, each gap once; a day never draws
+    more than its leave.
+    """
+    day = ["employee_id", "work_date"]
+    rows = attendance.dropDuplicates([*day, "period"]).join(
+        known.where(F.col("bs").isNotNull() & F.col("be").isNotNull()).select(*day, "ws", "bs", "be"), day)
+    came, left = seconds_of_axis("in_ts", "work_date"), seconds_of_axis("out_ts", "work_date")
+    start = F.when(came > F.col("bs") * 60, F.col("be")).otherwise(F.col("ws")) * 60
+    item = F.struct("period", F.floor((F.col("bs") * 60 - left) / 60).cast("int").alias("out"),
+                    F.floor((came - start) / 60).cast("int").alias("in"))
+    g = rows.groupBy(*day).agg(F.array_sort(F.collect_list(item)).alias("periods")).where(
+        F.exists("periods", lambda p: p["period"] > 0))
+    g = g.join(daily_leave(leave).select(*day, "start_hours", "end_hours"), day, "left")
+
+    def balance(c):
+        return F.round(F.coalesce(F.col(c), F.lit(0.0)) * 60).cast("int")
+
+    def draw(gap, left_over, drawn):
+        """What a gap takes of one balance, if it has not drawn yet."""
+        return F.when((gap >= LEAVE_STEP_MIN) & (drawn == 0), F.least(gap, left_over)).otherwise(F.lit(0))
 
     def step(acc, p):
-        early, s, t1 = draw(p["early"], acc["s"])
-        late, s, t2 = draw(p["late"], s)
-        early, e, t3 = draw(early, acc["e"])
-        late, e, t4 = draw(late, e)
-        row = F.struct(p["period"].alias("period"), late.cast("int").alias("late_min"),
-                       early.cast("int").alias("early_min"),
-                       (t1 + t2 + t3 + t4).cast("int").alias("leave_drawn"))
-        return F.struct(s.alias("s"), e.alias("e"),
+        out1 = draw(p["out"], acc["s"], F.lit(0))
+        in1 = draw(p["in"], acc["s"] - out1, F.lit(0))
+        out2 = draw(p["out"], acc["e"], out1)
+        in2 = draw(p["in"], acc["e"] - out2, in1)
+        row = F.struct(p["period"].alias("period"), (out1 + out2).alias("out_excused"), (in1 + in2).alias("in_excused"))
+        return F.struct((acc["s"] - out1 - in1).alias("s"), (acc["e"] - out2 - in2).alias("e"),
                         F.concat(acc["rows"], F.array(row)).alias("rows"))
 
-    g = g.select("employee_id", "work_date",
-                 F.aggregate("ps", init, step, lambda acc: acc["rows"]).alias("rows"))
-    return g.select("employee_id", "work_date", F.inline("rows"))
+    none = F.array().cast("array<struct<period:int,out_excused:int,in_excused:int>>")
+    first = F.struct(balance("start_hours").alias("s"), balance("end_hours").alias("e"), none.alias("rows"))
+    return g.select(*day, F.inline(F.aggregate("periods", first, step, lambda acc: acc["rows"])))

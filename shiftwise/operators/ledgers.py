@@ -29,7 +29,6 @@ ROW_KEY = DAY + ["category", "kind"]
 SITE_RULE_SCHEMA = ("rule_no int, action string, employee_type_id int, shift_code string, "
                     "day_type int, category int, kind int, range_no int, lo double, hi double, "
                     "value double")
-MAX_SITE_RULES = 1_000
 CONFIRMED = 3
 
 
@@ -135,9 +134,7 @@ def _matches(rule, cols: dict) -> Column:
 def apply_site_rules(pieces: DataFrame, rules: DataFrame) -> DataFrame:
     """Applies the ordered site rules to pieces that carry ``employee_type_id``,
     ``shift_code`` and ``day_type``; later rules see earlier rules' results."""
-    rows = rules.orderBy("rule_no").limit(MAX_SITE_RULES + 1).collect()
-    if len(rows) > MAX_SITE_RULES:
-        raise ValueError("site rule table is too large to apply as expressions")
+    rows = rules.orderBy("rule_no").collect()
     out = pieces
     for r in rows:
         cols = {c: F.col(c) for c in ("employee_type_id", "shift_code", "day_type", "category",

@@ -322,9 +322,7 @@ def match_double_shifts(minutes: DataFrame, pairs: DataFrame, normalized: DataFr
                           F.col("ws").alias("ws2"), F.col("we").alias("we2"))
     p = (pairs.join(F.broadcast(first), ["first_code", "first_is_office"])
          .join(F.broadcast(second), ["second_code", "second_is_office"]))
-    rows = p.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("double-shift pair table is too large to expand as a rule table")
+    rows = p.collect()
     arr = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in
                                ("style", "first_code", "second_code", "ws1", "we1", "ws2", "we2")])
                     for r in rows]) if rows else F.array().cast(

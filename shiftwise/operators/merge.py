@@ -79,7 +79,7 @@ def merge_attendance(stored: DataFrame, computed: DataFrame, schedule: DataFrame
     frozen takes the computed periods, except that a hand-fixed in (edit 1
     or 3) or out (edit 2 or 3) keeps its stored time, and approved hours
     keep their stored value; stored periods that the run no longer produces
-    are dropped unless hand-fixed.  Every other day keeps its stored rows.
+    are dropped unless hand-fixed or approved.  Every other day keeps its stored rows.
     """
     frozen = (schedule.dropDuplicates(DAY).where(F.col("date_status") == 3)
               .select(*DAY).withColumn("_frozen", F.lit(True)))
@@ -99,11 +99,12 @@ def merge_attendance(stored: DataFrame, computed: DataFrame, schedule: DataFrame
     in_fixed = edit.isin(1, 3)
     out_fixed = edit.isin(2, 3)
     have_new = F.col("shift_id").isNotNull() | F.col("in_ts").isNotNull() | F.col("out_ts").isNotNull()
-    merged = j.where(have_new | (edit != 0)).select(
+    approved = F.coalesce(F.col("_s_hours_approved"), F.lit(False))
+    merged = j.where(have_new | (edit != 0) | approved).select(
         *key,
         F.coalesce(F.col("shift_id"), F.col("_s_shift_id")).alias("shift_id"),
-        F.when(in_fixed, F.col("_s_in_ts")).otherwise(F.col("in_ts")).alias("in_ts"),
-        F.when(out_fixed, F.col("_s_out_ts")).otherwise(F.col("out_ts")).alias("out_ts"),
+        F.when(in_fixed | ~have_new, F.col("_s_in_ts")).otherwise(F.col("in_ts")).alias("in_ts"),
+        F.when(out_fixed | ~have_new, F.col("_s_out_ts")).otherwise(F.col("out_ts")).alias("out_ts"),
         edit.cast("int").alias("manual_edit"),
         F.when(F.coalesce(F.col("_s_hours_approved"), F.lit(False)), F.col("_s_worked_hours"))
         .otherwise(F.col("worked_hours")).alias("worked_hours"),

@@ -130,6 +130,32 @@ def expand_pending_days(pending: DataFrame, employees: DataFrame) -> DataFrame:
             .select("employee_id", "work_date"))
 
 
+def queue_late_punches(punches: DataFrame, devices: DataFrame, employees: DataFrame, attendance: DataFrame,
+                       locks: DataFrame, pending: DataFrame) -> DataFrame:
+    """Days to recompute because punches arrived after their attendance was
+    written, or because they have none.
+
+    Locked days, days before hire and days already queued are left out, so
+    nothing comes back once its rows are in the queue.
+    """
+    from shiftwise.operators.punches import known_punches
+
+    day = ["employee_id", "work_date"]
+    meal = F.broadcast(devices.where("is_meal").select("device_id"))
+    arrived = (known_punches(punches, employees).where(F.col("ts").isNotNull()).join(meal, "device_id", "left_anti")
+               .groupBy("punch_id").agg(F.min_by(F.struct("employee_id", F.to_date("ts").alias("work_date")),
+                                                 "received_at").alias("p"), F.min("received_at").alias("received_at"))
+               .select("p.*", "received_at"))
+    written = attendance.groupBy(*day).agg(F.max("updated_at").alias("written"))
+    late = arrived.join(written, day, "left").where(
+        F.col("written").isNull() | (F.col("received_at") > F.col("written")))
+    return (late.groupBy(*day).agg(F.count("*").alias("late_punches"), F.max("received_at").alias("queued_at"),
+                                   F.max(F.col("written").isNotNull()).alias("stored"))
+            .join(employees.select("employee_id", "hire_date"), "employee_id")
+            .where(F.col("hire_date").isNull() | (F.col("work_date") >= F.col("hire_date"))).drop("hire_date")
+            .join(locks.select(*day), day, "left_anti").join(pending.select(*day), day, "left_anti"))
+
+
 def exclude_locked_days(days: DataFrame, locks: DataFrame) -> DataFrame:
     """Days that are not closed by a lock."""
     return days.join(locks.select("employee_id", "work_date"), ["employee_id", "work_date"],
@@ -287,9 +313,6 @@ def org_intervals(org_history: DataFrame, start: date, end: date) -> DataFrame:
                        *cols)
 
 
-MAX_SHIFT_GROUPS = 10_000
-
-
 def resolve_shift_groups(intervals: DataFrame, assignments: DataFrame,
                          group_shifts: DataFrame) -> DataFrame:
     """Allowed shift groups of every organisation interval.
@@ -297,8 +320,7 @@ def resolve_shift_groups(intervals: DataFrame, assignments: DataFrame,
     ``assignments`` map (level, unit_id) to a shift group, level being one of
     ``ORG_LEVELS`` (unit_id is the employee id at employee level).  An
     interval takes every group assigned at the most specific level that has
-    any; one with none takes every group of ``group_shifts`` (a fixed rule
-    table, expanded as a literal array).
+    any; one with none takes every group of ``group_shifts``.
     """
     units = F.array(
         F.struct(F.lit(0).alias("rank"), F.lit("employee").alias("level"),
@@ -313,14 +335,10 @@ def resolve_shift_groups(intervals: DataFrame, assignments: DataFrame,
     hits = x.join(a, ["level", "unit_id"])
     best = hits.groupBy(*keys).agg(F.min("rank").alias("rank"))
     chosen = hits.join(best, [*keys, "rank"]).select(*keys, "shift_group", "level")
-    groups = [r["shift_group"] for r in group_shifts.select("shift_group").distinct()
-              .limit(MAX_SHIFT_GROUPS + 1).collect()]
-    if len(groups) > MAX_SHIFT_GROUPS:
-        raise ValueError("shift group table is too large to expand as a rule table")
+    groups = group_shifts.agg(F.collect_set("shift_group").alias("_all"))  # one row
     everything = (intervals.select(*keys).join(best.select(*keys), keys, "left_anti")
-                  .select(*keys, F.explode(F.array(*[F.lit(g) for g in sorted(groups)]
-                                                   or [F.lit(None).cast("string")]))
-                          .alias("shift_group"), F.lit("default").alias("level")))
+                  .crossJoin(F.broadcast(groups))
+                  .select(*keys, F.explode_outer("_all").alias("shift_group"), F.lit("default").alias("level")))
     return chosen.unionByName(everything)
 
 

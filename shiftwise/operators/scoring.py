@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.config import Params
 from shiftwise.functions import clean_code, week_start
-from shiftwise.operators.worked import half_hours, worked_expr
+from shiftwise.operators.worked import half_hours, in_minute, out_minute, worked_expr
 
 # Proximity curves: arriving a minutes early scores IN_LOG_A - IN_LOG_B*ln(a);
 # arriving late (a <= 0) scores IN_EXP_A * BASE^a.  Leaving b minutes late
@@ -51,6 +51,100 @@ def proximity_score(matched: DataFrame, params: Params = Params()) -> DataFrame:
                     score.alias("score"))
 
 
+def coverage_score(matched: DataFrame, normalized: DataFrame, params: Params = Params()) -> DataFrame:
+    """How well each candidate's punches cover its shift, on top of closeness.
+
+    Rewards worked minutes (on the paid standard's scale) and times on the
+    shift's edges; costs deviations, long shifts cut short and office or long
+    shifts entered early; night shifts have terms of their own.  Every step
+    truncates toward zero and reads the score before it.
+    """
+    sh = F.broadcast(normalized.select("shift_code", "is_office", "bs", "be", "std_min", "is_night"))
+    d = deviations(matched, params).join(sh, ["shift_code", "is_office"])
+    a, b, night = F.col("a"), F.col("b"), F.col("is_night")
+    came, left = F.col("in_ts").isNotNull(), F.col("out_ts").isNotNull()
+    length = F.col("we") - F.col("ws")
+    std = length - (F.col("be") - F.col("bs"))
+    raw, _ = worked_expr(in_minute(), out_minute(), F.col("ws"), F.col("we"), F.col("bs"), F.col("be"))
+    scaled = F.when(std > 0, (raw * F.col("std_min") / std).cast("int")).otherwise(raw)
+    d = d.withColumn("std", std).withColumn("w", F.when(came & left, scaled))
+    std, w = F.col("std"), F.col("w")
+    steps = [
+        lambda s: s - F.when((std > 600) & came, 50 * (a / 30).cast("int")).otherwise(0)
+                    - F.when((std > 600) & left, 50 * (b / 30).cast("int")).otherwise(0),
+        lambda s: s - F.when(F.col("is_office") & came & (a > 30), (50 * a / 30).cast("int")).otherwise(0)
+                    + F.when((b > 0) & (F.col("out_m") - F.col("in_m") < 660),
+                             F.when(a.between(0, 11), 200).when(a.between(12, 20), 100).otherwise(0)).otherwise(0)
+                    + F.coalesce(w, F.lit(0)) + F.when(w >= std, 270).otherwise(0) - F.abs(a) - F.abs(b),
+        lambda s: s - F.when((std >= 720) & (w < std - 15), std).otherwise(0),
+        lambda s: F.when(night & came & left & b.between(1, 10) & ((a < 60) | ((length < 500) & (a < 270))),
+                         (s + in_curve(b)).cast("int")).otherwise(s),
+        lambda s: F.when(night & (b == 0) & a.between(-5, 10), s + (s / 2).cast("int")).otherwise(s),
+        lambda s: s - F.when((w > 500) & (F.abs(a) > 45) & (F.abs(b) > 45), w).otherwise(0),
+        lambda s: F.when(night & ~left, F.when(s > 400, 400).otherwise(s - 300)).otherwise(s),
+    ]
+    d = d.withColumn("score", (in_curve(a).cast("int") + out_curve(b)).cast("int"))
+    for step in steps:
+        d = d.withColumn("score", step(F.col("score")).cast("int"))
+    return d.select("employee_id", "work_date", "shift_code", "is_office", "score")
+
+
+OWN_HABIT_MIN = 5     # a personal time counts if it is further out than the usual one by more than this
+GROUP_SEEN = 14       # a group's habit counts if it was seen more often than this
+GROUP_NEAR_MIN = 5    # and lies this close to both punches
+
+
+def apply_habit_profiles(matched: DataFrame, normalized: DataFrame, shifts: DataFrame, employees: DataFrame,
+                         profiles: DataFrame, params: Params = Params()) -> DataFrame:
+    """Closeness score measured from habitual times where they are nearer than
+    the shift's edges.
+
+    The company's usual times stand in for the shift's edges, the employee's
+    own for the usual ones if they are earlier in or later out.  Punches that
+    match a well-established habit of the employee's department, section or
+    type count as on time.
+    """
+    top = (profiles.where(F.col("is_top") & (F.col("times_seen") > 1))
+           .withColumn("shift_code", clean_code("shift_code")))
+    best = F.min_by(F.struct("in_min", "out_min"), F.struct(-F.col("times_seen"), "in_min", "out_min"))
+    company = top.where("scope = 'company'").groupBy("shift_code").agg(best.alias("_c"))
+    own = top.where("scope = 'employee'").groupBy("employee_id", "shift_code").agg(best.alias("_o"))
+    last_ot = shifts.groupBy(clean_code("shift_code").alias("shift_code")).agg(F.max("ot_after_end_min").alias("_ot"))
+    night = normalized.select("shift_code", "is_office", "is_night")
+    d = (deviations(matched, params).join(F.broadcast(night), ["shift_code", "is_office"])
+         .join(company, "shift_code", "left").join(last_ot, "shift_code", "left")
+         .join(own, ["employee_id", "shift_code"], "left")
+         .join(employees.select("employee_id", "department_id", "section_id", "employee_type_id"), "employee_id"))
+    out = F.col("_c.out_min") + F.when(F.col("is_night") & (F.col("_c.out_min") < 1440), 1440).otherwise(0)
+    d = d.withColumn("usual_in", F.coalesce("_c.in_min", "ws")).withColumn("usual_out", F.coalesce(out, "we"))
+    d = (d.withColumn("own_in", F.when(F.col("_o.in_min") < F.col("usual_in") - OWN_HABIT_MIN, F.col("_o.in_min"))
+                      .otherwise(F.col("usual_in")))
+         .withColumn("own_out", F.when(F.col("_o.out_min") > F.col("usual_out") + OWN_HABIT_MIN, F.col("_o.out_min"))
+                     .otherwise(F.col("usual_out"))))
+    came, left = F.col("in_m"), F.col("out_m")
+    near_in = F.least(F.abs(came - F.col("usual_in")), F.abs(came - F.col("own_in")))
+    near_out = F.least(F.abs(left - F.col("usual_out")), F.abs(left - F.col("own_out")),
+                       F.when(left > F.col("_ot"), left - F.col("_ot")))
+    d = (d.withColumn("a", F.when(came.isNotNull() & (near_in < F.abs("a")), near_in).otherwise(F.col("a")))
+         .withColumn("b", F.when(left.isNotNull() & (near_out < F.abs("b")), near_out).otherwise(F.col("b"))))
+    groups = top.where(F.col("times_seen") > GROUP_SEEN)
+    usual = F.lit(False)
+    for scope, key in (("department", "department_id"), ("section", "section_id"), ("employee_type", "employee_type_id")):
+        habits = (groups.where(F.col("scope") == scope).groupBy(F.col("unit_id").alias(key), "shift_code")
+                  .agg(F.collect_set(F.struct("in_min", "out_min")).alias(f"_{scope}")))
+        d = d.join(habits, [key, "shift_code"], "left")
+        usual = usual | F.coalesce(F.exists(f"_{scope}", lambda h: (F.abs(came - h["in_min"]) <= GROUP_NEAR_MIN)
+                                            & (F.abs(left - h["out_min"]) <= GROUP_NEAR_MIN)), F.lit(False))
+    on_time = ((F.col("a") > 10) | (F.col("b") > 10)) & usual
+    d = d.withColumn("_on", on_time)
+    for c in ("a", "b"):
+        d = d.withColumn(c, F.when(F.col("_on"), 1).otherwise(F.col(c)).cast("int"))
+    score = (in_curve(F.col("a")).cast("int") + out_curve(F.col("b"))).cast("int")
+    return d.select("employee_id", "work_date", "shift_code", "is_office",
+                    *[F.col(c).cast("int").alias(c) for c in ("usual_in", "usual_out", "own_in", "own_out", "a", "b")],
+                    score.alias("score"))
+
+
 # Punctuality: a late arrival or early departure costs PUNCTUAL_ONE_SIDE, both
 # PUNCTUAL_BOTH more; an office shift gains OFFICE_SATURDAY_BONUS for staff with
 # Saturdays off.  The employee's most frequent rostered shift of the week gains

@@ -20,10 +20,6 @@ DOUBLE_SHIFT_CLASSES = {"morning": (300, 420), "office": (421, 540),
 DOUBLE_SHIFT_STYLES = {1: ("morning", "night"), 2: ("morning", "afternoon"),
                        3: ("afternoon", "night"), 4: ("office", "night")}
 
-# Largest number of normalised shifts the candidate expansion accepts; the
-# shift table is a fixed rule table, so this is a sanity bound, not a cap.
-MAX_SHIFT_DEFINITIONS = 10_000
-
 
 def normalize_shifts(shifts: DataFrame) -> DataFrame:
     """One definition per (shift_code, is_office) on the minute axis.
@@ -80,11 +76,9 @@ def shift_axis(shifts: DataFrame) -> DataFrame:
 
 def shift_definitions(normalized: DataFrame) -> list:
     """The normalised shifts as driver-side rows, for expanding candidates
-    with a literal array instead of a join.  The table is a fixed rule
-    table; the bound guards against a misplaced fact table."""
-    rows = normalized.limit(MAX_SHIFT_DEFINITIONS + 1).collect()
-    if len(rows) > MAX_SHIFT_DEFINITIONS:
-        raise ValueError("shift table is too large to expand as a rule table")
+    with a literal array instead of a join; one per shift code and office
+    flag, however many rows the shift table has."""
+    rows = normalized.collect()
     return sorted(rows, key=lambda r: (r["shift_code"], r["is_office"]))
 
 

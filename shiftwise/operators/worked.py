@@ -190,33 +190,26 @@ def fill_exempt_attendance(periods: DataFrame, shifts: DataFrame, scope: DataFra
                     F.when(lv < 8, out_fill).otherwise(out_clear).cast("timestamp_ntz").alias("out_ts"))
 
 
-def scale_to_paid_hours(days: DataFrame, shifts: DataFrame, leave: DataFrame) -> DataFrame:
-    """Worked minutes on the pay scale of the day's shift row.
-
-    ``days`` holds ``shift_id`` and ``worked`` minutes.  The standard is the
-    shift's span less its break (480 when not positive); unless the day is
-    on full-day leave it first loses the day's leave minutes, and worked
-    minutes are capped at what is left.  When the row's paid standard
-    differs from the standard, worked minutes scale by (paid - leave) /
-    standard, truncated.
+def scale_to_paid_hours(worked: DataFrame, shifts: DataFrame, leave: DataFrame) -> DataFrame:
+    """Worked minutes on the scale of the shift row's paid hours.
+
+    Paid absence leave lowers what is due that day; time beyond it doesn't
+    count.  What the row pays, less all absence leave, is earned in
+    proportion.  Half days thus have a standard of their own.
     """
-    j = with_shift(days, shifts).join(leave_flags(leave), ["employee_id", "work_date"], "left")
-    span = F.col("we") - F.col("ws") - (F.col("be") - F.col("bs"))
-    std = F.when(span > 0, span).otherwise(F.lit(480))
-    paid = F.round(F.coalesce(F.col("paid_hours"), F.lit(0.0)) * 60).cast("int")
-    leave_min = F.round(F.coalesce(F.col("leave_hours"), F.lit(0.0)) * 60).cast("int")
-    full = F.coalesce(F.col("full_leave"), F.lit(False))
-    j = j.withColumn("std", std.cast("int")).withColumn("paid_std", paid) \
-        .withColumn("leave_min", leave_min)
-    net = F.when(full, F.col("std")).otherwise(F.greatest(F.col("std") - F.col("leave_min"), F.lit(0)))
-    j = j.withColumn("std_net", net.cast("int"))
-    capped = F.least(F.col("worked"), F.col("std_net"))
-    ratio = F.try_divide((F.col("paid_std") - F.col("leave_min")).cast("double"), F.col("std"))
-    scaled = F.when((F.col("paid_std") > 0) & (F.col("paid_std") != F.col("std")),
-                    F.floor(capped * F.greatest(ratio, F.lit(0.0)))).otherwise(capped)
-    return j.select("employee_id", "work_date", "shift_id", "worked", "std", "paid_std",
-                    "leave_min", "std_net", scaled.cast("int").alias("paid_worked"),
-                    half_hours(scaled).alias("paid_hours"))
+    day = ["employee_id", "work_date"]
+    minutes = F.coalesce("hours", F.lit(0.0)) * 60
+    off = (distinct_leave(leave).where(F.col("category") == 1).groupBy(*day)
+           .agg(F.sum(minutes).alias("leave"), F.sum(F.when(F.col("paid_rate") > 0, minutes)).alias("paid_leave")))
+    pay = F.broadcast(shifts.select("shift_id", (F.coalesce("paid_hours", F.lit(0.0)) * 60).alias("paid")))
+    d = worked.join(pay, "shift_id").join(off, day, "left")
+    due = F.col("std") - F.coalesce("paid_leave", F.lit(0.0))
+    d = d.withColumn("due", F.when(due > 0, due).otherwise(F.lit(480.0)))
+    capped = F.when(F.col("worked").isNotNull(), F.least(F.col("worked").cast("double"), F.col("due")))
+    scaled = capped * (F.col("paid") - F.coalesce("leave", F.lit(0.0))) / F.col("due")
+    return d.select(*day, F.col("due").cast("int").alias("due_min"),
+                    F.when((capped > 0) & (F.col("due") != F.col("paid")), scaled).otherwise(capped)
+                    .cast("int").alias("paid_min"))
 
 
 # ---------------------------------------------------------------------------

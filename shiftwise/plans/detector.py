@@ -6,8 +6,9 @@ Steps, each a DataFrame operator:
 1. punches are cleaned, repeated swipes flagged and reduced to one row per
    (employee, work date, axis minute);
 2. the work set is every unlocked employee-day of the window that has a
-   punch or an approved roster row (or the days given, for incremental
-   runs);
+   punch or an approved roster row (of the employees given, for incremental
+   runs: a day's shift depends on the days beside it, so an employee's days
+   are always decided together);
 3. days whose shift an approved roster fixes are pinned; every other
    punched day gets its shift from the greedy assignment, bounded by the
    punches of pinned neighbours;
@@ -23,6 +24,8 @@ by runs of consecutive days.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,24 +46,35 @@ def window_filter(df: DataFrame, p: Params, col: str = "work_date") -> DataFrame
 
 
 def work_set(t: Tables, minutes: DataFrame, pinned: DataFrame, p: Params,
-             days: DataFrame | None = None) -> DataFrame:
-    """Unlocked employee-days to process: given ``days``, else every day of
-    the window with a punch on the date or a pinned shift."""
-    if days is None:
-        punched = minutes.where("own").select(*DAY)
-        days = punched.unionByName(pinned.select(*DAY))
-    days = window_filter(days.select(*DAY), p).distinct()
-    return days.join(t.locks.select(*DAY), DAY, "left_anti")
-
-
-def prepared_minutes(t: Tables, p: Params) -> DataFrame:
-    """Clean, debounce-flagged punches as minute rows per employee-day."""
-    clean = punches.clean_punches(t.punches, t.devices, t.employees, p)
+             staff: DataFrame | None = None) -> DataFrame:
+    """Unlocked employee-days to process: every day of the window with a punch
+    on the date or a pinned shift, of ``staff`` (default: everyone)."""
+    days = minutes.where("own").select(*DAY).unionByName(pinned.select(*DAY))
+    if staff is not None:
+        days = days.join(staff, "employee_id", "left_semi")
+    return window_filter(days, p).distinct().join(t.locks.select(*DAY), DAY, "left_anti")
+
+
+REACH_DAYS = 3   # punches this far outside the window can matter to its days
+
+
+def prepared_minutes(t: Tables, p: Params, staff: DataFrame | None = None) -> DataFrame:
+    """Clean, debounce-flagged punches as minute rows per employee-day.
+
+    Only punches near the window are read, the condition reaching the scan,
+    and only those of ``staff``, if given."""
+    raw = t.punches
+    if p.window_start is not None:
+        raw = raw.where(F.col("ts") >= F.lit(p.window_start - timedelta(days=REACH_DAYS)).cast("timestamp_ntz"))
+    if p.window_end is not None:
+        raw = raw.where(F.col("ts") < F.lit(p.window_end + timedelta(days=REACH_DAYS + 1)).cast("timestamp_ntz"))
+    people = t.employees if staff is None else t.employees.join(staff, "employee_id", "left_semi")
+    clean = punches.clean_punches(raw, t.devices, people, p)
     return punches.punch_minutes(punches.mark_debounced(clean, p))
 
 
 def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
-                    days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    staff: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(schedule, processed): the shift of every processed day, pinned or
     detected (employee_id, work_date, shift_id, shift_code, detected,
     in_ts, out_ts, day_type), and the processed days.  Detected days carry
@@ -68,11 +82,13 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
     normalized = shifts.normalize_shifts(t.shifts)
     pinned_all = matching.pin_known_shifts(t.rosters, t.shifts, t.employees, t.org_units,
                                            t.leave_records)
-    todo = work_set(t, minutes, pinned_all, p, days)
+    todo = work_set(t, minutes, pinned_all, p, staff)
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
     saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)
-    known = matching.known_days(pinned.select(*DAY, "shift_id"), t.shifts)
+    # Days with a known shift bound their neighbours, locked ones too.
+    beside = pinned_all if staff is None else pinned_all.join(staff, "employee_id", "left_semi")
+    known = matching.known_days(beside.select(*DAY, "shift_id"), t.shifts)
     fixed = (matching.first_in_last_out(known, minutes, p).select(*DAY, "in_ts", "out_ts")
              .join(known.select(*DAY, "we"), DAY))
     assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal, fixed)

@@ -45,7 +45,7 @@ def store_name(location: str, table: str) -> str:
     return f"store-{key}/{table}"
 
 
-def stored(spark: SparkSession, location: str, table: str, schema: str) -> DataFrame | None:
+def stored(spark: SparkSession, location: str, table: str, schema) -> DataFrame | None:
     path = sinks.latest_snapshot(spark, store_name(location, table))
     return spark.read.schema(schema).parquet(path) if path else None
 
@@ -55,15 +55,19 @@ def save(spark: SparkSession, location: str, table: str, df: DataFrame) -> DataF
 
 
 def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
-                 days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Runs the detector over ``days`` (default: the window) and merges its
-    results; returns (merged attendance, processed days)."""
+                 staff: DataFrame | None = None,
+                 extra: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Runs the detector over the window's days of ``staff`` (default:
+    everyone) and merges its results; returns (merged attendance, processed
+    days).  ``extra`` days count as processed even if nothing is left of them,
+    so their stored periods go."""
     # The minute rows feed both the assignment and the attendance; the run
     # writes eagerly, so they are kept for its duration and then released.
-    minutes = detector.prepared_minutes(t, p).persist(StorageLevel.MEMORY_AND_DISK)
-    schedule, _ = detector.detect_schedule(t, p, minutes, days)
+    minutes = detector.prepared_minutes(t, p, staff).persist(StorageLevel.MEMORY_AND_DISK)
+    schedule, todo = detector.detect_schedule(t, p, minutes, staff)
     schedule = save(spark, location, "detected_schedule", schedule)
-    processed = schedule.select(*DAY).distinct()
+    processed = todo if extra is None else todo.unionByName(detector.window_filter(extra.select(*DAY), p))
+    processed = save(spark, location, "processed_days", processed.distinct())
 
     roster_now = stored(spark, location, "rosters", "employee_id string, work_date date, "
                         "shift_id int, day_type int, date_status int, approved boolean, "
@@ -86,10 +90,13 @@ def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
 
 
 def calculator_run(spark: SparkSession, t: Tables, p: Params, location: str,
-                   attendance: DataFrame) -> DataFrame:
+                   attendance: DataFrame, processed: DataFrame | None = None) -> DataFrame:
     """Computes pay facts of ``attendance``, replaces the unconfirmed ledger
-    rows of its days and returns all facts of the run in one long table."""
+    rows of its days (and of other ``processed`` days, which have none now)
+    and returns all facts of the run in one long table."""
     facts = calculator.calculate(t, p, attendance)
+    if processed is not None:
+        facts.processed = facts.processed.unionByName(processed.select(*DAY)).distinct()
     for table, schema, rows in (("late_early", LATE_EARLY_SCHEMA, facts.late_early),
                                 ("overtime", OVERTIME_SCHEMA, facts.overtime)):
         now = stored(spark, location, table, schema)
@@ -97,7 +104,10 @@ def calculator_run(spark: SparkSession, t: Tables, p: Params, location: str,
             now = spark.createDataFrame([], schema)
         save(spark, location, table, merge.replace_ledger(now, rows.select(*now.columns),
                                                            facts.processed))
-    nights = save(spark, location, "night_hours", facts.night_hours)
+    nights = facts.night_hours.withColumn("status", F.lit(1))
+    now = stored(spark, location, "night_hours", nights.schema)
+    nights = save(spark, location, "night_hours", merge.replace_ledger(
+        nights.limit(0) if now is None else now, nights, facts.processed)).join(facts.processed, DAY, "left_semi")
     le = facts.late_early.select(*DAY, F.lit("late_early").alias("ledger"),
                                  F.lit(None).cast("int").alias("category"), "kind",
                                  F.col("amount").cast("double").alias("amount"),
@@ -122,10 +132,18 @@ def latest_attendance(spark: SparkSession, t: Tables, p: Params, location: str)
 def incremental_run(spark: SparkSession, t: Tables, p: Params, location: str) -> DataFrame:
     """Recomputes the queued days and the day before each (not before hire,
     not locked), merges attendance and ledgers, and writes the queue left
-    over.  Returns the merged attendance rows of the processed days."""
-    days = scope.exclude_locked_days(scope.expand_pending_days(t.pending, t.employees), t.locks)
-    attendance, processed = detector_run(spark, t, p, location, days)
-    mine = attendance.join(processed, DAY, "left_semi")
-    calculator_run(spark, t, p, location, mine)
-    save(spark, location, "pending", scope.remaining_pending(t.pending, t.employees, p))
-    return mine
+    over.  Returns the merged attendance rows of the queued days.
+
+    The queue is the one that the last run left, else the source table.  An
+    empty store is filled by a full run first, so what it holds is always
+    complete.  All days of an employee with a queued day are decided anew: the
+    result equals a full run's."""
+    latest_attendance(spark, t, p, location)
+    queue = stored(spark, location, "pending", t.pending.schema)
+    queue = t.pending if queue is None else queue
+    days = save(spark, location, "queued_days", scope.exclude_locked_days(
+        scope.expand_pending_days(queue, t.employees), t.locks))
+    attendance, processed = detector_run(spark, t, p, location, days.select("employee_id").distinct(), days)
+    calculator_run(spark, t, p, location, attendance.join(processed, DAY, "left_semi"), processed)
+    save(spark, location, "pending", scope.remaining_pending(queue, t.employees, p))
+    return attendance.join(days, DAY, "left_semi")

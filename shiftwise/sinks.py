@@ -38,7 +38,7 @@ def table_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def new_snapshot_path(spark: SparkSession, name: str) -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return table_dir(spark, name, f"snapshot={stamp}-{uuid.uuid4().hex[:8]}")
 
 

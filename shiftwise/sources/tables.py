@@ -41,15 +41,12 @@ SCHEMAS: dict[str, str] = {
     "locks": "employee_id string, work_date date, locked_at timestamp_ntz, locked_by string",
     "pending": "employee_id string, work_date date, queued_at timestamp_ntz, reason string",
     "overtime_bands": "day_type int, kind int, range_no int, from_min int, to_min int",
+    "attendance": "employee_id string, work_date date, period int, in_ts timestamp_ntz, out_ts timestamp_ntz, "
+                  "manual_edit int, approved_hours double, updated_at timestamp_ntz",
+    "habit_profiles": "scope string, unit_id int, employee_id string, shift_code string, in_min int, out_min int, "
+                      "times_seen int, is_top boolean",
 }
 
-# Rule tables that do not grow with the number of employees or punches; they
-# are the only ones the operators broadcast, and ``Tables`` checks their size
-# against MAX_RULE_ROWS when it first reads them.
-FIXED_TABLES = ("devices", "org_units", "shifts", "holidays", "overtime_bands")
-MAX_RULE_ROWS = 200_000
-
-
 def table_path(location: str, name: str) -> str:
     """Path of a table under a location: ``<location>/<name>.parquet`` when
     that exists, else ``<location>/<name>`` (a directory of Parquet files)."""
@@ -64,14 +61,6 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
-def check_rule_table(df: DataFrame, name: str, limit: int = MAX_RULE_ROWS) -> None:
-    """Raises when a rule table holds more than ``limit`` rows, so that
-    broadcasting it can never ship a fact table to every executor."""
-    if df.limit(limit + 1).count() > limit:
-        raise ValueError(f"rule table {name} has more than {limit} rows; it would not be "
-                         "broadcast safely")
-
-
 class Tables:
     """Lazy, typed access to the tables of one location."""
 
@@ -81,11 +70,8 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            df = read_table(self.spark, self.location, name)
-            if name in FIXED_TABLES:
-                check_rule_table(df, name)
-            self.__dict__[name] = df
-            return df
+            self.__dict__[name] = read_table(self.spark, self.location, name)
+            return self.__dict__[name]
         raise AttributeError(name)
 
     @cached_property

@@ -2,8 +2,8 @@
 
 A punch can change its own day and, before dawn, the previous day's night
 shift, so each micro-batch marks those two days of every new punch as
-dirty, drops locked ones, and reruns the detector over exactly those days
-with the punches stored so far; the results merge into the stored roster
+dirty, drops locked ones, and reruns the detector for the employees of those
+days with the punches stored so far; the results merge into the stored roster
 and attendance (``plans.runs``), which protect hand-fixed, frozen and
 approved values.  Finality comes from locks, not from a watermark: a punch
 arriving weeks late still reopens its day unless the day is locked.
@@ -52,7 +52,7 @@ def stream_attendance(spark: SparkSession, source: str, location: str, store: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = (batch.withColumn("employee_id", clean_id("employee_id"))
-               .where(F.col("employee_id").isNotNull() & F.col("ts").isNotNull())
+               .where(F.col("employee_id").isNotNull() & (F.col("ts") >= F.lit(params.valid_since).cast("timestamp_ntz")))
                .dropDuplicates(["punch_id"]).withColumn("work_date", F.to_date("ts")))
         prior = read_batches(spark, feed_path, feed_schema, before=batch_id)
         if prior is not None:
@@ -66,13 +66,17 @@ def stream_attendance(spark: SparkSession, source: str, location: str, store: st
         if bounds[0] is None:
             dirty.unpersist()
             return
-        lo, hi = bounds[0] - timedelta(days=2), bounds[1] + timedelta(days=2)
+        # The window follows the feed: the days that a batch touches, with
+        # enough days around them to decide runs of days together.
+        around = timedelta(days=params.max_window_days)
+        lo, hi = bounds[0] - around, bounds[1] + around
+        window = params.with_(window_start=lo, window_end=hi)
         feed = read_batches(spark, feed_path, feed_schema)
         t.__dict__["punches"] = (feed.where(F.col("work_date").between(F.lit(lo), F.lit(hi)))
                                  .join(dirty.select("employee_id").distinct(), "employee_id",
                                        "left_semi")
                                  .drop("work_date"))
-        runs.detector_run(spark, t, params, store, dirty)
+        runs.detector_run(spark, t, window, store, dirty.select("employee_id").distinct(), dirty)
         dirty.unpersist()
 
     stream = punch_stream(spark, source, max_files_per_trigger)

@@ -79,7 +79,7 @@ def stream_debounce(spark: SparkSession, source: str, out_dir: str, checkpoint:
             new = new.join(prior.select("bucket", "punch_id"), ["bucket", "punch_id"], "left_anti")
         write_batch(new, feed_path, batch_id, ["bucket"])
         feed = read_batches(spark, feed_path, new.schema)
-        mine = (spark.read.parquet(os.path.join(feed_path, f"batch_id={batch_id}"))
+        mine = (spark.read.schema(new.schema).parquet(os.path.join(feed_path, f"batch_id={batch_id}"))
                 .select("bucket").distinct())
         affected = feed.join(mine, "bucket", "left_semi")
         out = bursts(affected, params).withColumn(

@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["punches", "devices", "employees", "org_units", "shifts", "rosters", "leave_records",
-          "holidays", "status_history", "locks", "pending", "overtime_bands"]
+          "holidays", "status_history", "locks", "pending", "overtime_bands", "attendance",
+          "habit_profiles"]
 
 
 DUCK_TO_SPARK = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double",

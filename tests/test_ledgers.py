@@ -76,13 +76,13 @@ def test_site_rules_in_order(spark):
         ("B", D1, 1, 11, 1, 400, 480, 1.5, True, 1, 0, "DAY", 2)],
         PIECES + ", day_type int, shift_code string, employee_type_id int")
     rules = spark.createDataFrame([
-        (1, "snap", None, None, None, None, None, 1, 3.5, 4.0, 4.0),
-        (2, "reclassify", None, None, 1, None, None, 2, 5.0, None, 37.0),
-        (3, "scale", 2, None, 0, 1, None, 1, None, 3.0, 0.5),
-        (4, "withhold", None, None, None, 2, None, None, None, None, None)], ledgers.SITE_RULE_SCHEMA)
+        (1, "snap", None, None, None, None, 11, None, 3.6, 3.9, 3.75),
+        (2, "reclassify", None, None, 1, None, 23, None, 5.5, None, 61.0),
+        (3, "scale", 2, "DAY", None, 1, None, None, None, 2.0, 0.8),
+        (4, "withhold", 1, None, 0, None, None, None, None, None, None)], ledgers.SITE_RULE_SCHEMA)
     out = ledgers.apply_site_rules(p, rules)
     assert _rows(out, ["employee_id", "work_date", "kind", "hours", "approved"]) == [
-        ("A", D1, 11, 4.0, False), ("A", D2, 37, 6.0, True), ("B", D1, 11, 0.75, True)]
+        ("A", D1, 11, 3.75, False), ("A", D2, 61, 6.0, True), ("B", D1, 11, 1.2000000000000002, True)]
 
 
 def test_org_intervals_and_groups(spark):
