@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
+from shiftwise.functions import minute_of_axis
 from shiftwise.operators import calendar, lateness, matching, neighbours, overtime, punches, reports, scope
 from shiftwise.operators import scoring, shifts, worked
 from shiftwise.sources import Tables
@@ -84,6 +85,15 @@ class Run:
     def known(self) -> DataFrame:
         return matching.known_days(self.pinned, self.t.shifts)
 
+    @cached_property
+    def known_until_next(self) -> DataFrame:
+        """Known days with ``until_m``, the minute of the next day's arrival,
+        which belongs to that day."""
+        arrivals = matching.match_known_in(self.known, self.minutes, self.p).select(
+            "employee_id", F.date_sub("work_date", 1).alias("work_date"), F.col("in_ts").alias("_next"))
+        return (self.known.join(arrivals, ["employee_id", "work_date"], "left")
+                .withColumn("until_m", minute_of_axis("_next", "work_date")).drop("_next"))
+
     @cached_property
     def bounds(self) -> DataFrame:
         t = self.t
@@ -614,7 +624,7 @@ def pair_free_punches(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.operators import periods
 
     r = Run(spark, location)
-    return periods.pair_free_punches(r.known, r.minutes, r.t.leave_records, r.p)
+    return periods.pair_free_punches(r.known_until_next, r.minutes, r.t.leave_records, r.p)
 
 
 def pair_around_break(spark: SparkSession, location: str) -> DataFrame:
@@ -622,7 +632,7 @@ def pair_around_break(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.operators import periods
 
     r = Run(spark, location)
-    return periods.pair_around_break(r.known, r.minutes, r.t.leave_records, r.p)
+    return periods.pair_around_break(r.known_until_next, r.minutes, r.t.leave_records, r.p)
 
 
 def slot_punches(spark: SparkSession, location: str) -> DataFrame:
@@ -630,7 +640,7 @@ def slot_punches(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.operators import periods
 
     r = Run(spark, location)
-    return periods.slot_punches(r.known, r.minutes, r.t.leave_records, r.p)
+    return periods.slot_punches(r.known_until_next, r.minutes, r.t.leave_records, r.p)
 
 
 # ---------------------------------------------------------------------------
@@ -711,7 +721,8 @@ def apply_habit_profiles(spark: SparkSession, location: str) -> DataFrame:
 def maternity_overtime(spark: SparkSession, location: str) -> DataFrame:
     """Overtime segments of days inside a maternity window."""
     r = Run(spark, location)
-    return overtime.maternity_overtime(r.filo, r.t.shifts, r.maternity, r.day_types,
+    periods = r.filo.join(r.eligible.where("eligible"), "employee_id", "left_semi")
+    return overtime.maternity_overtime(periods, r.t.shifts, r.maternity, r.day_types,
                                        r.t.leave_records, r.p)
 
 
@@ -812,4 +823,4 @@ def free_periods(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.operators import periods
 
     r = Run(spark, location)
-    return worked.remove_overlaps(periods.pair_free_punches(r.known, r.minutes, r.t.leave_records, r.p))
+    return worked.remove_overlaps(periods.pair_free_punches(r.known_until_next, r.minutes, r.t.leave_records, r.p))

@@ -38,11 +38,14 @@ PERIOD = ("struct<in_m:int,in_ts:timestamp_ntz,out_m:int,out_ts:timestamp_ntz>")
 def day_punches(days: DataFrame, minutes: DataFrame, params: Params, kept: bool = True) -> DataFrame:
     """Known days (``matching.known_days``) with ``ps``: their punches in the
     search window [ws - 5 h, ws + 18 h] as a sorted array of (m, f, l), the
-    minute and its first and last punch (kept punches only by default)."""
+    minute and its first and last punch (kept punches only by default).  A
+    column ``until_m`` ends the window earlier, at the next day's arrival."""
     p = params
     first, last = ("first_kept", "last_kept") if kept else ("first_ts", "last_ts")
     j = days.join(minutes.drop("own"), DAY, "left")
     in_win = F.col("m").between(F.col("ws") - p.search_before_min, F.col("ws") + p.search_after_min)
+    if "until_m" in days.columns:
+        in_win = in_win & F.coalesce(F.col("m") < F.col("until_m"), F.lit(True))
     item = F.when(in_win & F.col(first).isNotNull(),
                   F.struct(F.col("m").cast("int").alias("m"), F.col(first).alias("f"),
                            F.col(last).alias("l")))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
-from shiftwise.operators import assignment, calendar, matching, punches, scoring, shifts, worked
+from shiftwise.operators import assignment, calendar, matching, neighbours, punches, scoring, shifts, worked
 from shiftwise.sources import Tables
 
 DAY = ["employee_id", "work_date"]
@@ -73,12 +73,25 @@ def prepared_minutes(t: Tables, p: Params, staff: DataFrame | None = None) -> Da
     return punches.punch_minutes(punches.mark_debounced(clean, p))
 
 
-def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
+def known_periods(t: Tables, p: Params, minutes: DataFrame, staff: DataFrame | None = None) -> DataFrame:
+    """Attendance of every day with a known shift, locked ones too, in which
+    no punch serves two days (with the shift's end ``we``)."""
+    pinned = matching.pin_known_shifts(t.rosters, t.shifts, t.employees, t.org_units, t.leave_records)
+    if staff is not None:
+        pinned = pinned.join(staff, "employee_id", "left_semi")
+    known = matching.known_days(window_filter(pinned, p).select(*DAY, "shift_id"), t.shifts)
+    stamps = minutes.where("own").select("employee_id", F.explode(F.array("first_ts", "last_ts")).alias("ts")).distinct()
+    edges = neighbours.reconcile_day_edges(known, matching.match_known_in(known, minutes, p), stamps, p)
+    return edges.join(known.select(*DAY, "shift_id", "we"), DAY)
+
+
+def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
                     staff: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(schedule, processed): the shift of every processed day, pinned or
     detected (employee_id, work_date, shift_id, shift_code, detected,
     in_ts, out_ts, day_type), and the processed days.  Detected days carry
-    the in and out their assignment matched within the neighbours' bounds."""
+    the in and out their assignment matched within the neighbours' bounds;
+    the known days in ``fixed`` (``known_periods``) bound them too."""
     normalized = shifts.normalize_shifts(t.shifts)
     pinned_all = matching.pin_known_shifts(t.rosters, t.shifts, t.employees, t.org_units,
                                            t.leave_records)
@@ -86,12 +99,8 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
     saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)
-    # Days with a known shift bound their neighbours, locked ones too.
-    beside = pinned_all if staff is None else pinned_all.join(staff, "employee_id", "left_semi")
-    known = matching.known_days(beside.select(*DAY, "shift_id"), t.shifts)
-    fixed = (matching.first_in_last_out(known, minutes, p).select(*DAY, "in_ts", "out_ts")
-             .join(known.select(*DAY, "we"), DAY))
-    assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal, fixed)
+    assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal,
+                                        fixed.select(*DAY, "in_ts", "out_ts", "we"))
     detected = shifts.weekday_shift_ids(
         assigned.select(*DAY, "shift_code", "is_office", "in_ts", "out_ts"), t.shifts)
     no_ts = F.lit(None).cast("timestamp_ntz")
@@ -105,17 +114,17 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame,
     return schedule, todo
 
 
-def day_attendance(t: Tables, p: Params, schedule: DataFrame, minutes: DataFrame) -> DataFrame:
+def day_attendance(t: Tables, schedule: DataFrame, fixed: DataFrame) -> DataFrame:
     """One period per scheduled day with worked minutes and payable hours.
 
-    Pinned days take first arrival to last departure around their shift;
-    detected days keep the in and out of their assignment, which never
-    share a punch with a neighbouring day."""
-    pinned = schedule.where(~F.col("detected") & F.col("shift_id").isNotNull())
-    known = matching.known_days(pinned.select(*DAY, "shift_id"), t.shifts)
+    Known days take their times from ``fixed``, detected ones from their
+    assignment; neither shares a punch with a neighbouring day."""
+    pinned = schedule.where(~F.col("detected") & F.col("shift_id").isNotNull()).select(*DAY)
+    known = fixed.join(pinned, DAY, "left_semi").select(
+        *DAY, "shift_id", F.lit(0).alias("period"), "in_ts", "out_ts")
     detected = schedule.where(F.col("detected") & F.col("shift_id").isNotNull()).select(
         *DAY, "shift_id", F.lit(0).alias("period"), "in_ts", "out_ts")
-    periods = matching.first_in_last_out(known, minutes, p).unionByName(detected)
+    periods = known.unionByName(detected)
     w = worked.worked_minutes(periods, t.shifts).select(*DAY, "worked")
     return (periods.join(w, DAY, "left")
             .withColumn("worked_hours", worked.half_hours(F.col("worked"))))

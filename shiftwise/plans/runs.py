@@ -64,7 +64,8 @@ def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
     # The minute rows feed both the assignment and the attendance; the run
     # writes eagerly, so they are kept for its duration and then released.
     minutes = detector.prepared_minutes(t, p, staff).persist(StorageLevel.MEMORY_AND_DISK)
-    schedule, todo = detector.detect_schedule(t, p, minutes, staff)
+    fixed = save(spark, location, "known_periods", detector.known_periods(t, p, minutes, staff))
+    schedule, todo = detector.detect_schedule(t, p, minutes, fixed, staff)
     schedule = save(spark, location, "detected_schedule", schedule)
     processed = todo if extra is None else todo.unionByName(detector.window_filter(extra.select(*DAY), p))
     processed = save(spark, location, "processed_days", processed.distinct())
@@ -76,7 +77,7 @@ def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
                                   schedule, t.locks)
     roster = save(spark, location, "rosters", roster)
 
-    periods = detector.day_attendance(t, p, schedule, minutes)
+    periods = detector.day_attendance(t, schedule, fixed)
     computed = periods.select(*DAY, "period", "shift_id", "in_ts", "out_ts",
                               F.lit(0).alias("manual_edit"), "worked_hours",
                               F.lit(False).alias("hours_approved"))

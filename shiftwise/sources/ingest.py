@@ -34,7 +34,10 @@ def reject_reason(params: Params = Params()) -> Column:
 def validate_punches(raw: DataFrame, employees: DataFrame, params: Params = Params()) -> DataFrame:
     """Raw punches with the cleaned badge, ``work_date`` and ``reason``."""
     staff = employees.select("employee_id").distinct().withColumn("_known", F.lit(True))
-    p = raw.withColumn("employee_id", clean_id("employee_id")).join(staff, "employee_id", "left")
+    cleaned = raw.withColumn("employee_id", clean_id("employee_id"))
+    # Rows without a badge would all meet in one task of the join.
+    p = (cleaned.where(F.col("employee_id").isNotNull()).join(staff, "employee_id", "left")
+         .unionByName(cleaned.where(F.col("employee_id").isNull()).withColumn("_known", F.lit(False))))
     return (p.withColumn("reason", reject_reason(params))
             .withColumn("work_date", F.to_date("ts")).drop("_known"))
 

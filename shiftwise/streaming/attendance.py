@@ -28,7 +28,7 @@ from shiftwise.functions import clean_id
 from shiftwise.plans import runs
 from shiftwise.sources import Tables
 from shiftwise.sources.tables import SCHEMAS
-from shiftwise.streaming.common import punch_stream, read_batches, run_available, write_batch
+from shiftwise.streaming.common import on_dates_of, punch_stream, read_batches, run_available, write_batch
 
 DAY = ["employee_id", "work_date"]
 FEED_SCHEMA = SCHEMAS["punches"] + ", work_date date"
@@ -56,7 +56,7 @@ def stream_attendance(spark: SparkSession, source: str, location: str, store: st
                .dropDuplicates(["punch_id"]).withColumn("work_date", F.to_date("ts")))
         prior = read_batches(spark, feed_path, feed_schema, before=batch_id)
         if prior is not None:
-            new = new.join(prior.select("work_date", "punch_id"), ["work_date", "punch_id"],
+            new = new.join(on_dates_of(prior, new).select("work_date", "punch_id"), ["work_date", "punch_id"],
                            "left_anti")
         write_batch(new.select(*feed_schema.fieldNames()), feed_path, batch_id, ["work_date"])
         mine = spark.read.schema(feed_schema).parquet(f"{feed_path}/batch_id={batch_id}")

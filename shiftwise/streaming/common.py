@@ -66,6 +66,13 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
     return df.drop("batch_id")
 
 
+def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows of the work dates that the batch has; a batch has few
+    dates, and the condition prunes the table's folders."""
+    dates = [r[0] for r in batch.select("work_date").where("work_date is not null").distinct().collect()]
+    return stored.where(F.col("work_date").isin(dates)) if dates else stored.limit(0)
+
+
 def run_available(query_builder) -> None:
     """Starts a stream that processes everything available, then stops."""
     q = query_builder.trigger(availableNow=True).start()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.config import Params
 from shiftwise.sources.ingest import CLEAN_COLUMNS, split_punches
-from shiftwise.streaming.common import punch_stream, read_batches, run_available, write_batch
+from shiftwise.streaming.common import on_dates_of, punch_stream, read_batches, run_available, write_batch
 
 
 def stream_punch_ingest(spark: SparkSession, source: str, employees: DataFrame, out_dir: str,
@@ -33,7 +33,7 @@ def stream_punch_ingest(spark: SparkSession, source: str, employees: DataFrame,
         schemas["good"], schemas["bad"] = good.schema, bad.schema
         prior = read_batches(spark, clean_path, good.schema, before=batch_id)
         if prior is not None:
-            good = good.join(prior.select("work_date", "punch_id"), ["work_date", "punch_id"],
+            good = good.join(on_dates_of(prior, good).select("work_date", "punch_id"), ["work_date", "punch_id"],
                              "left_anti").select(*CLEAN_COLUMNS)
         prior_bad = read_batches(spark, bad_path, bad.schema, before=batch_id)
         if prior_bad is not None:
