@@ -118,12 +118,17 @@ def day_attendance(t: Tables, schedule: DataFrame, fixed: DataFrame) -> DataFram
     """One period per scheduled day with worked minutes and payable hours.
 
     Known days take their times from ``fixed``, detected ones from their
-    assignment; neither shares a punch with a neighbouring day."""
+    assignment; neither shares a punch with a neighbouring day.  Full-day
+    leave on a workday clears the day's times, so it isn't paid twice."""
     pinned = schedule.where(~F.col("detected") & F.col("shift_id").isNotNull()).select(*DAY)
     known = fixed.join(pinned, DAY, "left_semi").select(
         *DAY, "shift_id", F.lit(0).alias("period"), "in_ts", "out_ts")
-    detected = schedule.where(F.col("detected") & F.col("shift_id").isNotNull()).select(
-        *DAY, "shift_id", F.lit(0).alias("period"), "in_ts", "out_ts")
+    full_leave = (t.leave_records.where(F.col("leave_part") == 3).select(*DAY).distinct()
+                  .withColumn("_leave", F.lit(True)))
+    worked_on = F.col("_leave").isNull() | (F.col("day_type") != 0)
+    detected = (schedule.where(F.col("detected") & F.col("shift_id").isNotNull()).join(full_leave, DAY, "left")
+                .select(*DAY, "shift_id", F.lit(0).alias("period"),
+                        *[F.when(worked_on, F.col(c)).alias(c) for c in ("in_ts", "out_ts")]))
     periods = known.unionByName(detected)
     w = worked.worked_minutes(periods, t.shifts).select(*DAY, "worked")
     return (periods.join(w, DAY, "left")

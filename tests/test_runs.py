@@ -31,6 +31,13 @@ def test_incremental_run_changes_nothing_without_new_input(spark, tmp_path):
     assert before[0] == rows(jobs.detect_shifts(spark, location))
     assert rows(jobs.calculate_pay_facts(spark, location)) == facts
 
+    # leave and hours are never both paid for a workday
+    leave = spark.read.parquet(f"{location}/leave_records.parquet").where("leave_part = 3")
+    workdays = jobs.classify_days(spark, location).where("day_type = 0")
+    day = ["employee_id", "work_date"]
+    assert (runs.stored(spark, location, "attendance", runs.ATTENDANCE_SCHEMA).where("worked_hours > 0")
+            .join(leave, day, "left_semi").join(workdays, day, "left_semi").isEmpty())
+
     # a queued day that has lost its punches loses its attendance
     day = runs.stored(spark, location, "attendance", runs.ATTENDANCE_SCHEMA).where("in_ts is not null").first()
     locks = spark.read.parquet(f"{location}/locks.parquet")
