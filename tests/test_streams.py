@@ -84,3 +84,17 @@ def test_device_count_stream_restart(spark, split_log):
     exp = device_counts_batch(src)
     cols = ["device_id", "hour", "punches"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_a_batch_of_copies_only_changes_nothing(spark, split_log):
+    """The same file sent again as a batch of its own."""
+    _, files, src = split_log
+    emp = Tables(spark, data_dir("odd")).employees
+    for run, cols in (
+            (lambda s, out, ck: stream_punch_ingest(spark, s, emp, out, ck, max_files_per_trigger=1)[0], ["punch_id"]),
+            (lambda s, out, ck: stream_debounce(spark, s, out, ck, max_files_per_trigger=1),
+             ["employee_id", "direction", "first_ts", "punch_count"])):
+        once, twice = (_run_in_two_steps(spark, f, lambda s, out=tempfile.mkdtemp(prefix="out-"),
+                                         ck=tempfile.mkdtemp(prefix="ck-"): run(s, out, ck))
+                       for f in (files[:1], [files[0], files[0]]))
+        assert _rows(once, cols) == _rows(twice, cols)
