@@ -29,13 +29,31 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in taken])
 
 
+_kept: dict[str, object] = {}
+
+
+def worker_object(key: str, build: Callable[[], object]) -> object:
+    """An object that a worker process keeps from task to task."""
+    if key not in _kept:
+        _kept[key] = build()
+    return _kept[key]
+
+
+def drop_worker_objects(but: str | None = None) -> None:
+    """Frees what earlier tasks of other kinds left in this worker process."""
+    for key in [k for k in _kept if k != but]:
+        del _kept[key]
+    pa.default_memory_pool().release_unused()
+
+
 def add_columns(df: DataFrame, fields: list[T.StructField],
-                start: Callable[[], Callable[[pa.RecordBatch], dict[str, list | pa.Array]]]) -> DataFrame:
+                start: Callable[[], Callable[[pa.RecordBatch], dict[str, list | pa.Array]]],
+                keeps: str | None = None) -> DataFrame:
     """Adds ``fields``, computed from Arrow batches in Python workers.
 
     ``start`` runs once a task and returns the function of a batch.  Columns
     of df travel through unchanged; one that has a new field's name (in any
-    case) is replaced.
+    case) is replaced.  ``keeps`` names the worker object that the function uses.
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
@@ -45,6 +63,7 @@ def add_columns(df: DataFrame, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = [to_arrow_schema(t).field(0).type for t in types]
+        drop_worker_objects(keeps)
         compute = start()
         for b in batches:
             if not b.num_rows:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftwise.llm.common import add_columns, table
+from shiftwise.llm.common import add_columns, table, worker_object
 
 BLANK = "▁"
 REMEMBERED = 350_000  # new words after which a worker forgets those it has not met since as many before
@@ -134,16 +134,6 @@ class MergeTokenizer:
         return ids, decoded, wrong
 
 
-_ready: dict[str, MergeTokenizer] = {}
-
-
-def _tokenizer(model_file: str) -> MergeTokenizer:
-    """One tokenizer a worker process, kept from task to task with its memory."""
-    if model_file not in _ready:
-        _ready[model_file] = MergeTokenizer(model_file)
-    return _ready[model_file]
-
-
 def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Adds ids (the text's tokens and the end token), decoded (the text of
     these ids) and n_corrected (words whose merges the library did otherwise;
@@ -156,7 +146,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
               T.StructField("n_corrected", T.LongType())]
 
     def start():
-        tokenizer = _tokenizer(model_file)
+        tokenizer = worker_object(model_file, lambda: MergeTokenizer(model_file))  # with its memory
         end = np.array([tokenizer.library.eos_id()], dtype=np.int32).tobytes()
 
         def compute(batch: pa.RecordBatch):
@@ -179,7 +169,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
 
         return compute
 
-    return add_columns(docs, fields, start)
+    return add_columns(docs, fields, start, keeps=model_file)
 
 
 def document_tokens(spark: SparkSession, location: str, model_file: str | None = None) -> DataFrame:
