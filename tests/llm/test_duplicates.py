@@ -48,6 +48,25 @@ def test_removal_equals_plain_comparison(spark, monkeypatch, common, block):
         assert (bytes(row["kept"]), len(row["spans"])) == expected[row["doc_id"]]
 
 
+def test_passages_common_in_one_block_only(spark, monkeypatch):
+    """Each partition is a block: one has every passage in many surroundings, with copies, the other has it once."""
+    monkeypatch.setattr(repeats, "COMMON", 3)
+    r = random.Random(8)
+
+    def noise(letters):
+        return "".join(r.choice(letters) for _ in range(40))
+
+    passages = ["".join(r.choice("abcdefgh ") for _ in range(60)) for _ in range(30)]
+    often = [t for p in passages for t in [noise("klmno") + p + noise("pqrst") for _ in range(6)] for _ in range(3)]
+    once = [noise("uvwxyz") + p + noise("uvwxyz") for p in passages]
+    rows = list(enumerate(often + once))
+    blocks = [rows[:len(often)][::-1], rows[len(often):]]  # later copies come first
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(blocks, 2).flatMap(list), "doc_id long, text string")
+    expected = plain_removal([(i, t.encode()) for i, t in rows])
+    for row in repeats.remove_repeats(docs).collect():
+        assert (bytes(row["kept"]), len(row["spans"])) == expected[row["doc_id"]]
+
+
 def test_removal_on_odd_documents(spark):
     rows = {r["doc_id"]: r for r in repeats.remove_repeats(odd_documents(spark)).collect()}
     assert len(rows) == 10 and rows[0]["n_bytes"] == 0 and not rows[0]["spans"]
