@@ -4,6 +4,8 @@ Text that resembles the good examples shrinks more with their zstandard
 dictionary than with the one built from bad examples.  The difference of the
 two compressed sizes, relative to the text's length, is calibrated to a probability by
 logistic regression on labelled texts that the dictionaries have not seen.
+Long texts are compressed in pieces, each against the fresh dictionaries, as
+they would otherwise match their own beginning instead.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 from shiftwise.llm.common import add_columns, bounded_sample, held_out, table, texts
 
 ACCEPT = 0.7  # lowest score of a text that counts as good
-PIECE = 2000  # bytes of the pieces that dictionaries are trained on
+PIECE = 2000  # bytes of the pieces that dictionaries are trained on and texts compressed in
 SHORT = 100   # bytes at which a text's evidence counts half; shorter texts lean to the share of good texts
 
 
@@ -48,8 +50,9 @@ def _sizer(model: CompressionModel):
     good, bad = packers
 
     def difference(data: bytes) -> tuple[float, float]:
-        a, b = len(good.compress(data)), len(bad.compress(data))
-        return (b - a) / (len(data) + SHORT), len(data) / (len(data) + SHORT)
+        pieces = [data[i:i + PIECE] for i in range(0, len(data), PIECE)]
+        gap = sum(len(bad.compress(p)) - len(good.compress(p)) for p in pieces)
+        return gap / (len(data) + SHORT), len(data) / (len(data) + SHORT)
 
     return difference
 
@@ -117,7 +120,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, prior: float) -> tuple[float, float]
 def score(docs: DataFrame, model: CompressionModel, text: str = "text", accept: float = ACCEPT) -> DataFrame:
     """Adds ``score`` (0 to 1, higher for better text) and ``predicted`` (1 from ``accept`` up).
 
-    Whole texts are compressed.  A null text scores like an empty one: both get
+    Every piece of a text counts.  A null text scores like an empty one: both get
     the share of good texts.
     """
     def start():

@@ -23,6 +23,16 @@ def test_unseen_texts_are_told_apart(spark):
     assert right > 0.95
 
 
+def test_long_texts_are_judged_whole(spark):
+    model = quality.train(labelled(spark, 1))
+    good, bad = (" ".join(sentences(6000, words, 5)) for words in (GOOD, BAD))
+    half = len(good) // 2
+    rows = [("good", good), ("bad", bad), ("bad end", good[:half // 4] + bad[:half])]
+    found = {r["name"]: r["predicted"] for r in quality.score(
+        spark.createDataFrame(rows, "name string, text string"), model).collect()}
+    assert found == {"good": 1, "bad": 0, "bad end": 0}
+
+
 def test_odd_texts_score_between_0_and_1(spark):
     model = quality.train(labelled(spark, 1), good_share=0.9)
     rows = quality.score(odd_documents(spark), model).collect()
