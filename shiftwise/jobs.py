@@ -3,7 +3,8 @@
 A job reads the tables it needs from the location, composes the operators
 and returns the result DataFrame; writing jobs also persist their output
 (see ``shiftwise.sinks``).  ``DEFAULT_RUN`` is the run configuration the jobs
-use: the processing window, the run time and site policy.
+use: the processing window, the run time and site policy.  Whole runs take
+their window from the tables instead.
 """
 
 from __future__ import annotations
@@ -571,13 +572,13 @@ def assign_shifts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def detect_shifts(spark: SparkSession, location: str) -> DataFrame:
-    """Whole detector run over the window: shift, attendance period and
+    """Whole detector run over all days of the tables: shift, attendance period and
     worked hours of every unlocked day, merged into the stored roster and
     attendance; returns the stored attendance."""
     from shiftwise.plans import runs
 
     r = Run(spark, location)
-    attendance, _ = runs.detector_run(spark, r.t, r.p, location)
+    attendance, _ = runs.detector_run(spark, r.t, runs.whole_window(spark, r.t, r.p, location), location)
     return attendance
 
 
@@ -592,8 +593,9 @@ def calculate_pay_facts(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.plans import runs
 
     r = Run(spark, location)
-    attendance = runs.latest_attendance(spark, r.t, r.p, location)
-    return runs.calculator_run(spark, r.t, r.p, location, attendance)
+    p = runs.whole_window(spark, r.t, r.p, location)
+    attendance = runs.latest_attendance(spark, r.t, p, location)
+    return runs.calculator_run(spark, r.t, p, location, attendance)
 
 
 def incremental_recompute(spark: SparkSession, location: str) -> DataFrame:
@@ -602,7 +604,7 @@ def incremental_recompute(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.plans import runs
 
     r = Run(spark, location)
-    return runs.incremental_run(spark, r.t, r.p, location)
+    return runs.incremental_run(spark, r.t, runs.whole_window(spark, r.t, r.p, location), location)
 
 
 def stream_attendance(spark: SparkSession, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,27 @@ def save(spark: SparkSession, location: str, table: str, df: DataFrame) -> DataF
     return sinks.write_snapshot(spark, df, store_name(location, table))
 
 
+def whole_window(spark: SparkSession, t: Tables, p: Params, location: str) -> Params:
+    """``p`` with the window of all days that the tables, the queue and the
+    stored attendance hold.
+
+    Clock faults don't stretch it: punches before ``valid_since`` or over a
+    day after their arrival."""
+    ts = F.col("ts")
+    real = (ts >= F.lit(p.valid_since).cast("timestamp_ntz")) & (
+        F.col("received_at").isNull() | (F.to_date(ts) <= F.date_add(F.to_date("received_at"), 1)))
+    dates = [t.punches.where(real).select(F.to_date(ts).alias("work_date")), t.rosters.select("work_date")]
+    for queue in (t.pending, stored(spark, location, "pending", t.pending.schema)):
+        if queue is not None:  # the day before a queued one is recomputed too
+            dates += [queue.select("work_date"), queue.select(F.date_sub("work_date", 1).alias("work_date"))]
+    attendance = stored(spark, location, "attendance", ATTENDANCE_SCHEMA)
+    if attendance is not None:
+        dates.append(attendance.select("work_date"))
+    ends = [d.agg(F.min("work_date").alias("lo"), F.max("work_date").alias("hi")) for d in dates]
+    lo, hi = reduce(DataFrame.unionByName, ends).agg(F.min("lo"), F.max("hi")).first()
+    return p if lo is None else p.with_(window_start=lo, window_end=hi)
+
+
 def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
                  staff: DataFrame | None = None,
                  extra: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

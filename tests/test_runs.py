@@ -51,3 +51,23 @@ def test_incremental_run_changes_nothing_without_new_input(spark, tmp_path):
     left = runs.stored(spark, location, "attendance", runs.ATTENDANCE_SCHEMA).where(
         (F.col("employee_id") == day["employee_id"]) & (F.col("work_date") == day["work_date"]))
     assert left.isEmpty()
+
+
+def test_runs_cover_all_days_of_the_tables(spark, tmp_path):
+    """Punches and queued days months after the others are computed too."""
+    location = str(tmp_path / "tables")
+    shutil.copytree(data_dir("sf0.001"), location, ignore=shutil.ignore_patterns("punches.parquet", "pending.parquet"))
+    punches, queue = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ("punches", "pending"))
+    later = F.expr("interval 140 days")
+    moved = punches.withColumns({"ts": F.col("ts") + later, "received_at": F.col("received_at") + later})
+    fault = punches.limit(1).withColumn("ts", F.lit("2090-01-01 08:00:00").cast(punches.schema["ts"].dataType))
+    punches.unionByName(moved).unionByName(fault).write.parquet(f"{location}/punches.parquet")
+    queue.withColumn("work_date", F.date_add("work_date", 140)).write.parquet(f"{location}/pending.parquet")
+
+    late = F.col("work_date") > "2025-07-01"
+    assert not jobs.incremental_recompute(spark, location).where(late & F.col("in_ts").isNotNull()).isEmpty()
+    assert runs.stored(spark, location, "pending", queue.schema).join(
+        spark.read.parquet(f"{location}/employees.parquet"), "employee_id", "left_semi").isEmpty()
+    assert not jobs.calculate_pay_facts(spark, location).where(late).isEmpty()
+    p = runs.whole_window(spark, jobs.Run(spark, location).t, jobs.DEFAULT_RUN, location)
+    assert p.window_end.year == 2025
