@@ -1,26 +1,29 @@
 """Mines phrases whose words occur together far more often than chance has it.
 
-Set-oriented mining over relations: ``occurrences`` holds every word with its
-piece of text and position, sorted and stored.  Each further length drops the
-phrases that are not frequent (a semi-join), joins what is left with the words
-that follow in the same piece (a merge join on piece and position) and counts
-the groups.  Relations are stored in blocks of whole pieces.  A block counts its
-own phrases before anything is shuffled, so a phrase that is everywhere costs
-one row a block.
+Set-oriented mining over relations.  The relation of word occurrences, sorted by
+piece of text and position, is stored in blocks of whole pieces.  Each further
+length drops the phrases that are not frequent (a semi-join), merge-joins what is
+left with the word that follows in the same piece, and counts the groups.
+
+A block counts its own phrases first, so a phrase that is everywhere costs one row
+a block.  Rows carry a hash of their phrase; the phrases themselves are spelt out
+and counted again only where the hash is frequent.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftwise.llm.common import drop_worker_objects, stored, table, texts
+from shiftwise.llm.common import drop_worker_objects, stored, table, texts, work_dir
 
 MAX_WORDS = 3
 MIN_COUNT = 10
@@ -31,14 +34,9 @@ UNKNOWN = "und"
 
 _ENDS = b".,;:!?\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_ENDS + bytes(range(65, 91)), b"\n" * len(_ENDS) + bytes(range(97, 123)))
-# A relation in blocks: row i is group groups[i] at position positions[i] of piece pieces[i].
-# phrases and counts describe the groups.
-RELATION = ("block long, lang string, pieces array<int>, positions array<int>, groups array<int>, "
-            "phrases array<string>, counts array<long>")
-
-
-def _phrases(words: list[bytes]) -> pa.Array:
-    return pa.array([w.decode() for w in words], type=pa.string())
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number
+# words holds the occurrences as numbers of the vocabulary, lengths the number of words of each piece (both int32).
+RELATION = "block long, lang string, words binary, lengths binary, vocabulary array<string>"
 
 
 def occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -51,14 +49,13 @@ def occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 
         def close(name: str) -> pa.RecordBatch:
             nonlocal blocks, held
-            groups, lengths, vocabulary = open_blocks.pop(name)
-            held -= len(groups)
-            groups, lengths = np.array(groups, dtype=np.int32), np.array(lengths, dtype=np.int64)
-            starts = np.cumsum(lengths) - lengths
-            positions = np.arange(len(groups)) - np.repeat(starts, lengths)
-            pieces = np.repeat(np.arange(len(lengths)), lengths)
+            words, lengths, vocabulary = open_blocks.pop(name)
+            held -= len(words)
             blocks += 1
-            return _block(blocks, name, pieces, positions, groups, _phrases(list(vocabulary)))
+            spelt = pa.array([[w.decode() for w in vocabulary]], type=pa.list_(pa.string()))
+            numbers = [pa.array([np.array(n, dtype=np.int32).tobytes()]) for n in (words, lengths)]
+            return pa.RecordBatch.from_arrays([pa.array([blocks]), pa.array([name]), *numbers, spelt],
+                                              ["block", "lang", "words", "lengths", "vocabulary"])
 
         for b in batches:
             for t, name in zip(texts(b, text), b.column(1).to_pylist()):
@@ -67,13 +64,13 @@ def occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
                     vocabulary: dict[bytes, int] = defaultdict()
                     vocabulary.default_factory = vocabulary.__len__
                     open_blocks[name] = [], [], vocabulary
-                groups, lengths, vocabulary = open_blocks[name]
-                before = len(groups)
+                words, lengths, vocabulary = open_blocks[name]
+                before = len(words)
                 for piece in (t or "").encode("utf-8", "replace").translate(_PLAIN).split(b"\n"):
-                    if words := piece.split():
-                        groups.extend(map(vocabulary.__getitem__, words))
-                        lengths.append(len(words))
-                held += len(groups) - before
+                    if found := piece.split():
+                        words.extend(map(vocabulary.__getitem__, found))
+                        lengths.append(len(found))
+                held += len(words) - before
                 while held >= BLOCK:
                     yield close(max(open_blocks, key=lambda n: len(open_blocks[n][0])))
         for name in list(open_blocks):
@@ -82,59 +79,93 @@ def occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
     return docs.select(text, lang).mapInArrow(run, RELATION)
 
 
-def _block(block: int, name: str, pieces, positions, groups, phrases: pa.Array) -> pa.RecordBatch:
-    def one(values, kind=pa.int32()):
-        values = values if isinstance(values, pa.Array) else pa.array(np.asarray(values), type=kind)
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], type=pa.int32()), values)
-
-    counts = np.bincount(groups, minlength=len(phrases))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([name]), one(pieces), one(positions), one(groups), one(phrases),
-         one(counts, pa.int64())], ["block", "lang", "pieces", "positions", "groups", "phrases", "counts"])
-
-
-def frequent_groups(relation: DataFrame, min_count: int) -> DataFrame:
-    """(lang, phrase, n) of the phrases that occur ``min_count`` times or more."""
-    each = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("g"))
-    return (each.groupBy("lang", F.col("g.phrases").alias("phrase")).agg(F.sum("g.counts").alias("n"))
-            .where(F.col("n") >= min_count))
+def stored_by_block(relation: DataFrame) -> DataFrame:
+    """The relation stored in buckets, so that joins on the block don't move it."""
+    spark = relation.sparkSession
+    name = f"occurrences_{uuid.uuid4().hex}"
+    (relation.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").sortBy("block")
+     .option("path", work_dir(spark, "occurrences")).saveAsTable(name))
+    return spark.table(name)
+
+
+class Block:
+    """One block of the relation, and its frequent phrases of every length so far."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, lengths: int):
+        def numbers(name: str) -> np.ndarray:
+            return np.frombuffer(batch.column(name)[row].as_py(), dtype=np.int32)
+
+        self.block, self.lang = (batch.column(n)[row].as_py() for n in ("block", "lang"))
+        self.words = numbers("words").astype(np.int64)
+        self.piece = np.repeat(np.arange(len(numbers("lengths"))), numbers("lengths"))
+        self.vocabulary = batch.column("vocabulary")[row].values
+        kept = [batch.column(f"kept_{k}")[row].values for k in range(1, lengths + 1)]
+        self.kept = [np.array([], np.int64) if k is None else k.to_numpy() for k in kept]
+
+    def levels(self):
+        """Yields, for each length, the rows where a phrase starts and the phrase's number.
+
+        A number is the rank of the phrase without its last word among the kept
+        ones, times the vocabulary's size, plus that word."""
+        rows, groups = np.arange(len(self.words)), self.words
+        yield rows, groups
+        for length, kept in enumerate(self.kept, 1):
+            rank = np.searchsorted(kept, groups)
+            frequent = np.append(kept, -1)[rank] == groups
+            rows, rank = rows[frequent], rank[frequent]
+            # Rows are sorted by piece and position: the next word of the piece is the row's partner.
+            partner = np.minimum(rows + length, len(self.words) - 1)
+            joined = (partner == rows + length) & (self.piece[partner] == self.piece[rows])
+            rows, groups = rows[joined], rank[joined] * len(self.vocabulary) + self.words[partner[joined]]
+            yield rows, groups
+
+    def hashes(self, rows: np.ndarray, length: int) -> np.ndarray:
+        seed = xxhash.xxh64_intdigest(self.lang.encode())
+        words = np.array([xxhash.xxh64_intdigest(w.encode(), seed) for w in self.vocabulary.to_pylist()], dtype=np.uint64)
+        mixed = words[self.words[rows]]
+        for k in range(1, length):
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[self.words[rows + k]]
+        return mixed.view(np.int64)
+
+    def phrases(self, rows: np.ndarray, length: int) -> pa.Array:
+        parts = [self.vocabulary.take(pa.array(self.words[rows + k])) for k in range(length)]
+        return parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")
+
+
+def count_groups(relation: DataFrame, lengths: int) -> DataFrame:
+    """(block, group, code, n): phrases one word longer than the kept ones."""
+    def run(batches):
+        drop_worker_objects()
+        for b in batches:
+            for i in range(b.num_rows):
+                block = Block(b, i, lengths)
+                *_, (rows, groups) = block.levels()
+                groups, first, counts = np.unique(groups, return_index=True, return_counts=True)
+                codes = block.hashes(rows[first], lengths + 1) if len(groups) else groups
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(groups), block.block)), pa.array(groups),
+                                                  pa.array(codes), pa.array(counts)], ["block", "group", "code", "n"])
 
+    return relation.mapInArrow(run, "block long, group long, code long, n long")
 
-def longer_phrases(relation: DataFrame, words: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The relation of phrases one word longer: the frequent phrases of
-    ``relation``, merge-joined with ``words`` at the position that follows."""
-    groups = relation.select("block", "lang", F.posexplode("phrases").alias("at", "phrase"))
-    kept = (groups.join(frequent.select("lang", "phrase"), ["lang", "phrase"], "left_semi")
-            .groupBy("block").agg(F.collect_list("at").alias("kept")))
-    sides = relation.join(kept, "block").join(
-        words.select("block", *[F.col(c).alias(f"next_{c}") for c in ("pieces", "positions", "groups", "phrases")]), "block")
 
+def spell_frequent(relation: DataFrame, lengths: int, min_count: int) -> DataFrame:
+    """(lang, phrase, words, n) of all phrases that occur ``min_count`` times or more."""
     def run(batches):
         drop_worker_objects()
         for b in batches:
             for i in range(b.num_rows):
-                side = {n: b.column(n)[i].values for n in b.schema.names if pa.types.is_list(b.schema.field(n).type)}
-                numbers = {n: v.to_numpy().astype(np.int64) for n, v in side.items() if "phrases" not in n}
-                phrases, after = side["phrases"], side["next_phrases"]
-                keep = np.zeros(len(phrases), dtype=bool)
-                keep[numbers["kept"]] = True
-                rows = keep[numbers["groups"]]
-                pieces, positions, groups = (numbers[n][rows] for n in ("pieces", "positions", "groups"))
-                length = phrases[0].as_py().count(" ") + 1
-                # Both sides are sorted by piece and position, so each row's partner is found by merging.
-                place = (numbers["next_pieces"] << 32) + numbers["next_positions"]
-                wanted = (pieces << 32) + positions + length
-                partner = np.minimum(np.searchsorted(place, wanted), len(place) - 1)
-                found = place[partner] == wanted
-                pairs = groups[found] * len(after) + numbers["next_groups"][partner[found]]
-                distinct, groups = np.unique(pairs, return_inverse=True)
-                if len(distinct):
-                    joined = pa.compute.binary_join_element_wise(
-                        phrases.take(pa.array(distinct // len(after))), after.take(pa.array(distinct % len(after))), " ")
-                    yield _block(b.column("block")[i].as_py(), b.column("lang")[i].as_py(), pieces[found],
-                                 positions[found], groups, joined)
-
-    return sides.mapInArrow(run, RELATION)
+                block = Block(b, i, lengths)
+                for length, (kept, (rows, groups)) in enumerate(zip(block.kept, block.levels()), 1):
+                    groups, first, counts = np.unique(groups, return_index=True, return_counts=True)
+                    frequent = np.isin(groups, kept)
+                    spelt = block.phrases(rows[first[frequent]], length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block.lang] * len(spelt), type=pa.string()), spelt,
+                         pa.array(np.full(len(spelt), length, dtype=np.int32)), pa.array(counts[frequent])],
+                        ["lang", "phrase", "words", "n"])
+
+    return (relation.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
 def _part(first: Column | int, count: Column | int) -> Column:
@@ -152,16 +183,17 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", max_wo
     texts have no words, a null language counts as ``und``, repeated rows count
     each time, very long texts are read whole, and other columns are ignored.
     """
-    words = stored(occurrences(docs, text, lang), "words")
-    totals = words.groupBy("lang").agg(F.sum(F.size("groups").cast("long")).alias("n"))
-    relation, levels = words, []
+    words = stored_by_block(occurrences(docs, text, lang))
+    totals = words.groupBy("lang").agg(F.sum(F.octet_length("words") / 4).cast("long").alias("n"))
+    relation = words
+    everywhere = Window.partitionBy("code")  # a phrase has one row a block
     for length in range(1, max_words + 1):
-        frequent = stored(frequent_groups(relation, min_count).withColumn("words", F.lit(length)), "frequent")
-        levels.append(frequent)
-        if length < max_words:
-            relation = stored(longer_phrases(relation, words, frequent), "phrases")
-    counts = reduce(DataFrame.unionByName, levels)
-    phrases = reduce(DataFrame.unionByName, levels[1:])
+        kept = (count_groups(relation, length - 1).withColumn("all", F.sum("n").over(everywhere))
+                .where(F.col("all") >= min_count).groupBy("block")
+                .agg(F.sort_array(F.collect_list("group")).alias(f"kept_{length}")))
+        relation = relation.join(stored(kept, "kept"), "block", "left")
+    counts = stored(spell_frequent(relation, max_words, min_count), "frequent")
+    phrases = counts.where("words > 1")
 
     def counted(name: str) -> DataFrame:
         return counts.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
