@@ -5,8 +5,8 @@ piece of text and position, is stored in blocks of whole pieces.  Each further
 length drops the phrases that are not frequent (a semi-join), merge-joins what is
 left with the word that follows in the same piece, and counts the groups.
 
-A block counts its own phrases first, so a phrase that is everywhere costs one row
-a block.  Rows carry a hash of their phrase; the phrases themselves are spelt out
+A block counts its own phrases first, so a phrase that is everywhere costs one entry
+a block.  Entries carry a hash of their phrase; the phrases themselves are spelt out
 and counted again only where the hash is frequent.
 """
 
@@ -30,6 +30,7 @@ MIN_COUNT = 10
 CONTAINED = 50      # per cent of a phrase's occurrences that lie inside a longer one, from which on it is dropped
 TOP = 2000          # phrases reported per language
 BLOCK = 1 << 20     # words a block gathers
+BUCKET = 1 << 22    # words whose phrases are counted in one group
 UNKNOWN = "und"
 
 _ENDS = b".,;:!?\x0b\x0c\r"
@@ -45,7 +46,7 @@ def occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
         drop_worker_objects()
         blocks = TaskContext.get().partitionId() << 32
         open_blocks: dict[str, tuple] = {}
-        held = 0
+        held = 0  # words of all open blocks
 
         def close(name: str) -> pa.RecordBatch:
             nonlocal blocks, held
@@ -71,7 +72,9 @@ def occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
                         words.extend(map(vocabulary.__getitem__, found))
                         lengths.append(len(found))
                 held += len(words) - before
-                while held >= BLOCK:
+                if len(words) >= BLOCK:
+                    yield close(name)
+                elif held >= 2 * BLOCK:
                     yield close(max(open_blocks, key=lambda n: len(open_blocks[n][0])))
         for name in list(open_blocks):
             yield close(name)
@@ -89,80 +92,120 @@ def stored_by_block(relation: DataFrame) -> DataFrame:
 
 
 class Block:
-    """One block of the relation, and its frequent phrases of every length so far."""
+    """One block of the relation, with the frequent phrases found so far.
 
-    def __init__(self, batch: pa.RecordBatch, row: int, lengths: int):
+    Phrases are known by keys: a bucket and 40 bits of their hash."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, lengths: int, buckets: int):
         def numbers(name: str) -> np.ndarray:
             return np.frombuffer(batch.column(name)[row].as_py(), dtype=np.int32)
 
         self.block, self.lang = (batch.column(n)[row].as_py() for n in ("block", "lang"))
-        self.words = numbers("words").astype(np.int64)
+        self.buckets = np.uint64(buckets)
+        self.words = numbers("words")
         self.piece = np.repeat(np.arange(len(numbers("lengths"))), numbers("lengths"))
         self.vocabulary = batch.column("vocabulary")[row].values
-        kept = [batch.column(f"kept_{k}")[row].values for k in range(1, lengths + 1)]
-        self.kept = [np.array([], np.int64) if k is None else k.to_numpy() for k in kept]
+        seed = xxhash.xxh64_intdigest(self.lang.encode())
+        self.hash = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.vocabulary.to_pylist()], dtype=np.uint64)
+        self.kept = [[np.frombuffer(k["kept"], dtype=np.uint8) for k in batch.column(f"kept_{length}")[row].as_py() or []]
+                     for length in range(1, lengths + 1)]  # one bit for each of a bucket's keys in order
 
     def levels(self):
-        """Yields, for each length, the rows where a phrase starts and the phrase's number.
-
-        A number is the rank of the phrase without its last word among the kept
-        ones, times the vocabulary's size, plus that word."""
-        rows, groups = np.arange(len(self.words)), self.words
-        yield rows, groups
-        for length, kept in enumerate(self.kept, 1):
-            rank = np.searchsorted(kept, groups)
-            frequent = np.append(kept, -1)[rank] == groups
-            rows, rank = rows[frequent], rank[frequent]
-            # Rows are sorted by piece and position: the next word of the piece is the row's partner.
+        """Yields, for each length, the rows where phrases start, the phrases' keys and
+        which of them are frequent (None for the length to be counted).
+
+        Phrases that are not frequent are dropped before the next word joins."""
+        rows, hashes = np.arange(len(self.words)), self.hash[self.words]
+        for length in range(1, len(self.kept) + 2):
+            keys = ((hashes & np.uint64(0xFFFFFF)) % self.buckets << np.uint64(40)) | hashes >> np.uint64(24)
+            if length > len(self.kept):
+                yield rows, keys, None
+                break
+            frequent = self.is_kept(keys, length)
+            yield rows, keys, frequent
+            rows, hashes = rows[frequent], hashes[frequent]
+            # Rows are sorted by piece and position, so a phrase's partner, the next word of the piece, is the next row.
             partner = np.minimum(rows + length, len(self.words) - 1)
             joined = (partner == rows + length) & (self.piece[partner] == self.piece[rows])
-            rows, groups = rows[joined], rank[joined] * len(self.vocabulary) + self.words[partner[joined]]
-            yield rows, groups
-
-    def hashes(self, rows: np.ndarray, length: int) -> np.ndarray:
-        seed = xxhash.xxh64_intdigest(self.lang.encode())
-        words = np.array([xxhash.xxh64_intdigest(w.encode(), seed) for w in self.vocabulary.to_pylist()], dtype=np.uint64)
-        mixed = words[self.words[rows]]
-        for k in range(1, length):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[self.words[rows + k]]
-        return mixed.view(np.int64)
-
-    def phrases(self, rows: np.ndarray, length: int) -> pa.Array:
-        parts = [self.vocabulary.take(pa.array(self.words[rows + k])) for k in range(length)]
-        return parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")
-
-
-def count_groups(relation: DataFrame, lengths: int) -> DataFrame:
-    """(block, group, code, n): phrases one word longer than the kept ones."""
-    def run(batches):
+            rows, partner = rows[joined], partner[joined]
+            hashes = (hashes[joined] ^ (hashes[joined] >> np.uint64(29))) * _MIX + self.hash[self.words[partner]]
+
+    def is_kept(self, keys: np.ndarray, length: int) -> np.ndarray:
+        distinct = np.unique(keys)
+        sizes = np.unique(distinct >> np.uint64(40), return_counts=True)[1]
+        bits = [np.unpackbits(b, count=n) for b, n in zip(self.kept[length - 1], sizes)]
+        kept = distinct[np.concatenate(bits).astype(bool)] if bits else distinct
+        if not len(kept):
+            return np.zeros(len(keys), dtype=bool)
+        return kept[np.minimum(np.searchsorted(kept, keys), len(kept) - 1)] == keys
+
+    def phrases(self, rows: np.ndarray, keys: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+        """The phrases that start at ``rows``, each once, and their numbers."""
+        _, first, groups, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        words = np.stack([self.words[rows + k] for k in range(length)])
+        if (words != words[:, first[groups]]).any():  # two phrases share a key
+            words, counts = np.unique(words, axis=1, return_counts=True)
+        else:
+            words = words[:, first]
+        parts = [self.vocabulary.take(pa.array(w)) for w in words]
+        return (parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")), counts
+
+
+def frequent_groups(relation: DataFrame, lengths: int, buckets: int, min_count: int) -> DataFrame:
+    """(block, kept): which of the block's phrases, one word longer than those kept before,
+    are frequent everywhere.  Counts travel in packed rows, one a block and bucket."""
+    enough = np.min_scalar_type(min_count)  # counts beyond min_count say no more than min_count
+
+    def count(batches):
         drop_worker_objects()
         for b in batches:
             for i in range(b.num_rows):
-                block = Block(b, i, lengths)
-                *_, (rows, groups) = block.levels()
-                groups, first, counts = np.unique(groups, return_index=True, return_counts=True)
-                codes = block.hashes(rows[first], lengths + 1) if len(groups) else groups
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(groups), block.block)), pa.array(groups),
-                                                  pa.array(codes), pa.array(counts)], ["block", "group", "code", "n"])
-
-    return relation.mapInArrow(run, "block long, group long, code long, n long")
-
-
-def spell_frequent(relation: DataFrame, lengths: int, min_count: int) -> DataFrame:
+                block = Block(b, i, lengths, buckets)
+                *_, (_, keys, _) = block.levels()
+                keys, counts = np.unique(keys, return_counts=True)
+                counts = np.minimum(counts, min_count).astype(enough)
+                # Within a bucket 5 bytes of the key differ.
+                packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+                found, starts = np.unique(keys >> np.uint64(40), return_index=True)
+                ends = np.append(starts[1:], len(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype(np.int32)), pa.array(np.full(len(found), block.block)),
+                     pa.array([packed[a:b].tobytes() for a, b in zip(starts, ends)], type=pa.binary()),
+                     pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], type=pa.binary())],
+                    ["bucket", "block", "keys", "counts"])
+
+    def decide(rows: pa.Table) -> pa.Table:
+        sizes = [len(k.as_buffer()) // 5 for k in rows["keys"]]
+        keys = np.zeros((sum(sizes), 8), dtype=np.uint8)
+        keys[:, :5] = np.frombuffer(b"".join(rows["keys"].to_pylist()), dtype=np.uint8).reshape(-1, 5)
+        keys = keys.view("<u8").ravel()
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype=enough)
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+        totals = np.add.reduceat(counts[order].astype(np.int64), starts)
+        frequent = np.zeros(len(keys), dtype=bool)
+        frequent[order] = np.repeat(totals >= min_count, np.diff(np.append(starts, len(keys))))
+        kept = [np.packbits(f).tobytes() for f in np.split(frequent, np.cumsum(sizes)[:-1])]
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "kept": pa.array(kept, type=pa.binary())})
+
+    return (relation.mapInArrow(count, "bucket int, block long, keys binary, counts binary")
+            .groupBy("bucket").applyInArrow(decide, "block long, bucket int, kept binary")
+            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "kept"))).alias("kept")))
+
+
+def spell_frequent(relation: DataFrame, lengths: int, buckets: int, min_count: int) -> DataFrame:
     """(lang, phrase, words, n) of all phrases that occur ``min_count`` times or more."""
     def run(batches):
         drop_worker_objects()
         for b in batches:
             for i in range(b.num_rows):
-                block = Block(b, i, lengths)
-                for length, (kept, (rows, groups)) in enumerate(zip(block.kept, block.levels()), 1):
-                    groups, first, counts = np.unique(groups, return_index=True, return_counts=True)
-                    frequent = np.isin(groups, kept)
-                    spelt = block.phrases(rows[first[frequent]], length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([block.lang] * len(spelt), type=pa.string()), spelt,
-                         pa.array(np.full(len(spelt), length, dtype=np.int32)), pa.array(counts[frequent])],
-                        ["lang", "phrase", "words", "n"])
+                block = Block(b, i, lengths, buckets)
+                for length, (rows, keys, frequent) in zip(range(1, lengths + 1), block.levels()):
+                    if frequent.any():
+                        spelt, counts = block.phrases(rows[frequent], keys[frequent], length)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([block.lang] * len(spelt)), spelt, pa.array(np.full(len(spelt), length, dtype=np.int32)),
+                             pa.array(counts)], ["lang", "phrase", "words", "n"])
 
     return (relation.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
@@ -186,13 +229,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", max_wo
     words = stored_by_block(occurrences(docs, text, lang))
     totals = words.groupBy("lang").agg(F.sum(F.octet_length("words") / 4).cast("long").alias("n"))
     relation = words
-    everywhere = Window.partitionBy("code")  # a phrase has one row a block
+    buckets = 1 + int((totals.agg(F.sum("n")).first()[0] or 0) // BUCKET)
     for length in range(1, max_words + 1):
-        kept = (count_groups(relation, length - 1).withColumn("all", F.sum("n").over(everywhere))
-                .where(F.col("all") >= min_count).groupBy("block")
-                .agg(F.sort_array(F.collect_list("group")).alias(f"kept_{length}")))
+        kept = frequent_groups(relation, length - 1, buckets, min_count).withColumnRenamed("kept", f"kept_{length}")
         relation = relation.join(stored(kept, "kept"), "block", "left")
-    counts = stored(spell_frequent(relation, max_words, min_count), "frequent")
+    counts = stored(spell_frequent(relation, max_words, buckets, min_count), "frequent")
     phrases = counts.where("words > 1")
 
     def counted(name: str) -> DataFrame:
