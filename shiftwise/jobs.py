@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shiftwise.config import Params
 from shiftwise.functions import minute_of_axis
-from shiftwise.operators import calendar, lateness, matching, neighbours, overtime, punches, reports, scope
-from shiftwise.operators import scoring, shifts, worked
+from shiftwise.operators import calendar, closing, detection, facts, lateness, matching, neighbours, overtime, punches
+from shiftwise.operators import reports, scope, scoring, shifts, worked
 from shiftwise.sources import Tables
 
 DEFAULT_RUN = Params(window_start=date(2025, 3, 1), window_end=date(2025, 4, 29),
@@ -150,6 +150,16 @@ class Run:
     def nights(self) -> DataFrame:
         return overtime.night_hours(self.filo, self.t.shifts, self.p)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Stored attendance periods with all that pay depends on."""
+        t = self.t
+        return facts.attendance_facts(t.attendance, t.rosters, t.shifts, self.day_types, t.leave_records, self.maternity)
+
+    @cached_property
+    def clamped(self) -> DataFrame:
+        return facts.clamp_to_overtime_windows(self.facts, self.t.shifts)
+
     # -- candidate path -------------------------------------------------------
     @cached_property
     def matched(self) -> DataFrame:
@@ -164,6 +174,17 @@ class Run:
     def scored(self) -> DataFrame:
         return scoring.candidate_scores(self.matched, self.normalized, self.p, *self.context)
 
+    @cached_property
+    def detection(self) -> DataFrame:
+        """Complete score of every candidate; known-shift days settle their neighbours."""
+        t = self.t
+        matched = detection.with_directions(self.matched, self.clean) if self.p.directed else self.matched
+        settled = (self.known.join(self.filo.select("employee_id", "work_date", "in_ts", "out_ts"), ["employee_id", "work_date"])
+                   .withColumn("is_night", F.col("we") > 1440))
+        around = detection.day_facts(self.minutes, matched, settled, self.day_types, t.leave_records, self.p)
+        return detection.detection_score(matched, self.normalized, t.shifts, t.employees, t.rosters, t.habit_profiles,
+                                         around, self.maternity, self.p)
+
 
 # ---------------------------------------------------------------------------
 # Scope
@@ -578,6 +599,7 @@ def detect_shifts(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.plans import runs
 
     r = Run(spark, location)
+    r.t.__dict__["locks"] = runs.current_locks(spark, r.t, location)
     attendance, _ = runs.detector_run(spark, r.t, runs.whole_window(spark, r.t, r.p, location), location)
     return attendance
 
@@ -593,6 +615,7 @@ def calculate_pay_facts(spark: SparkSession, location: str) -> DataFrame:
     from shiftwise.plans import runs
 
     r = Run(spark, location)
+    r.t.__dict__["locks"] = runs.current_locks(spark, r.t, location)
     p = runs.whole_window(spark, r.t, r.p, location)
     attendance = runs.latest_attendance(spark, r.t, p, location)
     return runs.calculator_run(spark, r.t, p, location, attendance)
@@ -600,10 +623,11 @@ def calculate_pay_facts(spark: SparkSession, location: str) -> DataFrame:
 
 def incremental_recompute(spark: SparkSession, location: str) -> DataFrame:
     """Recompute the queued days and the day before each, merge results and
-    ledgers, and write the queue that is left."""
+    ledgers, and mark them as done in the queue."""
     from shiftwise.plans import runs
 
     r = Run(spark, location)
+    r.t.__dict__["locks"] = runs.current_locks(spark, r.t, location)
     return runs.incremental_run(spark, r.t, runs.whole_window(spark, r.t, r.p, location), location)
 
 
@@ -684,6 +708,12 @@ def match_known_out(spark: SparkSession, location: str) -> DataFrame:
     return neighbours.match_known_out(r.known, known_in, r.bounds, r.minutes)
 
 
+def resolve_lone_punch(spark: SparkSession, location: str) -> DataFrame:
+    """Whether the only punch of a known-shift day was its arrival or its departure."""
+    r = Run(spark, location)
+    return neighbours.resolve_lone_punch(r.known, r.bounds, r.minutes, r.p)
+
+
 def apply_manual_times(spark: SparkSession, location: str) -> DataFrame:
     """Known-shift attendance with the times that supervisors fixed."""
     r = Run(spark, location)
@@ -697,14 +727,17 @@ def reconcile_day_edges(spark: SparkSession, location: str) -> DataFrame:
 
 
 def queue_late_punches(spark: SparkSession, location: str) -> DataFrame:
-    """Days that punches reached too late; writes the queue with them added."""
+    """Days that punches reached too late; adds them to the recompute queue."""
     from shiftwise import sinks
 
+    from shiftwise.plans import runs
+
     t = Run(spark, location).t
-    late = scope.queue_late_punches(t.punches, t.devices, t.employees, t.attendance, t.locks, t.pending)
-    late = sinks.write_snapshot(spark, late, "late_days")
-    added = late.select("employee_id", "work_date", "queued_at", F.lit("late punch").alias("reason"))
-    sinks.write_snapshot(spark, t.pending.unionByName(added), "pending")
+    log = runs.queue_log(spark, t, location)
+    late = sinks.write_snapshot(spark, scope.queue_late_punches(
+        t.punches, t.devices, t.employees, t.attendance, t.locks, log.where("done_at is null"),
+        log.where("done_at is not null")), "late_days")
+    runs.enqueue(spark, t, location, late.withColumn("reason", F.lit("late punch")))
     return late
 
 
@@ -714,6 +747,11 @@ def coverage_score(spark: SparkSession, location: str) -> DataFrame:
     return scoring.coverage_score(r.matched, r.normalized, r.p)
 
 
+def detection_score(spark: SparkSession, location: str) -> DataFrame:
+    """Complete score of every candidate shift, with what moved it."""
+    return Run(spark, location).detection
+
+
 def apply_habit_profiles(spark: SparkSession, location: str) -> DataFrame:
     """Closeness of each candidate shift measured from habitual times."""
     r = Run(spark, location)
@@ -826,3 +864,44 @@ def free_periods(spark: SparkSession, location: str) -> DataFrame:
 
     r = Run(spark, location)
     return worked.remove_overlaps(periods.pair_free_punches(r.known_until_next, r.minutes, r.t.leave_records, r.p))
+
+
+# ---------------------------------------------------------------------------
+# Stored attendance: pay facts and closing
+
+
+def attendance_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Base table of the pay calculation, one row per stored attendance period."""
+    return Run(spark, location).facts
+
+
+def clamp_to_overtime_windows(spark: SparkSession, location: str) -> DataFrame:
+    """Stored periods cut to the hours in which overtime is allowed."""
+    return Run(spark, location).clamped.drop("shift_id")
+
+
+def close_pay_period(spark: SparkSession, location: str) -> DataFrame:
+    """Days that stay open at the end of the period, with the reasons; writes the
+    locks with the settled days added."""
+    from shiftwise import sinks
+    from shiftwise.plans import runs
+
+    r = Run(spark, location)
+    t, locks = r.t, runs.current_locks(spark, r.t, location)
+    days = sinks.write_snapshot(spark, closing.period_days(
+        r.day_types, r.status, t.employees, r.scope.where("punch_exempt"), t.leave_records, t.attendance,
+        scope.expand_pending_days(t.pending, t.employees), locks), "period_days")
+    runs.save(spark, location, "locks", closing.with_settled_days(locks, days, r.p.as_of, "pay period"))
+    return days.where(closing.is_open())
+
+
+def changes_after_lock(spark: SparkSession, location: str) -> DataFrame:
+    """Locked days that changed after their lock, for payroll to correct later."""
+    t = Run(spark, location).t
+    return closing.changes_after_lock(t.locks, t.punches, t.devices, t.employees, t.leave_records, t.rosters, t.attendance)
+
+
+def audit_stored_attendance(spark: SparkSession, location: str) -> DataFrame:
+    """How far every stored arrival and departure is from the nearest punch."""
+    r = Run(spark, location)
+    return closing.audit_stored_attendance(r.t.attendance, r.clean)

@@ -18,10 +18,13 @@ def reference_sql(name: str) -> str:
     final SELECT; the shared base relations (cleaned punches, normalised
     shifts, status in force, ...) come from ``common.sql``.
     """
-    pkg = resources.files(__package__) / "sql"
-    own = (pkg / f"{name}.sql").read_text()
-    common = (pkg / "common.sql").read_text().strip().rstrip(",")
-    return f"WITH {common},\n{own}"
+    return with_common((resources.files(__package__) / "sql" / f"{name}.sql").read_text())
+
+
+def with_common(statement: str) -> str:
+    """A statement (its own common table expressions, then SELECT) over the shared base relations."""
+    common = (resources.files(__package__) / "sql" / "common.sql").read_text().strip().rstrip(",")
+    return f"WITH {common},\n{statement}"
 
 
 def has_reference_sql(name: str) -> bool:

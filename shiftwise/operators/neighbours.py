@@ -104,6 +104,29 @@ def match_known_out(known: DataFrame, known_in: DataFrame, bounds: DataFrame, mi
     return g.select(*DAY, F.coalesce("_t1", "_t2", "_t3", "_t4").alias("out_ts"), tier.cast("int").alias("tier"))
 
 
+LONE_IN_BEFORE_MIN = 240     # a lone punch up to this long after the start can be an arrival
+LONE_OUT_WITHIN_MIN = 240    # and one this close to the end, or after it, a departure
+CLEAR_OF_FROZEN_MIN = 120    # an arrival lies this far from a frozen day before it
+
+
+def resolve_lone_punch(known: DataFrame, bounds: DataFrame, minutes: DataFrame, params: Params = Params()) -> DataFrame:
+    """Known-shift days with a single debounced punch within their bounds, and whether
+    it was the arrival, the departure, neither or (on short shifts) both."""
+    d = (known.select(*DAY, "ws", "we")
+         .join(bounds.where("pinned").select(*DAY, "lower_ts", "upper_ts", "lower_frozen"), DAY)
+         .join(minutes.where("first_kept is not null").select(*DAY, "m", F.col("first_kept").alias("p")), DAY))
+    m, p = F.col("m"), F.col("p")
+    lone = (d.where((p > F.col("lower_ts")) & (p < F.col("upper_ts"))
+                    & m.between(F.col("ws") - params.search_before_min, F.col("ws") + params.search_after_min)
+                    & (p <= at_minute("work_date", F.col("ws") + params.search_after_min)))
+            .groupBy(*DAY, "ws", "we", "lower_ts", "lower_frozen")
+            .agg(F.count("*").alias("n"), F.first("m").alias("m"), F.first("p").alias("punch_ts")).where("n = 1"))
+    clear = ~F.col("lower_frozen") | (m - minute_of_axis("lower_ts", "work_date") > CLEAR_OF_FROZEN_MIN)
+    came = (m - F.col("ws") < LONE_IN_BEFORE_MIN) & clear
+    left = F.col("we") - m <= LONE_OUT_WITHIN_MIN
+    return lone.select(*DAY, "punch_ts", F.when(came, F.col("punch_ts")).alias("in_ts"), F.when(left, F.col("punch_ts")).alias("out_ts"))
+
+
 def apply_manual_times(periods: DataFrame, known: DataFrame, minutes: DataFrame, attendance: DataFrame,
                        params: Params = Params()) -> DataFrame:
     """First-in/last-out attendance with the times a supervisor fixed.

@@ -131,12 +131,13 @@ def expand_pending_days(pending: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def queue_late_punches(punches: DataFrame, devices: DataFrame, employees: DataFrame, attendance: DataFrame,
-                       locks: DataFrame, pending: DataFrame) -> DataFrame:
+                       locks: DataFrame, pending: DataFrame, recomputed: DataFrame | None = None) -> DataFrame:
     """Days to recompute because punches arrived after their attendance was
     written, or because they have none.
 
     Locked days, days before hire and days already queued are left out, so
-    nothing comes back once its rows are in the queue.
+    nothing comes back once its rows are in the queue.  ``recomputed`` days
+    (employee_id, work_date, done_at) count as written again at that time.
     """
     from shiftwise.operators.punches import known_punches
 
@@ -147,8 +148,12 @@ def queue_late_punches(punches: DataFrame, devices: DataFrame, employees: DataFr
                                                  "received_at").alias("p"), F.min("received_at").alias("received_at"))
                .select("p.*", "received_at"))
     written = attendance.groupBy(*day).agg(F.max("updated_at").alias("written"))
-    late = arrived.join(written, day, "left").where(
-        F.col("written").isNull() | (F.col("received_at") > F.col("written")))
+    late = arrived.join(written, day, "left")
+    last = F.col("written")
+    if recomputed is not None:
+        late = late.join(recomputed.groupBy(*day).agg(F.max("done_at").alias("_done")), day, "left")
+        last = F.greatest("written", "_done")
+    late = late.where(last.isNull() | (F.col("received_at") > last))
     return (late.groupBy(*day).agg(F.count("*").alias("late_punches"), F.max("received_at").alias("queued_at"),
                                    F.max(F.col("written").isNotNull()).alias("stored"))
             .join(employees.select("employee_id", "hire_date"), "employee_id")

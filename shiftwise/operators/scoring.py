@@ -60,13 +60,20 @@ def coverage_score(matched: DataFrame, normalized: DataFrame, params: Params = P
     truncates toward zero and reads the score before it.
     """
     sh = F.broadcast(normalized.select("shift_code", "is_office", "bs", "be", "std_min", "is_night"))
-    d = deviations(matched, params).join(sh, ["shift_code", "is_office"])
+    d = covered(deviations(matched, params).join(sh, ["shift_code", "is_office"]).withColumn("leave_min", F.lit(0)))
+    return d.select("employee_id", "work_date", "shift_code", "is_office", "score")
+
+
+def covered(d: DataFrame) -> DataFrame:
+    """Adds ``std``, ``w`` (worked minutes on the paid scale) and the ``score`` of
+    closeness and coverage to candidates with deviations, shift edges and the
+    partial leave of the day, which lowers what is due."""
     a, b, night = F.col("a"), F.col("b"), F.col("is_night")
     came, left = F.col("in_ts").isNotNull(), F.col("out_ts").isNotNull()
     length = F.col("we") - F.col("ws")
-    std = length - (F.col("be") - F.col("bs"))
+    std = length - (F.col("be") - F.col("bs")) - F.col("leave_min")
     raw, _ = worked_expr(in_minute(), out_minute(), F.col("ws"), F.col("we"), F.col("bs"), F.col("be"))
-    scaled = F.when(std > 0, (raw * F.col("std_min") / std).cast("int")).otherwise(raw)
+    scaled = F.when(std > 0, (raw * (F.col("std_min") - F.col("leave_min")) / std).cast("int")).otherwise(raw)
     d = d.withColumn("std", std).withColumn("w", F.when(came & left, scaled))
     std, w = F.col("std"), F.col("w")
     steps = [
@@ -86,7 +93,7 @@ def coverage_score(matched: DataFrame, normalized: DataFrame, params: Params = P
     d = d.withColumn("score", (in_curve(a).cast("int") + out_curve(b)).cast("int"))
     for step in steps:
         d = d.withColumn("score", step(F.col("score")).cast("int"))
-    return d.select("employee_id", "work_date", "shift_code", "is_office", "score")
+    return d
 
 
 OWN_HABIT_MIN = 5     # a personal time counts if it is further out than the usual one by more than this
@@ -104,15 +111,24 @@ def apply_habit_profiles(matched: DataFrame, normalized: DataFrame, shifts: Data
     match a well-established habit of the employee's department, section or
     type count as on time.
     """
+    night = F.broadcast(normalized.select("shift_code", "is_office", "is_night"))
+    d = with_habits(deviations(matched, params).join(night, ["shift_code", "is_office"]), shifts, employees, profiles)
+    score = (in_curve(F.col("a")).cast("int") + out_curve(F.col("b"))).cast("int")
+    return d.select("employee_id", "work_date", "shift_code", "is_office",
+                    *[F.col(c).cast("int").alias(c) for c in ("usual_in", "usual_out", "own_in", "own_out", "a", "b")],
+                    score.alias("score"))
+
+
+def with_habits(d: DataFrame, shifts: DataFrame, employees: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Measures ``a`` and ``b`` of candidates from habitual times (added as
+    ``usual_in``, ``usual_out``, ``own_in`` and ``own_out``) where these are nearer."""
     top = (profiles.where(F.col("is_top") & (F.col("times_seen") > 1))
            .withColumn("shift_code", clean_code("shift_code")))
     best = F.min_by(F.struct("in_min", "out_min"), F.struct(-F.col("times_seen"), "in_min", "out_min"))
     company = top.where("scope = 'company'").groupBy("shift_code").agg(best.alias("_c"))
     own = top.where("scope = 'employee'").groupBy("employee_id", "shift_code").agg(best.alias("_o"))
     last_ot = shifts.groupBy(clean_code("shift_code").alias("shift_code")).agg(F.max("ot_after_end_min").alias("_ot"))
-    night = normalized.select("shift_code", "is_office", "is_night")
-    d = (deviations(matched, params).join(F.broadcast(night), ["shift_code", "is_office"])
-         .join(company, "shift_code", "left").join(last_ot, "shift_code", "left")
+    d = (d.join(company, "shift_code", "left").join(last_ot, "shift_code", "left")
          .join(own, ["employee_id", "shift_code"], "left")
          .join(employees.select("employee_id", "department_id", "section_id", "employee_type_id"), "employee_id"))
     out = F.col("_c.out_min") + F.when(F.col("is_night") & (F.col("_c.out_min") < 1440), 1440).otherwise(0)
@@ -124,7 +140,7 @@ def apply_habit_profiles(matched: DataFrame, normalized: DataFrame, shifts: Data
     came, left = F.col("in_m"), F.col("out_m")
     near_in = F.least(F.abs(came - F.col("usual_in")), F.abs(came - F.col("own_in")))
     near_out = F.least(F.abs(left - F.col("usual_out")), F.abs(left - F.col("own_out")),
-                       F.when(left > F.col("_ot"), left - F.col("_ot")))
+                       F.when(left >= F.col("_ot"), left - F.col("_ot")))
     d = (d.withColumn("a", F.when(came.isNotNull() & (near_in < F.abs("a")), near_in).otherwise(F.col("a")))
          .withColumn("b", F.when(left.isNotNull() & (near_out < F.abs("b")), near_out).otherwise(F.col("b"))))
     groups = top.where(F.col("times_seen") > GROUP_SEEN)
@@ -139,10 +155,8 @@ def apply_habit_profiles(matched: DataFrame, normalized: DataFrame, shifts: Data
     d = d.withColumn("_on", on_time)
     for c in ("a", "b"):
         d = d.withColumn(c, F.when(F.col("_on"), 1).otherwise(F.col(c)).cast("int"))
-    score = (in_curve(F.col("a")).cast("int") + out_curve(F.col("b"))).cast("int")
-    return d.select("employee_id", "work_date", "shift_code", "is_office",
-                    *[F.col(c).cast("int").alias(c) for c in ("usual_in", "usual_out", "own_in", "own_out", "a", "b")],
-                    score.alias("score"))
+    return d.drop("_c", "_o", "_ot", "_on", "_department", "_section", "_employee_type",
+                  "department_id", "section_id", "employee_type_id")
 
 
 # Punctuality: a late arrival or early departure costs PUNCTUAL_ONE_SIDE, both
@@ -180,6 +194,15 @@ def with_context(days: DataFrame, saturday_off: DataFrame | None, modal: DataFra
             .withColumn("modal", F.coalesce("modal", F.array().cast("array<string>"))))
 
 
+def habitual_points() -> Column:
+    """Points for punctuality, office shifts of staff with Saturdays off, and the week's usual shift."""
+    a, b = F.col("a"), F.col("b")
+    return (F.when(F.array_contains("modal", F.col("shift_code")), WEEKLY_MODAL_BONUS).otherwise(0)
+            - F.when((a < 0) | (b < 0), PUNCTUAL_ONE_SIDE).otherwise(0)
+            - F.when((a < 0) & (b < 0), PUNCTUAL_BOTH).otherwise(0)
+            + F.when(F.col("is_office") & F.col("sat_off"), OFFICE_SATURDAY_BONUS).otherwise(0))
+
+
 def candidate_scores(matched: DataFrame, normalized: DataFrame, params: Params = Params(),
                      saturday_off: DataFrame | None = None, modal: DataFrame | None = None) -> DataFrame:
     """Full first-round score of each candidate, without neighbour feedback.
@@ -209,10 +232,7 @@ def candidate_scores(matched: DataFrame, normalized: DataFrame, params: Params =
     s = s - F.when((std >= 720) & (std - worked > 15), std).otherwise(0)
     s = s + F.when(complete & F.col("is_night") & b.between(1, 10) & (a < 60),
                    in_curve(b).cast("int")).otherwise(0)
-    s = (s - F.when((a < 0) | (b < 0), PUNCTUAL_ONE_SIDE).otherwise(0)
-         - F.when((a < 0) & (b < 0), PUNCTUAL_BOTH).otherwise(0)
-         + F.when(F.col("is_office") & F.col("sat_off"), OFFICE_SATURDAY_BONUS).otherwise(0))
-    s = s + F.when(F.array_contains("modal", F.col("shift_code")), WEEKLY_MODAL_BONUS).otherwise(0)
+    s = s + habitual_points()
     s = s + F.when(complete & (s > 499), 10).otherwise(0)
     return (d.withColumn("worked", worked).withColumn("score", s.cast("int"))
             .drop("sat_off", "modal"))

@@ -6,9 +6,9 @@ Steps, each a DataFrame operator:
 1. punches are cleaned, repeated swipes flagged and reduced to one row per
    (employee, work date, axis minute);
 2. the work set is every unlocked employee-day of the window that has a
-   punch or an approved roster row (of the employees given, for incremental
-   runs: a day's shift depends on the days beside it, so an employee's days
-   are always decided together);
+   punch or an approved roster row (for incremental runs, of the runs of days
+   given: a day's shift depends on the days beside it, so unbroken runs are
+   always decided together);
 3. days whose shift an approved roster fixes are pinned; every other
    punched day gets its shift from the greedy assignment, bounded by the
    punches of pinned neighbours;
@@ -46,12 +46,12 @@ def window_filter(df: DataFrame, p: Params, col: str = "work_date") -> DataFrame
 
 
 def work_set(t: Tables, minutes: DataFrame, pinned: DataFrame, p: Params,
-             staff: DataFrame | None = None) -> DataFrame:
+             only: DataFrame | None = None) -> DataFrame:
     """Unlocked employee-days to process: every day of the window with a punch
-    on the date or a pinned shift, of ``staff`` (default: everyone)."""
+    on the date or a pinned shift, among the days ``only``, if given."""
     days = minutes.where("own").select(*DAY).unionByName(pinned.select(*DAY))
-    if staff is not None:
-        days = days.join(staff, "employee_id", "left_semi")
+    if only is not None:
+        days = days.join(only.select(*DAY), DAY, "left_semi")
     return window_filter(days, p).distinct().join(t.locks.select(*DAY), DAY, "left_anti")
 
 
@@ -64,21 +64,23 @@ def prepared_minutes(t: Tables, p: Params, staff: DataFrame | None = None) -> Da
     Only punches near the window are read, the condition reaching the scan,
     and only those of ``staff``, if given."""
     raw = t.punches
-    if p.window_start is not None:
-        raw = raw.where(F.col("ts") >= F.lit(p.window_start - timedelta(days=REACH_DAYS)).cast("timestamp_ntz"))
-    if p.window_end is not None:
-        raw = raw.where(F.col("ts") < F.lit(p.window_end + timedelta(days=REACH_DAYS + 1)).cast("timestamp_ntz"))
+    near = [F.col("ts")] + [F.col(c) for c in raw.columns if c == "work_date"]  # the date of tables in dated folders
+    for c in near:
+        if p.window_start is not None:
+            raw = raw.where(c >= F.lit(p.window_start - timedelta(days=REACH_DAYS)).cast(raw.select(c).schema[0].dataType))
+        if p.window_end is not None:
+            raw = raw.where(c < F.lit(p.window_end + timedelta(days=REACH_DAYS + 1)).cast(raw.select(c).schema[0].dataType))
     people = t.employees if staff is None else t.employees.join(staff, "employee_id", "left_semi")
     clean = punches.clean_punches(raw, t.devices, people, p)
     return punches.punch_minutes(punches.mark_debounced(clean, p))
 
 
-def known_periods(t: Tables, p: Params, minutes: DataFrame, staff: DataFrame | None = None) -> DataFrame:
+def known_periods(t: Tables, p: Params, minutes: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Attendance of every day with a known shift, locked ones too, in which
     no punch serves two days (with the shift's end ``we``)."""
     pinned = matching.pin_known_shifts(t.rosters, t.shifts, t.employees, t.org_units, t.leave_records)
-    if staff is not None:
-        pinned = pinned.join(staff, "employee_id", "left_semi")
+    if only is not None:
+        pinned = pinned.join(only.select(*DAY), DAY, "left_semi")
     known = matching.known_days(window_filter(pinned, p).select(*DAY, "shift_id"), t.shifts)
     stamps = minutes.where("own").select("employee_id", F.explode(F.array("first_ts", "last_ts")).alias("ts")).distinct()
     edges = neighbours.reconcile_day_edges(known, matching.match_known_in(known, minutes, p), stamps, p)
@@ -86,7 +88,7 @@ def known_periods(t: Tables, p: Params, minutes: DataFrame, staff: DataFrame | N
 
 
 def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
-                    staff: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(schedule, processed): the shift of every processed day, pinned or
     detected (employee_id, work_date, shift_id, shift_code, detected,
     in_ts, out_ts, day_type), and the processed days.  Detected days carry
@@ -95,7 +97,7 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
     normalized = shifts.normalize_shifts(t.shifts)
     pinned_all = matching.pin_known_shifts(t.rosters, t.shifts, t.employees, t.org_units,
                                            t.leave_records)
-    todo = work_set(t, minutes, pinned_all, p, staff)
+    todo = work_set(t, minutes, pinned_all, p, only)
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
     saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)

@@ -8,7 +8,8 @@ Results live as snapshots under the cluster's shared folder
 * ``rosters``: the stored roster merged with the detected schedule;
 * ``attendance``: stored attendance merged with the run's periods;
 * ``late_early``, ``overtime``, ``night_hours``: the calculator's ledgers;
-* ``pending``: the recompute queue left after an incremental run.
+* ``queue``: every day ever queued for recomputing, with the time it was done;
+* ``locks``: the locks with those that closing a pay period added.
 
 A run only ever adds snapshots; the newest complete one is the table.
 """
@@ -17,10 +18,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import datetime
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftwise import sinks
@@ -55,19 +57,57 @@ def save(spark: SparkSession, location: str, table: str, df: DataFrame) -> DataF
     return sinks.write_snapshot(spark, df, store_name(location, table))
 
 
-def whole_window(spark: SparkSession, t: Tables, p: Params, location: str) -> Params:
-    """``p`` with the window of all days that the tables, the queue and the
-    stored attendance hold.
+def queue_log(spark: SparkSession, t: Tables, location: str) -> DataFrame:
+    """The recompute queue that all jobs share: the rows of the source table, new ones
+    included, and those that jobs added, with ``done_at`` once they are recomputed."""
+    source = t.pending.withColumn("done_at", F.lit(None).cast("timestamp_ntz"))
+    log = stored(spark, location, "queue", source.schema)
+    if log is None:
+        return source
+    seen = log.select(*[F.col(c).alias(f"_{c}") for c in t.pending.columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in t.pending.columns])
+    return log.unionByName(source.join(seen, same, "left_anti"))
+
+
+def enqueue(spark: SparkSession, t: Tables, location: str, rows: DataFrame) -> None:
+    """Adds rows (employee_id, work_date, queued_at, reason) to the shared queue."""
+    save(spark, location, "queue", queue_log(spark, t, location).unionByName(
+        rows.select(*t.pending.columns).withColumn("done_at", F.lit(None).cast("timestamp_ntz"))))
+
+
+def runs_of_days(days: DataFrame, around: DataFrame) -> DataFrame:
+    """All dates of the unbroken runs of ``around`` and ``days`` that hold one of ``days``.
+
+    A day's shift depends on the days beside it, so such runs are decided together."""
+    asked = days.select(*DAY).distinct().withColumn("asked", F.lit(True))
+    dates = around.select(*DAY).join(asked.select("employee_id").distinct(), "employee_id", "left_semi").distinct()
+    dates = dates.join(asked, DAY, "full_outer")
+    order = Window.partitionBy("employee_id").orderBy("work_date")
+    dates = dates.withColumn("run", F.date_sub("work_date", F.row_number().over(order).cast("int")))
+    return (dates.withColumn("hit", F.max("asked").over(Window.partitionBy("employee_id", "run"))).where("hit")
+            .select(*DAY))
+
+
+def current_locks(spark: SparkSession, t: Tables, location: str) -> DataFrame:
+    """Locks of the source table and those that closing a period added."""
+    now = stored(spark, location, "locks", t.locks.schema)
+    return t.locks if now is None else now.unionByName(t.locks.join(now.select(*DAY), DAY, "left_anti"))
+
 
-    Clock faults don't stretch it: punches before ``valid_since`` or over a
-    day after their arrival."""
+def plausible(p: Params) -> Column:
+    """Punches whose clock can be right: not before ``valid_since``, nor over a day after their arrival."""
     ts = F.col("ts")
-    real = (ts >= F.lit(p.valid_since).cast("timestamp_ntz")) & (
+    return (ts >= F.lit(p.valid_since).cast("timestamp_ntz")) & (
         F.col("received_at").isNull() | (F.to_date(ts) <= F.date_add(F.to_date("received_at"), 1)))
-    dates = [t.punches.where(real).select(F.to_date(ts).alias("work_date")), t.rosters.select("work_date")]
-    for queue in (t.pending, stored(spark, location, "pending", t.pending.schema)):
-        if queue is not None:  # the day before a queued one is recomputed too
-            dates += [queue.select("work_date"), queue.select(F.date_sub("work_date", 1).alias("work_date"))]
+
+
+def whole_window(spark: SparkSession, t: Tables, p: Params, location: str) -> Params:
+    """``p`` with the window of all days that the tables and the stored attendance hold.
+
+    Clock faults don't stretch it."""
+    dates = [t.punches.where(plausible(p)).select(F.to_date("ts").alias("work_date")), t.rosters.select("work_date")]
+    # The day before a queued one is recomputed too.
+    dates += [t.pending.select("work_date"), t.pending.select(F.date_sub("work_date", 1).alias("work_date"))]
     attendance = stored(spark, location, "attendance", ATTENDANCE_SCHEMA)
     if attendance is not None:
         dates.append(attendance.select("work_date"))
@@ -77,19 +117,18 @@ def whole_window(spark: SparkSession, t: Tables, p: Params, location: str) -> Pa
 
 
 def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
-                 staff: DataFrame | None = None,
-                 extra: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Runs the detector over the window's days of ``staff`` (default:
-    everyone) and merges its results; returns (merged attendance, processed
-    days).  ``extra`` days count as processed even if nothing is left of them,
-    so their stored periods go."""
+                 days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Runs the detector over ``days`` (default: all days of the window) and merges
+    its results; returns (merged attendance, processed days).  Each of ``days`` counts
+    as processed even if nothing is left of it, so its stored periods go."""
+    staff = None if days is None else days.select("employee_id").distinct()
     # The minute rows feed both the assignment and the attendance; the run
     # writes eagerly, so they are kept for its duration and then released.
     minutes = detector.prepared_minutes(t, p, staff).persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = save(spark, location, "known_periods", detector.known_periods(t, p, minutes, staff))
-    schedule, todo = detector.detect_schedule(t, p, minutes, fixed, staff)
+    fixed = save(spark, location, "known_periods", detector.known_periods(t, p, minutes, days))
+    schedule, todo = detector.detect_schedule(t, p, minutes, fixed, days)
     schedule = save(spark, location, "detected_schedule", schedule)
-    processed = todo if extra is None else todo.unionByName(detector.window_filter(extra.select(*DAY), p))
+    processed = todo if days is None else todo.unionByName(days.select(*DAY).join(t.locks.select(*DAY), DAY, "left_anti"))
     processed = save(spark, location, "processed_days", processed.distinct())
 
     roster_now = stored(spark, location, "rosters", "employee_id string, work_date date, "
@@ -152,21 +191,44 @@ def latest_attendance(spark: SparkSession, t: Tables, p: Params, location: str)
     return att
 
 
+def recompute_attendance(spark: SparkSession, t: Tables, p: Params, location: str,
+                         days: DataFrame) -> tuple[DataFrame, DataFrame, Params] | None:
+    """Decides ``days`` and the unbroken runs of days around them anew.
+
+    Only punches near those runs are read.  Returns the merged attendance, the
+    processed days and the run's window; None without days."""
+    # Frozen days keep out of the stored attendance, but bound the days beside them.
+    around = t.rosters.where("approved or date_status = 3").select(*DAY)
+    attendance = stored(spark, location, "attendance", ATTENDANCE_SCHEMA)
+    if attendance is not None:
+        around = around.unionByName(attendance.select(*DAY))
+    days = save(spark, location, "recomputed_days", runs_of_days(days, around))
+    lo, hi = days.agg(F.min("work_date"), F.max("work_date")).first()
+    if lo is None:
+        return None
+    p = p.with_(window_start=lo, window_end=hi)
+    return *detector_run(spark, t, p, location, days), p
+
+
 def incremental_run(spark: SparkSession, t: Tables, p: Params, location: str) -> DataFrame:
     """Recomputes the queued days and the day before each (not before hire,
-    not locked), merges attendance and ledgers, and writes the queue left
-    over.  Returns the merged attendance rows of the queued days.
+    not locked), merges attendance and ledgers, and marks the queue's rows as
+    done.  Returns the merged attendance rows of the queued days.
 
-    The queue is the one that the last run left, else the source table.  An
-    empty store is filled by a full run first, so what it holds is always
-    complete.  All days of an employee with a queued day are decided anew: the
-    result equals a full run's."""
+    An empty store is filled by a full run first, so what it holds is always
+    complete, and the result equals a full run's."""
     latest_attendance(spark, t, p, location)
-    queue = stored(spark, location, "pending", t.pending.schema)
-    queue = t.pending if queue is None else queue
+    log = queue_log(spark, t, location)
     days = save(spark, location, "queued_days", scope.exclude_locked_days(
-        scope.expand_pending_days(queue, t.employees), t.locks))
-    attendance, processed = detector_run(spark, t, p, location, days.select("employee_id").distinct(), days)
-    calculator_run(spark, t, p, location, attendance.join(processed, DAY, "left_semi"), processed)
-    save(spark, location, "pending", scope.remaining_pending(queue, t.employees, p))
+        scope.expand_pending_days(log.where("done_at is null"), t.employees), t.locks))
+    done = recompute_attendance(spark, t, p, location, days)
+    if done is None:
+        attendance = latest_attendance(spark, t, p, location)
+    else:
+        attendance, processed, window = done
+        calculator_run(spark, t, window, location, attendance.join(processed, DAY, "left_semi"), processed)
+    listed = t.employees.select("employee_id").distinct().withColumn("_listed", F.lit(True))
+    now = F.lit(datetime.now()).cast("timestamp_ntz")
+    save(spark, location, "queue", log.join(listed, "employee_id", "left").withColumn(
+        "done_at", F.coalesce("done_at", F.when(F.col("_listed"), now))).select(*log.columns))
     return attendance.join(days, DAY, "left_semi")

@@ -17,8 +17,6 @@ only the dirty employees.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ def stream_attendance(spark: SparkSession, source: str, location: str, store: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = (batch.withColumn("employee_id", clean_id("employee_id"))
-               .where(F.col("employee_id").isNotNull() & (F.col("ts") >= F.lit(params.valid_since).cast("timestamp_ntz")))
+               .where(F.col("employee_id").isNotNull() & runs.plausible(params))
                .dropDuplicates(["punch_id"]).withColumn("work_date", F.to_date("ts")))
         prior = read_batches(spark, feed_path, feed_schema, before=batch_id)
         if prior is not None:
@@ -61,23 +59,9 @@ def stream_attendance(spark: SparkSession, source: str, location: str, store: st
         write_batch(new.select(*feed_schema.fieldNames()), feed_path, batch_id, ["work_date"])
         mine = spark.read.schema(feed_schema).parquet(f"{feed_path}/batch_id={batch_id}")
         t = Tables(spark, location)
-        dirty = dirty_days(mine, t.locks).persist()
-        bounds = dirty.agg(F.min("work_date"), F.max("work_date")).first()
-        if bounds[0] is None:
-            dirty.unpersist()
-            return
-        # The window follows the feed: the days that a batch touches, with
-        # enough days around them to decide runs of days together.
-        around = timedelta(days=params.max_window_days)
-        lo, hi = bounds[0] - around, bounds[1] + around
-        window = params.with_(window_start=lo, window_end=hi)
-        feed = read_batches(spark, feed_path, feed_schema)
-        t.__dict__["punches"] = (feed.where(F.col("work_date").between(F.lit(lo), F.lit(hi)))
-                                 .join(dirty.select("employee_id").distinct(), "employee_id",
-                                       "left_semi")
-                                 .drop("work_date"))
-        runs.detector_run(spark, t, window, store, dirty.select("employee_id").distinct(), dirty)
-        dirty.unpersist()
+        days = sinks.write_snapshot(spark, dirty_days(mine, t.locks), runs.store_name(store, "dirty_days"))
+        t.__dict__["punches"] = read_batches(spark, feed_path, feed_schema)
+        runs.recompute_attendance(spark, t, params, store, days)
 
     stream = punch_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
