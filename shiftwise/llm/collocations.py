@@ -111,43 +111,43 @@ class Block:
                      for length in range(1, lengths + 1)]  # one bit for each of a bucket's keys in order
 
     def levels(self):
-        """Yields, for each length, the rows where phrases start, the phrases' keys and
-        which of them are frequent (None for the length to be counted).
+        """Yields, for each length, the rows where frequent phrases start and the phrases'
+        numbers; for the length still to be counted, all rows and the phrases' keys.
 
         Phrases that are not frequent are dropped before the next word joins."""
         rows, hashes = np.arange(len(self.words)), self.hash[self.words]
         for length in range(1, len(self.kept) + 2):
             keys = ((hashes & np.uint64(0xFFFFFF)) % self.buckets << np.uint64(40)) | hashes >> np.uint64(24)
             if length > len(self.kept):
-                yield rows, keys, None
+                yield rows, keys
                 break
-            frequent = self.is_kept(keys, length)
-            yield rows, keys, frequent
+            kept = self.kept_keys(keys, length)
+            number = np.searchsorted(kept, keys)
+            frequent = np.append(kept, np.uint64(2**64 - 1))[number] == keys
             rows, hashes = rows[frequent], hashes[frequent]
+            yield rows, number[frequent]
             # Rows are sorted by piece and position, so a phrase's partner, the next word of the piece, is the next row.
             partner = np.minimum(rows + length, len(self.words) - 1)
             joined = (partner == rows + length) & (self.piece[partner] == self.piece[rows])
             rows, partner = rows[joined], partner[joined]
             hashes = (hashes[joined] ^ (hashes[joined] >> np.uint64(29))) * _MIX + self.hash[self.words[partner]]
 
-    def is_kept(self, keys: np.ndarray, length: int) -> np.ndarray:
+    def kept_keys(self, keys: np.ndarray, length: int) -> np.ndarray:
         distinct = np.unique(keys)
         sizes = np.unique(distinct >> np.uint64(40), return_counts=True)[1]
         bits = [np.unpackbits(b, count=n) for b, n in zip(self.kept[length - 1], sizes)]
-        kept = distinct[np.concatenate(bits).astype(bool)] if bits else distinct
-        if not len(kept):
-            return np.zeros(len(keys), dtype=bool)
-        return kept[np.minimum(np.searchsorted(kept, keys), len(kept) - 1)] == keys
-
-    def phrases(self, rows: np.ndarray, keys: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
-        """The phrases that start at ``rows``, each once, and their numbers."""
-        _, first, groups, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        words = np.stack([self.words[rows + k] for k in range(length)])
-        if (words != words[:, first[groups]]).any():  # two phrases share a key
-            words, counts = np.unique(words, axis=1, return_counts=True)
-        else:
-            words = words[:, first]
-        parts = [self.vocabulary.take(pa.array(w)) for w in words]
+        return distinct[np.concatenate(bits).astype(bool)] if bits else distinct[:0]
+
+    def phrases(self, rows: np.ndarray, numbers: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+        """The phrases that start at ``rows``, each once, and how often they do."""
+        counts = np.bincount(numbers)
+        some = np.zeros(len(counts), dtype=np.int64)
+        some[numbers] = rows  # a row of each phrase
+        words = [self.words[rows + k] for k in range(length)]
+        spelt = [self.words[some + k] for k in range(length)]
+        if any((w != s[numbers]).any() for w, s in zip(words, spelt)):  # two phrases share a key
+            spelt, counts = np.unique(np.stack(words), axis=1, return_counts=True)
+        parts = [self.vocabulary.take(pa.array(w)) for w in spelt]
         return (parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")), counts
 
 
@@ -161,7 +161,7 @@ def frequent_groups(relation: DataFrame, lengths: int, buckets: int, min_count:
         for b in batches:
             for i in range(b.num_rows):
                 block = Block(b, i, lengths, buckets)
-                *_, (_, keys, _) = block.levels()
+                *_, (_, keys) = block.levels()
                 keys, counts = np.unique(keys, return_counts=True)
                 counts = np.minimum(counts, min_count).astype(enough)
                 # Within a bucket 5 bytes of the key differ.
@@ -200,9 +200,9 @@ def spell_frequent(relation: DataFrame, lengths: int, buckets: int, min_count: i
         for b in batches:
             for i in range(b.num_rows):
                 block = Block(b, i, lengths, buckets)
-                for length, (rows, keys, frequent) in zip(range(1, lengths + 1), block.levels()):
-                    if frequent.any():
-                        spelt, counts = block.phrases(rows[frequent], keys[frequent], length)
+                for length, (rows, numbers) in zip(range(1, lengths + 1), block.levels()):
+                    if len(rows):
+                        spelt, counts = block.phrases(rows, numbers, length)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([block.lang] * len(spelt)), spelt, pa.array(np.full(len(spelt), length, dtype=np.int32)),
                              pa.array(counts)], ["lang", "phrase", "words", "n"])

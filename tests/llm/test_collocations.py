@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from shiftwise.llm import collocations
 
 from .rows import no_documents, odd_documents
@@ -54,3 +57,11 @@ def test_odd_documents(spark):
     found = set(map(tuple, collocations.collocations(docs).collect()))
     assert found == plain_collocations([(d["text"], d["lang"]) for d in docs.collect()], 3, 10)
     assert collocations.collocations(no_documents(spark)).count() == 0
+
+
+def test_phrases_that_share_a_key_stay_apart():
+    block = collocations.Block.__new__(collocations.Block)
+    block.words, block.vocabulary = np.array([0, 1, 2, 1, 0, 1]), pa.array(["a", "b", "c"])
+    for numbers, expected in (([0, 1, 0], {"a b": 2, "c b": 1}), ([0, 0, 0], {"a b": 2, "c b": 1})):
+        phrases, counts = block.phrases(np.array([0, 2, 4]), np.array(numbers), 2)
+        assert dict(zip(phrases.to_pylist(), counts.tolist())) == expected
