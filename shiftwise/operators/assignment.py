@@ -162,12 +162,15 @@ def score(in_m, out_m, s, p: Params, ctx=None) -> tuple[int, int]:
     return sc, worked
 
 
-def best_candidate(punches, shifts, p: Params, lo=None, hi=None, ctx=None):
-    """Top candidate of a day: the greatest (score, std, code, office)."""
+def best_candidate(punches, shifts, p: Params, lo=None, hi=None, ctx=None, points=None):
+    """Top candidate of a day: the greatest (score, std, code, office).  ``points``
+    of the day's shifts (by code and office flag) are added to their scores."""
     best = None
     for s in shifts:
         in_m, in_us, out_m, out_us = match(punches, s, p, lo, hi)
         sc, worked = score(in_m, out_m, s, p, ctx)
+        if points:
+            sc += points.get((s["shift_code"], s["is_office"]), 0)
         key = (sc, s["std_min"], s["shift_code"], s["is_office"])
         if best is None or key > best[0]:
             best = (key, s, in_us, out_us, sc, worked)
@@ -208,7 +211,7 @@ def _greedy(days: list, shifts: list, p: Params, settled: list, excluded: list,
             allowed = [s for s in shifts
                        if excluded[i] is None or (s["shift_code"], s["is_office"]) != excluded[i]]
             best[i] = best_candidate(days[i], allowed or shifts, p, lo, hi,
-                                     ctx[i] if ctx is not None else None)
+                                     ctx[i][:2] if ctx is not None else None, ctx[i][2] if ctx is not None else None)
         dirty = set()
         top = max(best[i][4] for i in range(n) if settled[i] is None)
         for i in range(n):
@@ -229,7 +232,8 @@ def assign_run(days: list, shifts: list, p: Params, ctx: list | None = None,
     """Greedy assignment over one run of consecutive dates.
 
     ``days`` is a date-ordered list of punch lists, ``ctx`` the days' scoring
-    context and ``preset`` the days settled beforehand (None for open days).
+    context (Saturdays off, modal codes, points) and ``preset`` the days settled
+    beforehand (None for open days).
     Returns, per day, the settled (shift, in_us, out_us, score, worked,
     round).
     """
@@ -320,7 +324,8 @@ def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.Da
     pdf = pdf.sort_values("work_date")
     n = len(pdf)
     lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
-    ctx = [(bool(so), set(md)) for so, md in zip(pdf["sat_off"], pdf["modal"])]
+    ctx = [(bool(so), set(md), None if pt is None else {(x["shift_code"], x["is_office"]): x["points"] for x in pt})
+           for so, md, pt in zip(pdf["sat_off"], pdf["modal"], pdf["points"])]
     preset = [
         ({"shift_code": None, "is_office": False, "we": int(we)},
          None if pd.isna(fi) else int(fi), None if pd.isna(fo) else int(fo), 0, 0, 0)
@@ -361,15 +366,18 @@ def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.Da
 
 def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Params(),
                   reassign_passes: int = 0, saturday_off: DataFrame | None = None,
-                  modal: DataFrame | None = None, fixed: DataFrame | None = None) -> DataFrame:
+                  modal: DataFrame | None = None, fixed: DataFrame | None = None,
+                  points: DataFrame | None = None) -> DataFrame:
     """Greedy shift of every punched day, with its in, out, score, worked
     minutes, the round that settled it and the reassignment pass that last
     changed it (0 for none; ``reassign_passes`` passes at most).
 
     ``minutes`` is ``punch_minutes`` over debounced clean punches of the
     days to assign; ``fixed`` days (see ``day_punch_lists``) bound their
-    neighbours and are not in the result.  Only the fixed shift table
-    travels to the workers.
+    neighbours and are not in the result.  ``points`` (employee_id, work_date,
+    shift_code, is_office, points) is what the complete score of a candidate gives
+    it beyond the score computed here; it stays with the candidate when its punches
+    are matched again.  Only the fixed shift table travels to the workers.
     """
     shifts = [r.asDict() for r in shift_definitions(normalized)]
     p = params
@@ -380,6 +388,12 @@ def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Pa
 
     days = scoring.with_context(day_punch_lists(minutes, fixed), saturday_off, modal).withColumn(
         "midnight_us", epoch_us(F.to_timestamp_ntz(F.col("work_date").cast("string"))))
+    if points is None:
+        days = days.withColumn("points", F.lit(None).cast("array<struct<shift_code:string,is_office:boolean,points:int>>"))
+    else:
+        days = days.join(points.groupBy("employee_id", "work_date").agg(
+            F.collect_list(F.struct("shift_code", "is_office", F.col("points").cast("int").alias("points"))).alias("points")),
+            ["employee_id", "work_date"], "left")
     g = days.groupBy("employee_id").applyInPandas(run, ASSIGNED_SCHEMA)
     return g.select("employee_id", "work_date", "shift_code", "is_office",
                     from_epoch_us("in_us").alias("in_ts"), from_epoch_us("out_us").alias("out_ts"),

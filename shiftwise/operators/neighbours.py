@@ -160,6 +160,36 @@ def apply_manual_times(periods: DataFrame, known: DataFrame, minutes: DataFrame,
         in_fixed.alias("in_fixed"), out_fixed.alias("out_fixed"))
 
 
+def widen_to_outer_punches(assigned: DataFrame, minutes: DataFrame, params: Params = Params()) -> DataFrame:
+    """Days with a decided shift, their times moved out to the first and last punch that is theirs.
+
+    ``assigned`` has in_ts, out_ts, the shift's edges ws and we, and ``fixed`` for days
+    whose times stand.  First arrivals move, up to the departure of the day before;
+    then departures do, up to the next day's new arrival, so no punch serves two days.
+    """
+    p = params
+    win_end = F.col("ws") + F.when(F.col("we") > 1440, min(p.search_after_min, p.night_search_after_min)).otherwise(p.search_after_min)
+    punches = minutes.where("first_kept is not null").select(*DAY, "m", F.col("first_kept").alias("p"))
+
+    def beside(days: DataFrame, step: int, time) -> DataFrame:
+        return days.select("employee_id", F.date_add("work_date", step).alias("work_date"), time.alias("_edge"))
+
+    def outermost(days: DataFrame, edge: DataFrame, within, pick) -> DataFrame:
+        near = (days.where("not fixed").join(edge, DAY, "left").join(punches, DAY)
+                .where(F.col("m").between(F.col("ws") - p.search_before_min, win_end) & within))
+        return days.join(near.groupBy(*DAY).agg(pick("p").alias("_p")), DAY, "left")
+
+    after = F.coalesce(F.col("p") > F.col("_edge"), F.lit(True))
+    d = outermost(assigned, beside(assigned, 1, F.coalesce("out_ts", "in_ts")),
+                  after & (F.col("p") < F.coalesce("out_ts", F.timestamp_add("MINUTE", F.lit(1), F.col("in_ts")))), F.min)
+    d = d.withColumn("in_ts", F.coalesce("_p", "in_ts")).drop("_p")
+    before = F.coalesce(F.col("p") < F.col("_edge"), F.lit(True))
+    long_enough = F.col("m") - minute_of_axis("in_ts", "work_date") >= p.min_span_min
+    d = outermost(d, beside(d, -1, F.coalesce("in_ts", "out_ts")),
+                  before & F.coalesce(long_enough, F.lit(False)) & F.coalesce(F.col("p") > F.col("out_ts"), F.lit(True)), F.max)
+    return d.withColumn("out_ts", F.coalesce("_p", "out_ts")).drop("_p")
+
+
 EDGE_SCHEMA = "employee_id string, work_date date, in_ts timestamp_ntz, out_ts timestamp_ntz"
 
 

@@ -10,8 +10,8 @@ Steps, each a DataFrame operator:
    given: a day's shift depends on the days beside it, so unbroken runs are
    always decided together);
 3. days whose shift an approved roster fixes are pinned; every other
-   punched day gets its shift from the greedy assignment, bounded by the
-   punches of pinned neighbours;
+   punched day gets its shift from the greedy assignment by the complete
+   detection score, bounded by the punches of pinned neighbours;
 4. a detected code becomes the shift row of the date's weekday;
 5. each day takes one period, first arrival to last departure around its
    shift, and its worked minutes and payable hours;
@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
-from shiftwise.operators import assignment, calendar, matching, neighbours, punches, scoring, shifts, worked
+from shiftwise.operators import assignment, calendar, detection, matching, neighbours, punches, scope, scoring, shifts, worked
 from shiftwise.sources import Tables
 
 DAY = ["employee_id", "work_date"]
+CANDIDATE = [*DAY, "shift_code", "is_office"]
 
 
 def window_filter(df: DataFrame, p: Params, col: str = "work_date") -> DataFrame:
@@ -87,6 +88,19 @@ def known_periods(t: Tables, p: Params, minutes: DataFrame, only: DataFrame | No
     return edges.join(known.select(*DAY, "shift_id", "we"), DAY)
 
 
+def complete_scores(t: Tables, p: Params, minutes: DataFrame, matched: DataFrame, normalized: DataFrame,
+                    pinned: DataFrame, fixed: DataFrame) -> DataFrame:
+    """The complete score of every candidate; days with a known shift settle their neighbours."""
+    day = timedelta(days=1)  # the days beside the window have a say
+    around = p if p.window_start is None else p.with_(window_start=p.window_start - day, window_end=p.window_end + day)
+    settled = (matching.known_days(pinned.select(*DAY, "shift_id", "shift_code"), t.shifts).join(fixed.select(*DAY, "in_ts", "out_ts"), DAY, "left")
+               .withColumn("is_night", F.col("we") > 1440))
+    day_types = calendar.classify_days(t.employees, t.rosters, t.holidays, t.status_history, around)
+    facts = detection.day_facts(minutes, matched, settled, day_types, t.leave_records, p)
+    return detection.detection_score(matched, normalized, t.shifts, t.employees, t.rosters, t.habit_profiles, facts,
+                                     scope.maternity_windows(t.status_history, around), p)
+
+
 def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
                     only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(schedule, processed): the shift of every processed day, pinned or
@@ -101,8 +115,13 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
     saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)
+    matched = matching.match_candidate_punches(open_minutes, normalized, p)
+    plain = scoring.candidate_scores(matched, normalized, p, saturday_off, modal)
+    whole = complete_scores(t, p, minutes, matched, normalized, pinned_all, fixed)
+    points = plain.select(*CANDIDATE, F.col("score").alias("_plain")).join(
+        whole.select(*CANDIDATE, "score"), CANDIDATE).select(*CANDIDATE, (F.col("score") - F.col("_plain")).alias("points"))
     assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal,
-                                        fixed.select(*DAY, "in_ts", "out_ts", "we"))
+                                        fixed.select(*DAY, "in_ts", "out_ts", "we"), points)
     detected = shifts.weekday_shift_ids(
         assigned.select(*DAY, "shift_code", "is_office", "in_ts", "out_ts"), t.shifts)
     no_ts = F.lit(None).cast("timestamp_ntz")
