@@ -777,6 +777,20 @@ def build_habit_profiles(spark: SparkSession, location: str) -> DataFrame:
     return habits.build_habit_profiles(att, r.t.employees)
 
 
+def widen_to_outer_punches(spark: SparkSession, location: str) -> DataFrame:
+    """Greedy assignment with each day's times moved out to its first and last punch."""
+    from shiftwise import sinks
+    from shiftwise.operators import assignment
+
+    r = Run(spark, location)
+    day = ["employee_id", "work_date"]
+    assigned = sinks.write_snapshot(spark, assignment.assign_shifts(r.minutes, r.normalized, r.p, 0, *r.context), "assigned_days")
+    by_hand = r.t.attendance.where("manual_edit = 3").select(*day).distinct().withColumn("fixed", F.lit(True))
+    days = (assigned.join(F.broadcast(r.normalized.select("shift_code", "is_office", "ws", "we")), ["shift_code", "is_office"])
+            .join(by_hand, day, "left").withColumn("fixed", F.coalesce("fixed", F.lit(False))))
+    return neighbours.widen_to_outer_punches(days, r.minutes, r.p).select(*day, "shift_code", "is_office", "in_ts", "out_ts", "fixed")
+
+
 def reassign_suspect_days(spark: SparkSession, location: str) -> DataFrame:
     """Greedy assignment followed by up to two reruns, without the current
     shift, of day ranges that leave a punch stranded between them."""

@@ -133,3 +133,32 @@ def deduct_breaks(segments: DataFrame, bands: DataFrame, shifts: DataFrame, dedu
             .select(*DAY, "period", "category", "kind", "range_no", *[F.col(c).cast("int").alias(c) for c in (
                 "from_min", "to_min", "gross_min", "net_min")],
                     (F.floor(F.col("net_min") / params.ot_round_min) * params.ot_round_min / 60.0).cast("double").alias("hours")))
+
+
+# Duty allowances: a table of rules, the first that fits counts.  Null matches everything.
+ALLOWANCE_SCHEMA = ("rule_no int, employee_type_id int, shift_code string, early_over_min int, late_over_min int, "
+                    "hours double, kind int")
+ALLOWANCE_CATEGORY = 0
+
+
+def duty_allowance(facts: DataFrame, employees: DataFrame, shifts: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledger rows of fixed hours for days on which staff arrived early and left late for duty.
+
+    Days whose row of that kind ``ledger`` already keeps get none, so a second run adds nothing.
+    """
+    columns = [c.split()[0] for c in ALLOWANCE_SCHEMA.split(", ")]
+    listed = rules.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_rules"))  # one row
+    d = (facts.groupBy(*DAY, "shift_id").agg(F.min(F.col("in_min") - F.col("start_min")).alias("_in"),
+                                             F.max(F.col("out_min") - F.col("end_min")).alias("_out"))
+         .join(employees.select("employee_id", "employee_type_id"), "employee_id")
+         .join(F.broadcast(shift_axis(shifts).select("shift_id", "shift_code")), "shift_id").crossJoin(F.broadcast(listed)))
+
+    def fits(r: Column) -> Column:
+        return (F.coalesce(r["employee_type_id"] == F.col("employee_type_id"), r["employee_type_id"].isNull())
+                & F.coalesce(r["shift_code"] == F.col("shift_code"), r["shift_code"].isNull())
+                & (-F.col("_in") > r["early_over_min"]) & (F.col("_out") > r["late_over_min"]))
+
+    rows = d.withColumn("_r", F.get(F.filter("_rules", fits), 0)).where("_r is not null").select(
+        *DAY, F.lit(ALLOWANCE_CATEGORY).alias("category"), F.col("_r.kind").alias("kind"), F.col("_r.hours").alias("hours"),
+        F.lit(False).alias("approved"), F.lit(1).alias("status"))
+    return rows.join(ledger.select(*DAY, "category", "kind"), [*DAY, "category", "kind"], "left_anti")

@@ -6,7 +6,9 @@ pairs with its day type's bands through one broadcast equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
@@ -52,12 +54,16 @@ def overtime_by_band(segments: DataFrame, bands: DataFrame, shifts: DataFrame,
     so a break after midnight has its true length) when the break lies
     strictly inside it, floored to the rounding unit; pieces under 0.2 h are dropped.
     """
-    p = params
-    sh = F.broadcast(shift_axis(shifts).select("shift_id", "band_adjust_min",
-                                               F.col("bs").alias("_bs"), F.col("be").alias("_be")))
     b = F.broadcast(bands.select("day_type", "kind", "range_no",
                                  F.col("from_min").alias("_bf"), F.col("to_min").alias("_bt")))
-    j = segments.join(sh, "shift_id", "left").join(b, "day_type")
+    return _split(segments.join(b, "day_type"), shifts, params)
+
+
+def _split(banded: DataFrame, shifts: DataFrame, p: Params) -> DataFrame:
+    """Pieces of segments that each carry one band (kind, range_no, _bf, _bt)."""
+    sh = F.broadcast(shift_axis(shifts).select("shift_id", "band_adjust_min",
+                                               F.col("bs").alias("_bs"), F.col("be").alias("_be")))
+    j = banded.join(sh, "shift_id", "left")
     adj = F.coalesce(F.col("band_adjust_min"), F.lit(0))
     lo = F.greatest(F.col("from_min"), F.col("_bf") + adj)
     hi = F.least(F.col("to_min"), F.col("_bt") + adj)
@@ -72,6 +78,61 @@ def overtime_by_band(segments: DataFrame, bands: DataFrame, shifts: DataFrame,
                     F.col("_hi").cast("int").alias("to_min"), "hours"))
 
 
+# Rules that change the rate bands of matching segments, in order of rule_no.  ``action`` is one of:
+#   move  - bands of ``kind`` and ``range_no`` take the rule's from_min or to_min
+#   add   - the segment gets one more band
+#   only  - of the segment's bands, those of ``kind`` remain
+#   delay - the segment starts at from_min at the earliest
+# A null match column (employee_type_id, shift_code, day_type, category) matches everything.
+BAND_RULE_SCHEMA = ("rule_no int, action string, employee_type_id int, shift_code string, day_type int, category int, "
+                    "kind int, range_no int, from_min int, to_min int")
+_MATCHED = ("employee_type_id", "shift_code", "day_type", "category")
+
+
+def override_bands(segments: DataFrame, bands: DataFrame, rules: DataFrame) -> DataFrame:
+    """Segments with each of their rate bands (kind, range_no, _bf, _bt) after a site's rules.
+
+    Segments carry ``employee_type_id`` and ``shift_code``.  Rules and bands are small
+    tables: each comes as one array a segment, so nothing is shuffled for them.
+    """
+    names = [c.split()[0] for c in BAND_RULE_SCHEMA.split(", ")]
+    listed = rules.agg(F.sort_array(F.collect_list(F.struct(*names))).alias("_rules"))  # one row
+    by_day = bands.groupBy("day_type").agg(F.collect_list(F.struct(
+        "kind", "range_no", F.col("from_min").alias("bf"), F.col("to_min").alias("bt"))).alias("_bands"))
+
+    def fits(r: Column) -> Column:
+        return reduce(lambda a, b: a & b, [r[c].isNull() | F.coalesce(r[c] == F.col(c), F.lit(False)) for c in _MATCHED])
+
+    def of(action: str) -> Column:
+        return F.filter("_hits", lambda r: r["action"] == action)
+
+    def band(kind: Column, number: Column, start: Column, end: Column) -> Column:
+        return F.struct(kind.alias("kind"), number.alias("range_no"), start.alias("bf"), end.alias("bt"))
+
+    def edge(b: Column, name: str, rule_name: str) -> Column:
+        """The last rule's edge for a band, else its own."""
+        return F.aggregate("_moves", b[name], lambda edge, r: F.when(
+            (r["kind"].isNull() | (r["kind"] == b["kind"])) & (r["range_no"].isNull() | (r["range_no"] == b["range_no"])),
+            F.coalesce(r[rule_name], edge)).otherwise(edge))
+
+    d = (segments.crossJoin(F.broadcast(listed)).join(F.broadcast(by_day), "day_type", "left")
+         .withColumn("_hits", F.filter("_rules", fits)).withColumn("_moves", of("move")).withColumn("_only", of("only")))
+    d = d.withColumn("from_min", F.greatest("from_min", F.array_max(F.transform(of("delay"), lambda r: r["from_min"]))))
+    moved = F.transform(F.coalesce("_bands", F.array().cast("array<struct<kind:int,range_no:int,bf:int,bt:int>>")),
+                        lambda b: band(b["kind"], b["range_no"], edge(b, "bf", "from_min"), edge(b, "bt", "to_min")))
+    added = F.transform(of("add"), lambda r: band(r["kind"], r["range_no"], r["from_min"], r["to_min"]))
+    d = d.withColumn("_bands", F.concat(moved, added))
+    kept = F.filter("_bands", lambda b: (F.size("_only") == 0) | F.exists("_only", lambda r: r["kind"] == b["kind"]))
+    return (d.withColumn("_band", F.explode(kept)).where("to_min > from_min")
+            .select(*segments.columns, "_band.kind", "_band.range_no", F.col("_band.bf").alias("_bf"), F.col("_band.bt").alias("_bt")))
+
+
+def overtime_by_site_bands(segments: DataFrame, bands: DataFrame, shifts: DataFrame, rules: DataFrame,
+                           params: Params) -> DataFrame:
+    """``overtime_by_band`` with a site's changes to the bands."""
+    return _split(override_bands(segments, bands, rules), shifts, params)
+
+
 def night_hours(periods: DataFrame, shifts: DataFrame, params: Params) -> DataFrame:
     """Hours inside the night window on complete overnight-shift days.
 

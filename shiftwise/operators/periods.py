@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.config import Params
+from shiftwise.functions import minute_of_axis
 from shiftwise.operators.worked import leave_flags
 
 DAY = ["employee_id", "work_date"]
@@ -184,9 +185,7 @@ def slot_fold(ps: Column, slots: Column) -> Column:
     previous slot's last punch count.  In: the earliest from ``lead``
     minutes before the start to the midpoint.  Out: the latest in the second
     half, else the earliest past the end up to ``stop``, else the latest
-    after the in up to ``stop``.  A slot whose in has no out while the
-    previous slot lacks its out gives its in to the previous slot as the
-    out.  A slot that is off stays empty.
+    after the in up to ``stop``.  A slot that is off stays empty.
     """
     null_t = F.lit(None).cast("timestamp_ntz")
     null_i = F.lit(None).cast("int")
@@ -212,32 +211,100 @@ def slot_fold(ps: Column, slots: Column) -> Column:
 
     def step(acc, sl):
         def place(res):
-            n = F.size(acc["periods"])
-            prev = F.when(n > 0, F.element_at(acc["periods"], -1))
-            hand_over = (n > 0) & prev["in_ts"].isNotNull() & prev["out_ts"].isNull() \
-                & res["in_ts"].isNotNull() & res["out_ts"].isNull()
-            head = F.slice(acc["periods"], 1, F.greatest(n - 1, F.lit(0)))
-            moved = F.concat(head, F.array(
-                _period(prev["in_m"], prev["in_ts"], res["in_m"], res["in_ts"]), empty))
-            periods = F.when(hand_over, moved).otherwise(F.concat(acc["periods"], F.array(res)))
             return F.struct(F.coalesce(res["out_ts"], res["in_ts"], acc["after"]).alias("after"),
-                            periods.alias("periods"))
+                            F.concat(acc["periods"], F.array(res)).alias("periods"))
 
         return _let(match(acc, sl), place)
 
     return F.aggregate(slots, init, step, lambda acc: acc["periods"])
 
 
+SLOTS = ("morning", "afternoon", "overtime")
+LAST_HOUR = 60
+
+
+def repaired_slots(slots: Column, ps: Column, ends: list[Column], fixed: Column | None = None) -> Column:
+    """Moves punches between a day's slots where one lacks an in or an out.
+
+    ``slots`` is the array of periods, ``ps`` the day's punches, ``ends`` the minutes
+    at which the slots end and ``fixed`` a map of periods that a supervisor fixed.
+    The repairs follow each other.
+    """
+    def first_between(low: Column, high: Column) -> Column:
+        return F.array_min(F.filter(ps, lambda p: (p["f"] > low) & (p["f"] < high)))
+
+    def last_between(low: Column, high: Column) -> Column:
+        return F.array_max(F.filter(ps, lambda p: (p["l"] > low) & (p["l"] < high)))
+
+    def came(x: Column) -> tuple[Column, Column]:
+        return x["in_m"], x["in_ts"]
+
+    def left(x: Column) -> tuple[Column, Column]:
+        return x["out_m"], x["out_ts"]
+
+    def has(x: Column, in_: bool, out: bool) -> Column:
+        return (x["in_ts"].isNotNull() == in_) & (x["out_ts"].isNotNull() == out)
+
+    def but(s: Column, changed: dict[int, Column]) -> Column:
+        return F.array(*[changed.get(i, F.get(s, F.lit(i))) for i in range(len(SLOTS))])
+
+    empty = _period(*[F.lit(None)] * 4)
+
+    def spare_punch(i: int):
+        """The next slot has a punch to spare: its in was this slot's out."""
+        def repair(s: Column) -> Column:
+            x, y = F.get(s, F.lit(i)), F.get(s, F.lit(i + 1))
+            return _let(first_between(y["in_ts"], y["out_ts"]), lambda p: F.when(
+                has(x, True, False) & has(y, True, True) & p["f"].isNotNull(),
+                but(s, {i: _period(*came(x), *came(y)), i + 1: _period(p["m"], p["f"], *left(y))})).otherwise(s))
+        return repair
+
+    def stand(s: Column) -> Column:
+        return F.transform(s, lambda x, i: F.coalesce(F.try_element_at(fixed, i), x))
+
+    def afternoon_out(s: Column) -> Column:
+        x, y = F.get(s, F.lit(1)), F.get(s, F.lit(2))
+        return _let(last_between(x["in_ts"], y["in_ts"]), lambda p: F.when(
+            has(x, True, False) & p["l"].isNotNull(), but(s, {1: _period(*came(x), p["m"], p["l"])})).otherwise(s))
+
+    def two_ins(i: int):
+        """The second of two ins in a row was an out."""
+        def repair(s: Column) -> Column:
+            x, y = F.get(s, F.lit(i)), F.get(s, F.lit(i + 1))
+            return F.when(has(x, True, False) & has(y, True, False),
+                          but(s, {i: _period(*came(x), *came(y)), i + 1: empty})).otherwise(s)
+        return repair
+
+    def two_outs(i: int):
+        """The first of two outs in a row was an in, if the second ends its slot."""
+        def repair(s: Column) -> Column:
+            x, y = F.get(s, F.lit(i)), F.get(s, F.lit(i + 1))
+            return F.when(has(x, False, True) & has(y, False, True) & (y["out_m"] >= ends[i + 1] - LAST_HOUR),
+                          but(s, {i: empty, i + 1: _period(*left(x), *left(y))})).otherwise(s)
+        return repair
+
+    def afternoon_in(s: Column) -> Column:
+        x, y = F.get(s, F.lit(0)), F.get(s, F.lit(1))
+        return _let(first_between(F.coalesce(x["out_ts"], x["in_ts"]), y["out_ts"]), lambda p: F.when(
+            has(y, False, True) & p["f"].isNotNull(), but(s, {1: _period(p["m"], p["f"], *left(y))})).otherwise(s))
+
+    steps = [spare_punch(0), spare_punch(1), *([stand] if fixed is not None else []), afternoon_out,
+             two_ins(0), two_ins(1), two_outs(0), two_outs(1), afternoon_in]
+    for step in steps:
+        slots = _let(slots, step)
+    return slots
+
+
 def slot_punches(days: DataFrame, minutes: DataFrame, leave: DataFrame,
-                 params: Params = Params()) -> DataFrame:
+                 params: Params = Params(), fixed: DataFrame | None = None) -> DataFrame:
     """Morning [ws, bs], afternoon [be, we] and overtime slots from all
     punches of the day (not debounced).
 
     Outs stop at the break's middle (morning), halfway from the end to the
-    overtime window (afternoon) and the search window's end.  Then, in
-    order: a slot's lone in becomes the previous slot's missing out; an
-    empty overtime slot is dropped.  Days without a break have one regular
-    slot [ws, we].
+    overtime window (afternoon) and the search window's end.  Then punches
+    move between slots that lack one (``repaired_slots``), and empty slots are
+    dropped.  Days without a break have one regular slot [ws, we].  ``fixed``
+    periods (employee_id, work_date, period, in_ts, out_ts) stand as they are.
     """
     p = params
     d = day_punches(days, minutes, params, kept=False)
@@ -260,5 +327,11 @@ def slot_punches(days: DataFrame, minutes: DataFrame, leave: DataFrame,
                  stop2.alias("stop"), has_break.alias("on")),
         F.struct(ot_s.alias("s"), ot_e.alias("e"), F.lit(OVERTIME_LEAD).alias("lead"),
                  win_end.alias("stop"), (ot_s.isNotNull() & ot_e.isNotNull()).alias("on")))
-    d = d.withColumn("periods", slot_fold(F.col("ps"), slots))
+    stands = None
+    if fixed is not None:
+        minute = [minute_of_axis(c, "work_date") for c in ("in_ts", "out_ts")]
+        by_day = fixed.groupBy(*DAY).agg(F.map_from_entries(F.collect_list(F.struct(
+            "period", _period(minute[0], F.col("in_ts"), minute[1], F.col("out_ts"))))).alias("_fixed"))
+        d, stands = d.join(by_day, DAY, "left"), F.col("_fixed")
+    d = d.withColumn("periods", repaired_slots(slot_fold(F.col("ps"), slots), F.col("ps"), [bs, we, ot_e], stands))
     return _explode_periods(d, leave)

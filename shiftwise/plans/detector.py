@@ -135,22 +135,27 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
     return schedule, todo
 
 
-def day_attendance(t: Tables, schedule: DataFrame, fixed: DataFrame) -> DataFrame:
+def day_attendance(t: Tables, p: Params, minutes: DataFrame, schedule: DataFrame, fixed: DataFrame) -> DataFrame:
     """One period per scheduled day with worked minutes and payable hours.
 
     Known days take their times from ``fixed``, detected ones from their
-    assignment; neither shares a punch with a neighbouring day.  Full-day
-    leave on a workday clears the day's times, so it isn't paid twice."""
+    assignment, moved out to the outer punches that are theirs; neither shares a
+    punch with a neighbouring day.  Full-day leave on a workday clears the day's
+    times, so it isn't paid twice."""
     pinned = schedule.where(~F.col("detected") & F.col("shift_id").isNotNull()).select(*DAY)
-    known = fixed.join(pinned, DAY, "left_semi").select(
-        *DAY, "shift_id", F.lit(0).alias("period"), "in_ts", "out_ts")
+    edges = F.broadcast(shifts.shift_axis(t.shifts).select("shift_id", "ws", "we"))
+    days = (fixed.select(*DAY, "shift_id", "in_ts", "out_ts", F.lit(True).alias("fixed"))
+            .unionByName(schedule.where(F.col("detected") & F.col("shift_id").isNotNull())
+                         .select(*DAY, "shift_id", "in_ts", "out_ts", F.lit(False).alias("fixed"))).join(edges, "shift_id"))
+    days = neighbours.widen_to_outer_punches(days, minutes, p)
+    day_type = schedule.select(*DAY, "day_type")
     full_leave = (t.leave_records.where(F.col("leave_part") == 3).select(*DAY).distinct()
                   .withColumn("_leave", F.lit(True)))
-    worked_on = F.col("_leave").isNull() | (F.col("day_type") != 0)
-    detected = (schedule.where(F.col("detected") & F.col("shift_id").isNotNull()).join(full_leave, DAY, "left")
-                .select(*DAY, "shift_id", F.lit(0).alias("period"),
-                        *[F.when(worked_on, F.col(c)).alias(c) for c in ("in_ts", "out_ts")]))
-    periods = known.unionByName(detected)
+    worked_on = F.col("fixed") | F.col("_leave").isNull() | (F.col("day_type") != 0)
+    periods = (days.join(pinned.withColumn("_pinned", F.lit(True)), DAY, "left").where("not fixed or _pinned")
+               .join(day_type, DAY, "left").join(full_leave, DAY, "left")
+               .select(*DAY, "shift_id", F.lit(0).alias("period"),
+                       *[F.when(worked_on, F.col(c)).alias(c) for c in ("in_ts", "out_ts")]))
     w = worked.worked_minutes(periods, t.shifts).select(*DAY, "worked")
     return (periods.join(w, DAY, "left")
             .withColumn("worked_hours", worked.half_hours(F.col("worked"))))

@@ -138,7 +138,7 @@ def detector_run(spark: SparkSession, t: Tables, p: Params, location: str,
                                   schedule, t.locks)
     roster = save(spark, location, "rosters", roster)
 
-    periods = detector.day_attendance(t, schedule, fixed)
+    periods = detector.day_attendance(t, p, minutes, schedule, fixed)
     computed = periods.select(*DAY, "period", "shift_id", "in_ts", "out_ts",
                               F.lit(0).alias("manual_edit"), "worked_hours",
                               F.lit(False).alias("hours_approved"))

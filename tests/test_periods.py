@@ -151,23 +151,69 @@ def _model_slots(ps, ws, we, bs, be, ot_s, ot_e):
         c = [p for p in later if inp is not None and p[0] <= stop]
         outp = max(a) if a else (min(b) if b else (max(c) if c else None))
         res = (inp[1] if inp else None, outp[2] if outp else None)
-        if out and out[-1][0] is not None and out[-1][1] is None and res[0] is not None \
-                and res[1] is None:
-            out[-1] = (out[-1][0], res[0])
-            out.append((None, None))
-        else:
-            out.append(res)
+        out.append(res)
         after = res[1] or res[0] or after
     return out
 
 
+def _model_repairs(slots, ps, midnight, ends):
+    """The repairs in order, on [in, out] of the morning, afternoon and overtime slot."""
+    s = [list(x) for x in slots]
+
+    def lone(k, side):
+        return s[k][side] is not None and s[k][1 - side] is None
+
+    def between(low, high, which):
+        found = [p for p in ps if None not in (low, high) and low < p[which] < high]
+        return (min(found) if which == 1 else max(found))[which] if found else None
+
+    for x, y in ((0, 1), (1, 2)):
+        if lone(x, 0) and None not in s[y] and (spare := between(*s[y], 1)):
+            s[x][1], s[y][0] = s[y][0], spare
+    if lone(1, 0) and (out := between(s[1][0], s[2][0], 2)):
+        s[1][1] = out
+    for x, y in ((0, 1), (1, 2)):
+        if lone(x, 0) and lone(y, 0):
+            s[x][1], s[y][0] = s[y][0], None
+    for x, y in ((0, 1), (1, 2)):
+        if lone(x, 1) and lone(y, 1) and ends[y] is not None and (s[y][1] - midnight) // timedelta(minutes=1) >= ends[y] - 60:
+            s[y][0], s[x][1] = s[x][1], None
+    if lone(1, 1) and (found := between(s[0][1] or s[0][0], s[1][1], 1)):
+        s[1][0] = found
+    return [tuple(x) for x in s]
+
+
 def test_slots_match_model(spark):
     ddf, minutes, leave = _inputs(spark, 23)
-    got = _spark_periods(periods.slot_punches(ddf, minutes, leave, P))
+    got, changed = _spark_periods(periods.slot_punches(ddf, minutes, leave, P)), 0
     lists = {(r.employee_id, r.work_date): r
              for r in periods.day_punches(ddf, minutes, P, kept=False).collect()}
     for key, r in lists.items():
         ps = [(x.m, x.f, x.l) for x in r.ps]
-        exp = [p for p in _model_slots(ps, r.ws, r.we, r.bs, r.be, r.ot_after_start_min,
-                                       r.ot_after_end_min) if p != (None, None)]
+        ot_s, ot_e = r.ot_after_start_min, r.ot_after_end_min
+        slots = _model_slots(ps, r.ws, r.we, r.bs, r.be, ot_s, ot_e)
+        repaired = _model_repairs(slots, ps, datetime.combine(key[1], datetime.min.time()), (None, r.we, ot_e))
+        changed += repaired != slots
+        exp = [p for p in repaired if p != (None, None)]
         assert got.get(key, []) == exp, (key, ps)
+    assert changed > 5
+
+
+def slots_of(spark, *times, fixed=None):
+    """Slots of a made-up 08:00-17:00 day with a break at noon and overtime from 17:30 to 20:30."""
+    midnight = datetime.combine(DAY0, datetime.min.time())
+    at = [midnight + timedelta(hours=int(t[:-2]), minutes=int(t[-2:])) for t in times]
+    days = spark.createDataFrame([("E", DAY0, 1, 480, 1020, 720, 780, 1050, 1230)], (
+        "employee_id string, work_date date, shift_id int, ws int, we int, bs int, be int, ot_after_start_min int, ot_after_end_min int"))
+    minutes = punches.punch_minutes(spark.createDataFrame([("E", t) for t in at], "employee_id string, ts timestamp_ntz"))
+    leave = spark.createDataFrame([], "employee_id string, work_date date, leave_code string, leave_part int, hours double")
+    found = periods.slot_punches(days, minutes, leave, P, fixed).orderBy("period").collect()
+    return [(r.period, *[t and f"{t:%H%M}" for t in (r.in_ts, r.out_ts)]) for r in found]
+
+
+def test_fixed_slots_stand(spark):
+    assert slots_of(spark, "0755", "1205", "1255", "1705") == [(0, "0755", "1205"), (1, "1255", "1705")]
+    midnight = datetime.combine(DAY0, datetime.min.time())
+    fixed = spark.createDataFrame([("E", DAY0, 1, midnight + timedelta(hours=13), midnight + timedelta(hours=17))],
+                                  "employee_id string, work_date date, period int, in_ts timestamp_ntz, out_ts timestamp_ntz")
+    assert slots_of(spark, "0755", "1205", "1255", "1705", fixed=fixed) == [(0, "0755", "1205"), (1, "1300", "1700")]
