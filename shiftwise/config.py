@@ -38,6 +38,9 @@ class Params:
     filo_reach_min: int = 360       # first-in/last-out reach beyond the shift
     missing_side_dev: int = 480     # deviation given to a missing punch
 
+    # Whole runs assign shifts by the complete detection score: better shifts, longer runs.
+    complete_score: bool = False
+
     # Leave, maternity and grace.
     tracking_during_leave: bool = False
     maternity_min: int = 60

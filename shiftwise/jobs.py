@@ -177,11 +177,16 @@ class Run:
     @cached_property
     def detection(self) -> DataFrame:
         """Complete score of every candidate; known-shift days settle their neighbours."""
+        from shiftwise import sinks
+
         t = self.t
         matched = detection.with_directions(self.matched, self.clean) if self.p.directed else self.matched
         settled = (self.known.join(self.filo.select("employee_id", "work_date", "in_ts", "out_ts"), ["employee_id", "work_date"])
                    .withColumn("is_night", F.col("we") > 1440))
-        around = detection.day_facts(self.minutes, matched, settled, self.day_types, t.leave_records, self.p)
+        # Stored, because scoring reads both in several branches.
+        matched = sinks.write_snapshot(self.spark, matched, "matched_candidates")
+        around = sinks.write_snapshot(self.spark, detection.day_facts(
+            self.minutes, matched, settled, self.day_types, t.leave_records, self.p), "day_facts")
         return detection.detection_score(matched, self.normalized, t.shifts, t.employees, t.rosters, t.habit_profiles,
                                          around, self.maternity, self.p)
 

@@ -319,13 +319,25 @@ def reassign_run(days: list, midnights: list, shifts: list, p: Params,
     return settled, reassigned
 
 
+def _points(day: list, shifts: list, p: Params, ctx: tuple, known: list) -> dict:
+    """What the complete scores of a day's candidates have beyond the ones computed here."""
+    whole = {(x["shift_code"], x["is_office"]): x["score"] for x in known}
+    points = {}
+    for s in shifts:
+        in_m, _, out_m, _ = match(day, s, p)
+        key = s["shift_code"], s["is_office"]
+        if key in whole:
+            points[key] = whole[key] - score(in_m, out_m, s, p, ctx)[0]
+    return points
+
+
 def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.DataFrame:
     """Assigns every run of consecutive dates of one employee's days."""
     pdf = pdf.sort_values("work_date")
     n = len(pdf)
     lists = [[(int(x["m"]), int(x["f"]), int(x["l"])) for x in arr] for arr in pdf["punches"]]
-    ctx = [(bool(so), set(md), None if pt is None else {(x["shift_code"], x["is_office"]): x["points"] for x in pt})
-           for so, md, pt in zip(pdf["sat_off"], pdf["modal"], pdf["points"])]
+    ctx = [(bool(so), set(md), None if known is None else _points(day, shifts, p, (bool(so), set(md)), known))
+           for day, so, md, known in zip(lists, pdf["sat_off"], pdf["modal"], pdf["scores"])]
     preset = [
         ({"shift_code": None, "is_office": False, "we": int(we)},
          None if pd.isna(fi) else int(fi), None if pd.isna(fo) else int(fo), 0, 0, 0)
@@ -367,17 +379,17 @@ def _run_frame(pdf: pd.DataFrame, shifts: list, p: Params, passes: int) -> pd.Da
 def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Params(),
                   reassign_passes: int = 0, saturday_off: DataFrame | None = None,
                   modal: DataFrame | None = None, fixed: DataFrame | None = None,
-                  points: DataFrame | None = None) -> DataFrame:
+                  scores: DataFrame | None = None) -> DataFrame:
     """Greedy shift of every punched day, with its in, out, score, worked
     minutes, the round that settled it and the reassignment pass that last
     changed it (0 for none; ``reassign_passes`` passes at most).
 
     ``minutes`` is ``punch_minutes`` over debounced clean punches of the
     days to assign; ``fixed`` days (see ``day_punch_lists``) bound their
-    neighbours and are not in the result.  ``points`` (employee_id, work_date,
-    shift_code, is_office, points) is what the complete score of a candidate gives
-    it beyond the score computed here; it stays with the candidate when its punches
-    are matched again.  Only the fixed shift table travels to the workers.
+    neighbours and are not in the result.  ``scores`` are the complete
+    first-round scores of the candidates (``detection_score``); what they have beyond
+    the ones computed here stays with a candidate when its punches are matched again.
+    Only the fixed shift table travels to the workers.
     """
     shifts = [r.asDict() for r in shift_definitions(normalized)]
     p = params
@@ -388,12 +400,11 @@ def assign_shifts(minutes: DataFrame, normalized: DataFrame, params: Params = Pa
 
     days = scoring.with_context(day_punch_lists(minutes, fixed), saturday_off, modal).withColumn(
         "midnight_us", epoch_us(F.to_timestamp_ntz(F.col("work_date").cast("string"))))
-    if points is None:
-        days = days.withColumn("points", F.lit(None).cast("array<struct<shift_code:string,is_office:boolean,points:int>>"))
+    if scores is None:
+        days = days.withColumn("scores", F.lit(None).cast("array<struct<shift_code:string,is_office:boolean,score:int>>"))
     else:
-        days = days.join(points.groupBy("employee_id", "work_date").agg(
-            F.collect_list(F.struct("shift_code", "is_office", F.col("points").cast("int").alias("points"))).alias("points")),
-            ["employee_id", "work_date"], "left")
+        days = days.join(scores.groupBy("employee_id", "work_date").agg(
+            F.collect_list(F.struct("shift_code", "is_office", "score")).alias("scores")), ["employee_id", "work_date"], "left")
     g = days.groupBy("employee_id").applyInPandas(run, ASSIGNED_SCHEMA)
     return g.select("employee_id", "work_date", "shift_code", "is_office",
                     from_epoch_us("in_us").alias("in_ts"), from_epoch_us("out_us").alias("out_ts"),

@@ -10,8 +10,9 @@ Steps, each a DataFrame operator:
    given: a day's shift depends on the days beside it, so unbroken runs are
    always decided together);
 3. days whose shift an approved roster fixes are pinned; every other
-   punched day gets its shift from the greedy assignment by the complete
-   detection score, bounded by the punches of pinned neighbours;
+   punched day gets its shift from the greedy assignment (by the complete
+   detection score with ``complete_score``), bounded by the punches of pinned
+   neighbours;
 4. a detected code becomes the shift row of the date's weekday;
 5. each day takes one period, first arrival to last departure around its
    shift, and its worked minutes and payable hours;
@@ -29,12 +30,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftwise import sinks
 from shiftwise.config import Params
 from shiftwise.operators import assignment, calendar, detection, matching, neighbours, punches, scope, scoring, shifts, worked
 from shiftwise.sources import Tables
 
 DAY = ["employee_id", "work_date"]
-CANDIDATE = [*DAY, "shift_code", "is_office"]
 
 
 def window_filter(df: DataFrame, p: Params, col: str = "work_date") -> DataFrame:
@@ -96,7 +97,9 @@ def complete_scores(t: Tables, p: Params, minutes: DataFrame, matched: DataFrame
     settled = (matching.known_days(pinned.select(*DAY, "shift_id", "shift_code"), t.shifts).join(fixed.select(*DAY, "in_ts", "out_ts"), DAY, "left")
                .withColumn("is_night", F.col("we") > 1440))
     day_types = calendar.classify_days(t.employees, t.rosters, t.holidays, t.status_history, around)
-    facts = detection.day_facts(minutes, matched, settled, day_types, t.leave_records, p)
+    # Stored, because scoring reads both in several branches.
+    matched = sinks.write_snapshot(t.spark, matched, "matched_candidates")
+    facts = sinks.write_snapshot(t.spark, detection.day_facts(minutes, matched, settled, day_types, t.leave_records, p), "day_facts")
     return detection.detection_score(matched, normalized, t.shifts, t.employees, t.rosters, t.habit_profiles, facts,
                                      scope.maternity_windows(t.status_history, around), p)
 
@@ -115,13 +118,12 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
     pinned = pinned_all.join(todo, DAY, "left_semi")
     open_minutes = minutes.join(todo, DAY, "left_semi").join(pinned.select(*DAY), DAY, "left_anti")
     saturday_off, modal = scoring.score_context(t.employees, t.rosters, t.shifts)
-    matched = matching.match_candidate_punches(open_minutes, normalized, p)
-    plain = scoring.candidate_scores(matched, normalized, p, saturday_off, modal)
-    whole = complete_scores(t, p, minutes, matched, normalized, pinned_all, fixed)
-    points = plain.select(*CANDIDATE, F.col("score").alias("_plain")).join(
-        whole.select(*CANDIDATE, "score"), CANDIDATE).select(*CANDIDATE, (F.col("score") - F.col("_plain")).alias("points"))
+    scores = None
+    if p.complete_score:
+        matched = matching.match_candidate_punches(open_minutes, normalized, p)
+        scores = complete_scores(t, p, minutes, matched, normalized, pinned_all, fixed)
     assigned = assignment.assign_shifts(open_minutes, normalized, p, 0, saturday_off, modal,
-                                        fixed.select(*DAY, "in_ts", "out_ts", "we"), points)
+                                        fixed.select(*DAY, "in_ts", "out_ts", "we"), scores)
     detected = shifts.weekday_shift_ids(
         assigned.select(*DAY, "shift_code", "is_office", "in_ts", "out_ts"), t.shifts)
     no_ts = F.lit(None).cast("timestamp_ntz")
@@ -135,27 +137,22 @@ def detect_schedule(t: Tables, p: Params, minutes: DataFrame, fixed: DataFrame,
     return schedule, todo
 
 
-def day_attendance(t: Tables, p: Params, minutes: DataFrame, schedule: DataFrame, fixed: DataFrame) -> DataFrame:
+def day_attendance(t: Tables, schedule: DataFrame, fixed: DataFrame) -> DataFrame:
     """One period per scheduled day with worked minutes and payable hours.
 
     Known days take their times from ``fixed``, detected ones from their
-    assignment, moved out to the outer punches that are theirs; neither shares a
-    punch with a neighbouring day.  Full-day leave on a workday clears the day's
-    times, so it isn't paid twice."""
+    assignment; neither shares a punch with a neighbouring day.  Full-day
+    leave on a workday clears the day's times, so it isn't paid twice."""
     pinned = schedule.where(~F.col("detected") & F.col("shift_id").isNotNull()).select(*DAY)
-    edges = F.broadcast(shifts.shift_axis(t.shifts).select("shift_id", "ws", "we"))
-    days = (fixed.select(*DAY, "shift_id", "in_ts", "out_ts", F.lit(True).alias("fixed"))
-            .unionByName(schedule.where(F.col("detected") & F.col("shift_id").isNotNull())
-                         .select(*DAY, "shift_id", "in_ts", "out_ts", F.lit(False).alias("fixed"))).join(edges, "shift_id"))
-    days = neighbours.widen_to_outer_punches(days, minutes, p)
-    day_type = schedule.select(*DAY, "day_type")
+    known = fixed.join(pinned, DAY, "left_semi").select(
+        *DAY, "shift_id", F.lit(0).alias("period"), "in_ts", "out_ts")
     full_leave = (t.leave_records.where(F.col("leave_part") == 3).select(*DAY).distinct()
                   .withColumn("_leave", F.lit(True)))
-    worked_on = F.col("fixed") | F.col("_leave").isNull() | (F.col("day_type") != 0)
-    periods = (days.join(pinned.withColumn("_pinned", F.lit(True)), DAY, "left").where("not fixed or _pinned")
-               .join(day_type, DAY, "left").join(full_leave, DAY, "left")
-               .select(*DAY, "shift_id", F.lit(0).alias("period"),
-                       *[F.when(worked_on, F.col(c)).alias(c) for c in ("in_ts", "out_ts")]))
+    worked_on = F.col("_leave").isNull() | (F.col("day_type") != 0)
+    detected = (schedule.where(F.col("detected") & F.col("shift_id").isNotNull()).join(full_leave, DAY, "left")
+                .select(*DAY, "shift_id", F.lit(0).alias("period"),
+                        *[F.when(worked_on, F.col(c)).alias(c) for c in ("in_ts", "out_ts")]))
+    periods = known.unionByName(detected)
     w = worked.worked_minutes(periods, t.shifts).select(*DAY, "worked")
     return (periods.join(w, DAY, "left")
             .withColumn("worked_hours", worked.half_hours(F.col("worked"))))
