@@ -147,6 +147,8 @@ class Block:
         spelt = [self.words[some + k] for k in range(length)]
         if any((w != s[numbers]).any() for w, s in zip(words, spelt)):  # two phrases share a key
             spelt, counts = np.unique(np.stack(words), axis=1, return_counts=True)
+        order = np.lexsort(spelt[::-1])  # phrases with the same first words stand together and pack well
+        spelt, counts = [s[order] for s in spelt], counts[order]
         parts = [self.vocabulary.take(pa.array(w)) for w in spelt]
         return (parts[0] if length == 1 else pc.binary_join_element_wise(*parts, " ")), counts
 
@@ -204,11 +206,11 @@ def spell_frequent(relation: DataFrame, lengths: int, buckets: int, min_count: i
                     if len(rows):
                         spelt, counts = block.phrases(rows, numbers, length)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([block.lang] * len(spelt)), spelt, pa.array(np.full(len(spelt), length, dtype=np.int32)),
-                             pa.array(counts)], ["lang", "phrase", "words", "n"])
+                            [pa.array([block.lang] * len(spelt)), spelt, pa.array(counts)], ["lang", "phrase", "n"])
 
-    return (relation.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    return (relation.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            .withColumn("words", F.size(F.split("phrase", " "))))
 
 
 def _part(first: Column | int, count: Column | int) -> Column:
