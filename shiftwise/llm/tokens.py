@@ -43,8 +43,9 @@ class MergeTokenizer:
         self.pieces |= {i: bytes([b]) for b, i in self.bytes.items()}
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids)
         self.word = re.compile("(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        self.memory: dict[str, tuple[bytes, str]] = {}  # word: int32 ids, decoded
-        self.older: dict[str, tuple[bytes, str]] = {}
+        self.memory: dict[str, bytes] = {}  # word: int32 ids
+        self.older: dict[str, bytes] = {}
+        self.altered: dict[str, str] = {}  # words met whose ids decode to something else
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, by the agenda."""
@@ -113,24 +114,31 @@ class MergeTokenizer:
             ids = self.merge(w)
             if ids != theirs:
                 ids, wrong = theirs, wrong + 1
-            self.memory[w] = array("i", ids).tobytes(), self.decode(ids)
+            self.keep(w, ids)
         if BLANK in words:  # the library cannot be given a lone blank: it puts one before every text
-            ids = self.merge(BLANK)
-            self.memory[BLANK] = array("i", ids).tobytes(), self.decode(ids)
+            self.keep(BLANK, self.merge(BLANK))
         return wrong
 
+    def keep(self, word: str, ids: list[int]) -> None:
+        self.memory[word] = array("i", ids).tobytes()
+        if (text := self.decode(ids)) != word.replace(BLANK, " "):
+            self.altered[word] = text
+
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[str], int]:
         """(int32 ids, decoded text) of each text, and the number of words corrected."""
         if len(self.memory) > REMEMBERED:
             self.older, self.memory = self.memory, {}
+            self.altered = {w: t for w, t in self.altered.items() if w in self.older}
         split = [self.word.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         memory = self.memory
         wrong = self.learn({w for s in split for w in s if w not in memory})
-        ids, decoded = [], []
-        for s in split:
-            parts = [memory[w] for w in s]
-            ids.append(b"".join([p[0] for p in parts]))
-            decoded.append("".join([p[1] for p in parts])[1:])
+        ids, decoded, altered = [], [], self.altered
+        for text, s in zip(texts, split):
+            ids.append(b"".join([memory[w] for w in s]))
+            if altered.keys().isdisjoint(s):
+                decoded.append(text.replace(BLANK, " "))
+            else:
+                decoded.append("".join([altered[w] if w in altered else w.replace(BLANK, " ") for w in s])[1:])
         return ids, decoded, wrong
 
 
