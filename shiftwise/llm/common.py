@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,7 +45,11 @@ def drop_worker_objects(but: str | None = None) -> None:
     """Frees what earlier tasks of other kinds left in this worker process."""
     for key in [k for k in _kept if k != but]:
         del _kept[key]
+        gc.collect()
     pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):  # else the process keeps what it has freed
+        libc.malloc_trim(0)
 
 
 def add_columns(df: DataFrame, fields: list[T.StructField],
