@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from shiftwise.operators import punches
+from shiftwise.operators import matching, punches
 
 DAY = date(2025, 3, 3)
 
@@ -17,6 +17,12 @@ def minutes(spark):
     return punches.punch_minutes(punches.mark_debounced(clean))
 
 
+@pytest.fixture
+def day_shift(spark):
+    return spark.createDataFrame([("DAY", False, 480, 960, 720, 780, 420, False)], "shift_code string, is_office boolean, "
+                                 "ws int, we int, bs int, be int, std_min int, is_night boolean")
+
+
 def exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
@@ -25,3 +31,10 @@ def test_minutes_move_once(minutes):
     assert exchanges(minutes) == 1
     own = {r["m"]: r["first_kept"] for r in minutes.where("own").collect() if r["work_date"] == DAY}
     assert own == {0: None, 470: datetime(2025, 3, 3, 7, 50), 965: datetime(2025, 3, 3, 16, 5)}
+
+
+def test_candidates_are_matched_in_place(minutes, day_shift):
+    matched = matching.match_candidate_punches(minutes, day_shift)
+    assert exchanges(matched) == 1
+    assert [tuple(r) for r in matched.where(matched.work_date == DAY).collect()] == [
+        ("A", DAY, "DAY", False, datetime(2025, 3, 3, 7, 50), datetime(2025, 3, 3, 16, 5), 470, 965, 480, 960)]
