@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from shiftwise.operators import matching, punches
+from shiftwise.operators import matching, punches, scoring
 
 DAY = date(2025, 3, 3)
 
@@ -38,3 +38,14 @@ def test_candidates_are_matched_in_place(minutes, day_shift):
     assert exchanges(matched) == 1
     assert [tuple(r) for r in matched.where(matched.work_date == DAY).collect()] == [
         ("A", DAY, "DAY", False, datetime(2025, 3, 3, 7, 50), datetime(2025, 3, 3, 16, 5), 470, 965, 480, 960)]
+
+
+def test_scoring_leaves_candidates_in_place(spark, minutes, day_shift):
+    """Only the Saturdays off and the usual shifts of the weeks move to the candidates."""
+    matched = matching.match_candidate_punches(minutes, day_shift)
+    off = spark.createDataFrame([("A", True)], "employee_id string, sat_off boolean")
+    usual = spark.createDataFrame([("A", date(2025, 3, 2), ["DAY"])], "employee_id string, week_start date, modal array<string>")
+    best = scoring.best_shift(scoring.candidate_scores(matched, day_shift, saturday_off=off, modal=usual))
+    assert exchanges(best) == 3
+    plain = scoring.best_shift(scoring.candidate_scores(matched, day_shift)).where("work_date = '2025-03-03'").first()
+    assert best.where("work_date = '2025-03-03'").first()["score"] == plain["score"] + scoring.WEEKLY_MODAL_BONUS
