@@ -1,11 +1,11 @@
 """Days expanded from intervals stay spread over the cluster when they are joined."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from shiftwise.config import Params
-from shiftwise.operators import scope
+from shiftwise.operators import calendar, reports, scope
 from shiftwise.sources.tables import SCHEMAS
 
 P = Params(window_start=date(2025, 3, 1), window_end=date(2025, 3, 4))
@@ -39,3 +39,12 @@ def test_status_on_day_joins_by_sorting(spark, staff, history):
     assert not expanded_days_sent_whole(status)
     assert sorted(map(tuple, status.collect())) == [
         ("A", date(2025, 3, 2), None, True), ("A", date(2025, 3, 3), None, True), ("A", date(2025, 3, 4), 5, False)]
+
+
+def test_absence_rate_joins_by_sorting(spark, staff, history):
+    status = scope.status_on_day(staff, history, P)
+    types = calendar.classify_days(staff, table(spark, "rosters"), table(spark, "holidays"), history, P)
+    clean = spark.createDataFrame([("A", datetime(2025, 3, 9, 8))], "employee_id string, ts timestamp_ntz")
+    rate = reports.absence_rate_by_department(types, status, staff, clean, table(spark, "leave_records"))
+    assert not expanded_days_sent_whole(rate)
+    assert [tuple(r) for r in rate.collect()] == [(7, date(2025, 3, 1), 1, 1, 1.0)]
