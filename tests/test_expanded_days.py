@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from shiftwise.config import Params
-from shiftwise.operators import calendar, reports, scope
+from shiftwise.operators import calendar, closing, reports, scope
 from shiftwise.sources.tables import SCHEMAS
 
 P = Params(window_start=date(2025, 3, 1), window_end=date(2025, 3, 4))
@@ -48,3 +48,12 @@ def test_absence_rate_joins_by_sorting(spark, staff, history):
     rate = reports.absence_rate_by_department(types, status, staff, clean, table(spark, "leave_records"))
     assert not expanded_days_sent_whole(rate)
     assert [tuple(r) for r in rate.collect()] == [(7, date(2025, 3, 1), 1, 1, 1.0)]
+
+
+def test_period_days_join_by_sorting(spark, staff, history):
+    status = scope.status_on_day(staff, history, P)
+    types = calendar.classify_days(staff, table(spark, "rosters"), table(spark, "holidays"), history, P)
+    days = closing.period_days(types, status, staff, staff.where("punch_exempt"), table(spark, "leave_records"),
+                               table(spark, "attendance"), table(spark, "pending"), table(spark, "locks"))
+    assert not expanded_days_sent_whole(days)
+    assert sorted((r["work_date"].day, r["absent"]) for r in days.collect()) == [(2, False), (3, True), (4, False)]
