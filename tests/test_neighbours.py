@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftwise.operators import lateness, neighbours, scope, scoring
-from tests.small import at, day, employee, punches, run_over, shift
+from tests.small import at as clock, day, employee, punches, run_over, shift
 
 D = [date(2025, 3, n) for n in range(1, 8)]
 
@@ -107,14 +107,14 @@ def test_late_punches_are_queued_once(spark):
 
 def test_outer_punches_serve_one_day_each(spark):
     """Made-up days of an 08:00-16:00 shift: times move out to the first and last punch, but not into the next day's."""
-    times = [at(0, "6:30"), at(0, "8:00"), at(0, "16:00"), at(0, "18:30"), at(1, "3:30"), at(1, "8:01"), at(1, "16:10"), at(2, "8:00")]
+    times = [clock(0, "6:30"), clock(0, "8:00"), clock(0, "16:00"), clock(0, "18:30"), clock(1, "3:30"), clock(1, "8:01"), clock(1, "16:10"), clock(2, "8:00")]
     r = run_over(spark, {"employees": [employee("E")], "shifts": [shift(1, "DAY", 480, 960)], "punches": punches("E", *times)})
-    rows = [("E", day(0), 480, 960, at(0, "8:00"), at(0, "16:00"), False), ("E", day(1), 480, 960, at(1, "8:01"), at(1, "16:10"), False),
-            ("E", day(2), 480, 960, at(2, "8:00"), None, False)]
+    rows = [("E", day(0), 480, 960, clock(0, "8:00"), clock(0, "16:00"), False), ("E", day(1), 480, 960, clock(1, "8:01"), clock(1, "16:10"), False),
+            ("E", day(2), 480, 960, clock(2, "8:00"), None, False)]
     schema = "employee_id string, work_date date, ws int, we int, in_ts timestamp_ntz, out_ts timestamp_ntz, fixed boolean"
     days = spark.createDataFrame(rows, schema)
     found = [(x.in_ts, x.out_ts) for x in neighbours.widen_to_outer_punches(days, r.minutes, r.p).orderBy("work_date").collect()]
     # 03:30 lies in both days' reach and goes to the second, whose arrival moves first.
-    assert found == [(at(0, "6:30"), at(0, "18:30")), (at(1, "3:30"), at(1, "16:10")), (at(2, "8:00"), None)]
+    assert found == [(clock(0, "6:30"), clock(0, "18:30")), (clock(1, "3:30"), clock(1, "16:10")), (clock(2, "8:00"), None)]
     fixed = neighbours.widen_to_outer_punches(days.withColumn("fixed", F.lit(True)), r.minutes, r.p)
     assert sorted(map(str, fixed.collect())) == sorted(map(str, days.withColumn("fixed", F.lit(True)).collect()))
