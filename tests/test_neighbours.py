@@ -1,8 +1,7 @@
 """Departure tiers, day edges, leave on periods, habits and late punches on hand-worked days."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,12 +17,12 @@ def at(day, hour, minute=0):
 
 def settle(days, punches):
     """days: (day of March, arrival, start hour, end hour); returns (in, out) by day."""
-    frame = pd.DataFrame([("A", date(2025, 3, d), a, at(d, ws), at(d, we)) for d, a, ws, we in days],
-                         columns=["employee_id", "work_date", "arrival", "ws_ts", "we_ts"])
-    frame["arrival"] = pd.to_datetime(frame["arrival"])
-    out = neighbours.settle_edges(frame, pd.DataFrame({"ts": pd.to_datetime(punches)}), 360, 60)
-    return {r.work_date.day: tuple(None if pd.isna(t) else t.to_pydatetime() for t in (r.in_ts, r.out_ts))
-            for r in out.itertuples()}
+    def us(t):
+        return None if t is None else (t - at(1, 0)) // timedelta(microseconds=1)
+
+    out = neighbours.settle_edges([d for d, *_ in days], [us(a) for _, a, _, _ in days], [us(at(d, ws)) for d, _, ws, _ in days],
+                                  [us(at(d, we)) for d, _, _, we in days], sorted(map(us, punches)), 360, 60)
+    return {d: tuple(None if t is None else at(1, 0) + timedelta(microseconds=t) for t in times) for (d, *_), times in zip(days, out)}
 
 
 def test_late_shift_before_an_early_one():
