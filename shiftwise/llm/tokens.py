@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from shiftwise.llm.common import add_columns, table, worker_object
 
 BLANK = "▁"
-REMEMBERED = 350_000  # new words after which a worker forgets those it has not met since as many before
+REMEMBERED = 330_000  # new words after which a worker forgets those it has not met since as many before
 SHORT_WORD = 40       # symbols up to which a plain list is the faster agenda
-SLICE = 1 << 20       # characters encoded at a time
+SLICE = 1 << 20       # bytes of rows encoded at a time
 NEVER = float("inf")
 
 
@@ -42,8 +42,8 @@ class MergeTokenizer:
         self.pieces = {i: piece.replace(BLANK, " ").encode() for piece, i in self.ids.items()}
         self.pieces |= {i: bytes([b]) for b, i in self.bytes.items()}
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids)
-        self.word = re.compile("(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        self.memory: dict[str, bytes] = {}  # word: int32 ids
+        self.word = re.compile("(?s).+" if crossing else " *[^ ]+| +")
+        self.memory: dict[str, bytes] = {}  # word, with plain spaces, as these take less room: int32 ids
         self.older: dict[str, bytes] = {}
         self.altered: dict[str, str] = {}  # words met whose ids decode to something else
 
@@ -108,20 +108,20 @@ class MergeTokenizer:
         for w in words & self.older.keys():
             self.memory[w] = self.older[w]
         words = words - self.older.keys()
-        new = [w for w in words if w != BLANK]
+        new = [w for w in words if w != " "]
         wrong = 0
-        for w, theirs in zip(new, self.library.encode([w[1:].replace(BLANK, " ") for w in new], num_threads=1)):
-            ids = self.merge(w)
+        for w, theirs in zip(new, self.library.encode([w[1:] for w in new], num_threads=1)):
+            ids = self.merge(w.replace(" ", BLANK))
             if ids != theirs:
                 ids, wrong = theirs, wrong + 1
             self.keep(w, ids)
-        if BLANK in words:  # the library cannot be given a lone blank: it puts one before every text
-            self.keep(BLANK, self.merge(BLANK))
+        if " " in words:  # the library cannot be given a lone blank: it puts one before every text
+            self.keep(" ", self.merge(BLANK))
         return wrong
 
     def keep(self, word: str, ids: list[int]) -> None:
         self.memory[word] = array("i", ids).tobytes()
-        if (text := self.decode(ids)) != word.replace(BLANK, " "):
+        if (text := self.decode(ids)) != word:
             self.altered[word] = text
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[str], int]:
@@ -129,7 +129,7 @@ class MergeTokenizer:
         if len(self.memory) > REMEMBERED:
             self.older, self.memory = self.memory, {}
             self.altered = {w: t for w, t in self.altered.items() if w in self.older}
-        split = [self.word.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        split = [self.word.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
         memory = self.memory
         wrong = self.learn({w for s in split for w in s if w not in memory})
         ids, decoded, altered = [], [], self.altered
@@ -138,7 +138,7 @@ class MergeTokenizer:
             if altered.keys().isdisjoint(s):
                 decoded.append(text.replace(BLANK, " "))
             else:
-                decoded.append("".join([altered[w] if w in altered else w.replace(BLANK, " ") for w in s])[1:])
+                decoded.append("".join([altered.get(w, w) for w in s])[1:])
         return ids, decoded, wrong
 
 
@@ -159,25 +159,16 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
 
         def compute(batch: pa.RecordBatch):
             column = batch.column(batch.schema.get_field_index(text))
-            ids, decoded, wrong, waiting, size = [], [], [], [], 0
-            for row in range(len(column)):
-                t = column[row].as_py() or ""
-                waiting.append(t)
-                size += len(t)
-                if size >= SLICE or row == len(column) - 1:
-                    i, d, n = tokenizer.encode(waiting)
-                    ids.extend(x + end for x in i)
-                    decoded.extend(d)
-                    wrong.extend([n] + [0] * (len(i) - 1))
-                    waiting, size = [], 0
+            ids, decoded, wrong = tokenizer.encode([t or "" for t in column.to_pylist()])
+            ids = [x + end for x in ids]
             offsets = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
             return {"ids": pa.ListArray.from_arrays(pa.array(offsets), values),
-                    "decoded": decoded, "n_corrected": wrong}
+                    "decoded": decoded, "n_corrected": [wrong] + [0] * (len(ids) - 1)}
 
         return compute
 
-    return add_columns(docs, fields, start, keeps=model_file)
+    return add_columns(docs, fields, start, keeps=model_file, at_once=SLICE)
 
 
 def document_tokens(spark: SparkSession, location: str, model_file: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
-from shiftwise.llm import tokens
+from shiftwise.llm import common, tokens
 
 from .rows import no_documents, odd_documents
 
@@ -38,3 +39,11 @@ def test_odd_documents(spark):
         assert r["ids"] == library.encode(r["text"] or "", add_eos=True)
         assert r["decoded"] == (r["text"] or "")
     assert tokens.encode(no_documents(spark), model_file()).count() == 0
+
+
+def test_large_batches_are_encoded_in_parts():
+    """Made-up rows of 1 KB: no part is much larger than asked, and no row is lost."""
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i:01000}" for i in range(1000)]})
+    parts = list(common.parts(batch, 100_000))
+    assert max(p.nbytes for p in parts) < 110_000 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert list(common.parts(batch.slice(0, 0), 100_000)) == list(common.parts(batch.slice(0, 0), None)) == []
