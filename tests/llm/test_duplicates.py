@@ -103,3 +103,35 @@ def test_near_duplicates_of_odd_documents(spark):
     assert rows[0] == rows[1] == rows[2] == 0 and rows[3] == rows[4] == 3
     assert simhash.keep_first(odd_documents(spark)).count() == len(set(rows.values()))
     assert simhash.near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_surroundings_that_share_too_little_are_not_sorted():
+    """An anchor with made-up bytes around it: only those alike over half a side can share a string."""
+    anchor, side = b"a" * repeats.GRAM, repeats.SIDE
+    half = side // 2
+    near = [b"l" * (side - half) + x * half + anchor + y * side for x, y in ((b"m", b"p"), (b"m", b"q"), (b"n", b"r"))]
+    cut = anchor + b"p" * half
+    contexts = {(1, side, data): doc for doc, data in enumerate(near)} | {(1, 0, cut): 3}
+    assert [doc for c, doc in contexts.items() if c in repeats._half_alike(contexts)] == [0, 1, 3]
+
+
+def test_strings_around_anchors_are_those_found_one_by_one():
+    """Made-up surroundings over few letters, some cut short by the ends of texts."""
+    r, anchor = random.Random(8), b"#" * repeats.GRAM
+    for one_side in (False, True):
+        contexts = {}
+        for doc in range(300):
+            before = b"x" * repeats.SIDE if one_side else bytes(r.choices(b"ab", [9, 1], k=r.choice((7, 18, 18))))
+            after = bytes(r.choices(b"ab", [9, 1], k=r.choice((3, 18, 18))))
+            contexts.setdefault((doc % 5, len(before), before + anchor + after), doc)
+        strings = {c: {(c[0], c[2][i:i + repeats.LENGTH]): i for i in range(len(c[2]) - repeats.LENGTH + 1)} for c in contexts}
+        first = {}
+        for c, doc in contexts.items():
+            for s in strings[c]:
+                first[s] = min(doc, first.get(s, doc))
+        expected = {}
+        for c, doc in contexts.items():
+            if at := [i for s, i in strings[c].items() if first[s] < doc]:
+                expected[c] = min(at), max(at) + repeats.LENGTH
+        find = repeats.one_sided if one_side else repeats.equal_strings
+        assert find([(*c, doc) for c, doc in contexts.items()]) == expected
