@@ -106,13 +106,11 @@ def test_near_duplicates_of_odd_documents(spark):
 
 
 def test_surroundings_that_share_too_little_are_not_sorted():
-    """An anchor with made-up bytes around it: only those alike over half a side can share a string."""
-    anchor, side = b"a" * repeats.GRAM, repeats.SIDE
-    half = side // 2
-    near = [b"l" * (side - half) + x * half + anchor + y * side for x, y in ((b"m", b"p"), (b"m", b"q"), (b"n", b"r"))]
-    cut = anchor + b"p" * half
-    contexts = {(1, side, data): doc for doc, data in enumerate(near)} | {(1, 0, cut): 3}
-    assert [doc for c, doc in contexts.items() if c in repeats._half_alike(contexts)] == [0, 1, 3]
+    """Made-up bytes around an anchor: nine equal ones on one side don't make a string without nine more."""
+    anchor = b"a" * repeats.GRAM
+    sides = [(b"l" * 9 + b"m" * 9, b"p" * 18), (b"n" * 9 + b"m" * 9, b"p" * 9 + b"q" * 9), (b"o" * 9 + b"m" * 9, b"r" * 18)]
+    contexts = {(1, len(x), x + anchor + y): doc for doc, (x, y) in enumerate([*sides, (b"", b"p" * 17), (b"", b"r" * 3)])}
+    assert [contexts[c] for c in repeats._alike(contexts)] == [0, 1, 3]
 
 
 def test_strings_around_anchors_are_those_found_one_by_one():
