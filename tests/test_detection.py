@@ -1,5 +1,7 @@
 """The complete score: one made-up day per term, whose best shift the term decides."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shiftwise import jobs
@@ -107,3 +109,12 @@ def test_score_without_neighbours_is_closeness_coverage_and_habit(spark):
     covered = scoring.coverage_score(r.matched, r.normalized, r.p).first().score
     assert (found.a, found.b, found.coverage, found.worked) == (1, 1, covered, 480)
     assert found.score == covered + 10  # complete
+
+
+def test_candidates_are_not_sorted_for_what_joins_them(spark):
+    """There is a candidate for every day and shift, far more than days or habits."""
+    r = run_over(spark, {"employees": [employee("E")], "shifts": SHIFTS[:2], "punches": punches("E", at(1, "7:59"), at(1, "17:01"))})
+    text = r.detection._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[employee_id#\d+, shift_code", text)
+    assert not re.search(r"SortMergeJoin \[employee_id#\d+, shift_code", text)
+    assert r.detection.count() == 2
